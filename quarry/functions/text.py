@@ -7,7 +7,7 @@ row with array functions: no explode and no shuffle, whatever the text length.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TOKEN_PATTERN = "[a-z]{3,}"
@@ -38,32 +38,41 @@ def remove_stopwords(toks: Column, stopwords=STOPWORDS) -> Column:
 def top_k_by_count(toks: Column, k: int) -> Column:
     """The ``k`` most frequent elements, most frequent first, ties by first occurrence.
 
-    Sorts (word, position) pairs, finds where each run of equal words starts,
-    and ranks the runs by (-length, first position): O(n log n) per row.
+    Sorts (word, position) pairs, marks where each run of equal words starts,
+    and ranks the runs by (-length, first position): O(n log n) per row and no
+    shuffle.  Lambdas only see their own elements (``zip_with`` over whole
+    arrays instead of indexing outer arrays), so inlining by the optimizer
+    repeats work a constant number of times at most.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     pairs = F.array_sort(F.transform(toks, lambda w, i: F.struct(w.alias("w"), i.alias("i"))))
     n = F.size(pairs)
+    none = F.lit(None).cast("struct<w:string,i:int>")
+    prev = F.slice(F.concat(F.array(none), pairs), 1, n)
+    flagged = F.zip_with(
+        pairs, prev, lambda cur, p: F.struct(cur["w"].alias("w"), cur["i"].alias("i"), (p.isNull() | (p["w"] != cur["w"])).alias("s"))
+    )
     starts = F.filter(
-        F.sequence(F.lit(0), n - 1),
-        lambda j: (j == 0) | (F.get(pairs, j)["w"] != F.get(pairs, j - 1)["w"]),
+        F.transform(flagged, lambda x, j: F.struct(x["w"].alias("w"), x["i"].alias("i"), x["s"].alias("s"), j.alias("j"))),
+        lambda x: x["s"],
     )
     m = F.size(starts)
-    runs = F.transform(
+    nexts = F.concat(F.transform(F.slice(starts, 2, F.greatest(m - 1, F.lit(0))), lambda x: x["j"]), F.array(n))
+    runs = F.zip_with(
         starts,
-        lambda j, r: F.struct(
-            (j - F.when(r + 1 < m, F.get(starts, r + 1)).otherwise(n)).alias("neg_count"),
-            F.get(pairs, j)["i"].alias("first"),
-            F.get(pairs, j)["w"].alias("w"),
-        ),
-    )
-    ranked = F.array_sort(runs)
-    return F.when(n == 0, F.array().cast("array<string>")).otherwise(
-        F.transform(F.slice(ranked, 1, k), lambda s: s["w"])
+        nexts,
+        lambda a, nj: F.struct((a["j"] - nj).alias("neg_count"), a["i"].alias("first"), a["w"].alias("w")),
     )
+    top = F.transform(F.slice(F.array_sort(runs), 1, k), lambda x: x["w"])
+    return F.when(n <= 0, F.array().cast("array<string>")).otherwise(top)
 
 
 def top_keywords(abstract: Column, k: int = 10) -> Column:
     """The ``k`` most frequent non-stopword tokens of a text."""
     return top_k_by_count(remove_stopwords(tokens(abstract)), k)
+
+
+def with_top_keywords(df: DataFrame, text_col: str = "abstract", out_col: str = "keywords", k: int = 10) -> DataFrame:
+    """Add the ``k`` most frequent non-stopword tokens of ``text_col``."""
+    return df.withColumn(out_col, top_keywords(F.col(text_col), k))
