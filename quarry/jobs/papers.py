@@ -145,3 +145,52 @@ def author_components(spark: SparkSession, root: str) -> DataFrame:
 def author_rank(spark: SparkSession, root: str) -> DataFrame:
     vertices, edges = _author_graph(spark, root)
     return pagerank(vertices, edges).select(pl.F.col("id").alias("author"), "degree", "rank")
+
+
+def export_paper_results(spark: SparkSession, root: str, query_type: str = "recent_in_category",
+                         out_path: str | None = None, **params) -> DataFrame:
+    """Run one lookup and write it as a JSON document; returns (query_type, parameters, count)."""
+    from quarry.plans.exports import export_paper_results as export
+    from quarry.session import scratch_path
+
+    defaults = {
+        "recent_in_category": {"category": DEFAULT_CATEGORY},
+        "papers_by_author": {"author": DEFAULT_AUTHOR},
+        "papers_in_date_range": {"category": DEFAULT_CATEGORY, "start": "2024-01-01", "end": "2024-03-31"},
+        "papers_by_keyword": {"word": "jaltherlo"},
+        "get_paper_by_id": {"arxiv_id": ""},
+    }
+    args = {**defaults.get(query_type, {}), **params}
+    papers = loaded_papers(spark, root).papers
+    return export(spark, papers, out_path or scratch_path(spark, "paper-result"), query_type, **args)
+
+
+def load_paper_items(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Whole paper load into a versioned folder; returns the denormalization counts.
+
+    Writes papers, quarantine, the three posting tables and the item table
+    (upserted over the previously published items) into a new version, then
+    publishes it in one step.  Rerunning on the same input gives the same
+    tables and counts.
+    """
+    from quarry.session import scratch_path
+    from quarry.sources import sinks
+
+    target = target or scratch_path(spark, "paper-tables")
+    dumps, feed = raw_papers(spark, root)
+    tables = loaded_papers(spark, root)
+    previous = sinks.read_current(spark, target, "items")
+    version, path = sinks.new_version(target)
+    tables.papers.write.parquet(f"{path}/papers")
+    pl.paper_quarantine(dumps, feed).write.parquet(f"{path}/quarantine")
+    pl.category_index(tables.papers).write.partitionBy("category").parquet(f"{path}/category_index")
+    pl.author_index(tables.papers).repartitionByRange("author").sortWithinPartitions("author", "sort_key").write.parquet(
+        f"{path}/author_index"
+    )
+    pl.keyword_index(tables.papers).repartitionByRange("keyword").sortWithinPartitions("keyword", "sort_key").write.parquet(
+        f"{path}/keyword_index"
+    )
+    items = pl.upsert_items(previous, pl.denormalized_items(tables.records, with_order=True))
+    items.write.parquet(f"{path}/items")
+    sinks.publish(spark, target, version)
+    return pl.denormalization_stats(tables.records)

@@ -169,3 +169,102 @@ def stop_network_components(spark: SparkSession, root: str) -> DataFrame:
 
 def fastest_scheduled_paths(spark: SparkSession, root: str, origin: str = tn.DEFAULT_ORIGIN) -> DataFrame:
     return tn.fastest_scheduled_paths(_t(spark, root)["line_stops"], origin)
+
+
+def _results(spark: SparkSession, root: str):
+    from quarry.plans.transit_tables import loaded_transit
+
+    return loaded_transit(spark, root)
+
+
+def _written_load(spark: SparkSession, root: str, name: str, out_dir: str | None) -> DataFrame:
+    from quarry.plans.transit_reports import write_load
+    from quarry.session import scratch_path
+
+    out = out_dir or scratch_path(spark, f"load-{name}")
+    result = _results(spark, root)[name]
+    write_load(result, f"{out}/{name}", f"{out}/{name}_quarantine")
+    return spark.read.parquet(f"{out}/{name}")
+
+
+def load_transit_lines(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the typed lines table and its quarantine; return the written table."""
+    return _written_load(spark, root, "transit_lines", out_dir)
+
+
+def load_stops(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _written_load(spark, root, "stops", out_dir)
+
+
+def load_line_stops(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _written_load(spark, root, "line_stops", out_dir)
+
+
+def load_trips(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _written_load(spark, root, "trips", out_dir)
+
+
+def load_stop_events(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _written_load(spark, root, "stop_events", out_dir)
+
+
+def transit_violations(spark: SparkSession, root: str) -> DataFrame:
+    from quarry.plans.transit_reports import transit_violations as violations
+
+    return violations(_results(spark, root))
+
+
+def transit_load_report(spark: SparkSession, root: str) -> DataFrame:
+    from quarry.plans.transit_reports import transit_load_report as report
+    from quarry.plans.transit_tables import raw_transit
+
+    return report(spark, raw_transit(spark, root))
+
+
+def late_arrivals_report(spark: SparkSession, root: str) -> DataFrame:
+    from quarry.plans.transit_reports import late_arrivals_report as report
+    from quarry.sources.tables import read_raw_transit
+
+    return report(read_raw_transit(spark, root, "stop_events"))
+
+
+def refresh_transit_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Validate all five raw tables and replace the published set under ``target`` only if all pass."""
+    from quarry.plans.transit_reports import refresh_transit_tables as refresh
+    from quarry.plans.transit_tables import raw_transit
+    from quarry.session import scratch_path
+
+    return refresh(spark, raw_transit(spark, root), target or scratch_path(spark, "transit-tables"))
+
+
+def export_transit_results(spark: SparkSession, root: str, out_dir: str | None = None, only: str | None = None) -> DataFrame:
+    from quarry.plans.exports import export_transit_results as export
+    from quarry.session import scratch_path
+
+    return export(spark, _t(spark, root), out_dir or scratch_path(spark, "transit-results"), only)
+
+
+def incremental_stop_events_merge(spark: SparkSession, root: str, split: str | None = None,
+                                  out_dir: str | None = None) -> DataFrame:
+    """Load events from files before ``split``, then merge the later files one at a time.
+
+    With no ``split`` the middle delivery file is used.  The final table
+    equals a full load over all files.
+    """
+    from pyspark.sql import functions as F
+
+    from quarry.plans.transit_reports import merge_stop_event_delivery, read_events_table
+    from quarry.session import scratch_path
+    from quarry.sources.tables import read_raw_transit
+
+    t = _t(spark, root)
+    raw = read_raw_transit(spark, root, "stop_events")
+    files = [r[0] for r in raw.select("src_file").distinct().orderBy("src_file").collect()]
+    if split is None:
+        split = files[len(files) // 2] if files else ""
+    out = out_dir or scratch_path(spark, "stop-events-merge")
+    table, quarantine = f"{out}/stop_events", f"{out}/stop_events_quarantine"
+    merge_stop_event_delivery(spark, table, quarantine, "initial", raw.where(F.col("src_file") < split), t["trips"], t["stops"])
+    for name in [f for f in files if f >= split]:
+        merge_stop_event_delivery(spark, table, quarantine, name, raw.where(F.col("src_file") == name), t["trips"], t["stops"])
+    return read_events_table(spark, table)
