@@ -194,3 +194,15 @@ def load_paper_items(spark: SparkSession, root: str, target: str | None = None)
     items.write.parquet(f"{path}/items")
     sinks.publish(spark, target, version)
     return pl.denormalization_stats(tables.records)
+
+
+def category_classifier(spark: SparkSession, root: str) -> DataFrame:
+    from quarry.plans.models import category_classifier as train_and_score
+
+    return train_and_score(loaded_papers(spark, root).papers)
+
+
+def topic_clusters(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    from quarry.plans.models import topic_clusters as cluster
+
+    return cluster(loaded_papers(spark, root).papers, k)

@@ -268,3 +268,17 @@ def incremental_stop_events_merge(spark: SparkSession, root: str, split: str | N
     for name in [f for f in files if f >= split]:
         merge_stop_event_delivery(spark, table, quarantine, name, raw.where(F.col("src_file") == name), t["trips"], t["stops"])
     return read_events_table(spark, table)
+
+
+def delay_prediction_model(spark: SparkSession, root: str) -> DataFrame:
+    from quarry.plans.models import delay_prediction_model as train_and_score
+
+    t = _t(spark, root)
+    return train_and_score(t["trips"], t["stop_events"])
+
+
+def ridership_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from quarry.plans.models import ridership_forecast as forecast
+
+    t = _t(spark, root)
+    return forecast(t["trips"], t["stop_events"])
