@@ -15,8 +15,14 @@ def _col(c) -> Column:
 
 
 def strip(c) -> Column:
-    """Remove leading and trailing white space (Unicode, tab, no-break space, 0x1C-0x1F)."""
-    return F.regexp_replace(_col(c), F.lit(_EDGE_WHITESPACE), F.lit(""))
+    """Remove leading and trailing white space (Unicode, tab, no-break space, 0x1C-0x1F).
+
+    A value whose first and last characters are printable ASCII has nothing
+    to strip; only the others go through the Unicode regular expression.
+    """
+    col = _col(c)
+    plain = F.ascii(col).between(33, 126) & F.ascii(F.substring(col, -1, 1)).between(33, 126)
+    return F.when(plain, col).otherwise(F.regexp_replace(col, F.lit(_EDGE_WHITESPACE), F.lit("")))
 
 
 def clean(c) -> Column:

@@ -88,7 +88,7 @@ def shortest_paths(edges: DataFrame, origin, max_rounds: int = 10_000) -> DataFr
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 1000, check_every: int = 5) -> DataFrame:
+             max_rounds: int = 1000, check_every: int = 10) -> DataFrame:
     """``(id, degree, rank)``: fixed point of r(a) = (1 - d) + d * sum over neighbours b of r(b) / degree(b).
 
     Edges are undirected; a vertex without neighbours keeps 1 - d.  Rounds run

@@ -15,14 +15,32 @@ from pyspark.sql import functions as F
 CHECK_TYPE = "array<struct<rule:string,column_name:string>>"
 
 
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """The same rows, with every column computed once per row before anything above reads it.
+
+    The optimizer pushes filters below projections by substituting each column
+    with its defining expression, so a filter over many checks of cleaned and
+    parsed text would repeat the cleaning and parsing in every check.  A filter
+    cannot move below a generator's output, so passing the row through a
+    one-element ``inline`` keeps the expensive expressions in one projection.
+    """
+    cols = df.columns
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in cols]))))
+
+
 def attach_checks(df: DataFrame, rules: Sequence[tuple[str, str, Column]], name: str = "_checks") -> DataFrame:
-    """Add an array of the (rule, column_name) pairs each row breaks."""
+    """Add an array of the (rule, column_name) pairs each row breaks.
+
+    Rule conditions are evaluated over the columns of ``df`` as already
+    computed (see ``evaluate_once``), not over re-inlined expressions.
+    """
     if not rules:
         return df.withColumn(name, F.array().cast(CHECK_TYPE))
     entries = [
         F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name")))
         for rule, column, cond in rules
     ]
+    df = evaluate_once(df)
     return df.withColumn(name, F.filter(F.array(*entries), lambda x: x.isNotNull()))
 
 
