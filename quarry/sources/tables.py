@@ -25,9 +25,23 @@ TRANSIT_COLUMNS = {
 MULTI_FILE_TABLES = ("trips", "stop_events")
 
 
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores over all cores.
+
+    A small table stored as one file and one row group scans as a single task,
+    so the per-row cleaning and parsing after it would run on one core.  Large
+    inputs scan as many splits and are returned unchanged (no shuffle).  The
+    split count comes from file metadata only.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A Parquet table stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """A Parquet table stored as ``<root>/<name>.parquet``, spread over all cores when narrow."""
+    return spread_narrow_scan(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
 
 
 def read_raw_transit(spark: SparkSession, root: str, name: str) -> DataFrame:
