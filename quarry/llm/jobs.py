@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import language_id, packing, token_counts, url_filter, vector_search
+from quarry.llm import decontaminate, language_id, packing, token_counts, unit_dedup, url_filter, vector_search
 
 #: Hosts and path prefixes that are always allowed or blocked.
 URL_RULES = [
@@ -59,3 +59,14 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed, by rule or by the URL models."""
     return url_filter.filter_urls(table(spark, folder, "pages"), URL_RULES)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with lines and sentences that an earlier document has cut out."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return unit_dedup.drop_repeated_units(docs).withColumn("n_removed", F.size("removed"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    return decontaminate.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
