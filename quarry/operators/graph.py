@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_root
+from quarry.session import checkpoint_root, stored
 
 
 def _store(df: DataFrame) -> DataFrame:
@@ -25,32 +25,36 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _roots(parent: DataFrame) -> DataFrame:
+    """Follow ``(id, parent)`` pointers to their ends; the number of steps is logarithmic in the longest path."""
+    while True:
+        up = parent.select(F.col("id").alias("parent"), F.col("parent").alias("_up"))
+        jumped = stored(parent.join(up, "parent", "left").select("id", F.coalesce("_up", "parent").alias("parent"), F.col("parent").alias("_old")), "roots")
+        if jumped.where(F.col("parent") != F.col("_old")).isEmpty():
+            return jumped.select("id", "parent")
+        parent = jumped.select("id", "parent")
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component, component_size)``: component is the smallest id connected to each vertex.
 
-    Min-label propagation with pointer jumping: each round a vertex takes the
-    smallest label among itself and its neighbours, then the label of its
-    label.  Labels only decrease and always name a vertex of the same
-    component, so the loop ends when no label changes.
+    Each round attaches every component to its smallest neighbouring component,
+    follows those pointers to their roots, and replaces the edges by edges
+    between roots.  The graph shrinks by a constant factor per round, so a
+    chain takes a logarithmic number of rounds wherever its smallest id lies.
     """
-    adj = _store(undirected(edges))
-    labels = _store(vertices.select(F.col("id")).distinct().withColumn("label", F.col("id")))
-    for _ in range(max_rounds):
-        sent = adj.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
-        hooked = labels.unionByName(sent).groupBy("id").agg(F.min("label").alias("label"))
-        jump = hooked.select(F.col("id").alias("label"), F.col("label").alias("_ll"))
-        jumped = hooked.join(jump, "label", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label")
-        )
-        new = _store(jumped)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "id").where(F.col("label") != F.col("_old")).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("component"), "component_size")
+    links = stored(undirected(edges), "links")
+    labels = vertices.select("id").distinct().withColumn("component", F.col("id"))
+    while not links.isEmpty():
+        parent = links.groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("_near"))
+        root = _roots(stored(parent.select("id", F.least("id", "_near").alias("parent")), "parents"))
+        labels = stored(
+            labels.join(root.select(F.col("id").alias("component"), "parent"), "component", "left")
+            .select("id", F.coalesce("parent", "component").alias("component")), "components")
+        ends = links.join(root.toDF("src", "_src"), "src").join(root.toDF("dst", "_dst"), "dst")
+        links = stored(ends.where("_src <> _dst").select(F.col("_src").alias("src"), F.col("_dst").alias("dst")).distinct(), "links")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("id", "component", "component_size")
 
 
 def shortest_paths(edges: DataFrame, origin, max_rounds: int = 10_000) -> DataFrame:

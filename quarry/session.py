@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app_name: str = "quarry", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -54,6 +54,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new Parquet table in the shared scratch folder and read back.
+
+    This cuts the lineage like a checkpoint, computes each row once, and keeps
+    column pruning and filter pushdown for what reads it.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def is_local_path(path: str) -> bool:
     return path.startswith("file:") or "://" not in path
 
