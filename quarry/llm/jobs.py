@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, language_id, packing, token_counts, unit_dedup, url_filter, vector_search
+from quarry.llm import decontaminate, language_id, near_duplicates, packing, token_counts, unit_dedup, url_filter, vector_search
 
 #: Hosts and path prefixes that are always allowed or blocked.
 URL_RULES = [
@@ -70,3 +70,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents."""
     return decontaminate.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to."""
+    return near_duplicates.duplicate_classes(table(spark, folder, "documents"))
