@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, language_id, near_duplicates, packing, token_counts, unit_dedup, url_filter, vector_search
+from quarry.llm import decontaminate, language_id, language_model, near_duplicates, packing, substring_dedup, token_counts, unit_dedup, url_filter, vector_search
 
 #: Hosts and path prefixes that are always allowed or blocked.
 URL_RULES = [
@@ -75,3 +75,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates that each document belongs to."""
     return near_duplicates.duplicate_classes(table(spark, folder, "documents"))
+
+
+def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document; a seventh of them is held out from learning."""
+    docs = table(spark, folder, "documents").withColumn("held_out", in_fold("doc_id", 7, 2))
+    return language_model.score_texts(docs, "held_out")
+
+
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing strings of 400 bytes that occur again leaves of every document."""
+    cut = substring_dedup.drop_repeated_strings(table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -17,9 +17,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.texts import small_batches
+
 DIMENSIONS = 1024
 #: Characters profiled at once; longer texts are taken in parts.
-BLOCK_CHARS = 1_000_000
+BLOCK_CHARS = 250_000
 UNDETERMINED = "und"
 
 
@@ -73,8 +75,8 @@ def profiles(texts: list[str], rows: list[int], n_rows: int) -> np.ndarray:
         key, times = np.unique(key, return_counts=True)
         groups, column = np.unique(key % n**3, return_inverse=True)
         vectors = np.stack([_letter_vector(int(code)) for code in alphabet])
-        for lo in range(0, len(groups), 20_000):  # bounds memory where an alphabet is large
-            some = groups[lo:lo + 20_000]
+        for lo in range(0, len(groups), 4_000):  # bounds memory
+            some = groups[lo:lo + 4_000]
             bound = np.roll(vectors, 2, axis=1)[some // n**2]
             bound *= np.roll(vectors, 1, axis=1)[some // n % n]
             bound *= vectors[some % n]
@@ -88,7 +90,7 @@ def profiles(texts: list[str], rows: list[int], n_rows: int) -> np.ndarray:
 def learn_prototypes(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
     """Unit prototype vector of each language, from all rows with a text and a language."""
     rows = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    rows = rows.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    rows = small_batches(rows.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")))
 
     def sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[str, np.ndarray] = {}
@@ -130,4 +132,4 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray], text_col: str =
             out.iloc[lo + known, 1] = cosine[known].max(axis=1).clip(0, 1).astype(float)
         return out
 
-    return docs.withColumn("_lang", closest(text_col)).select("*", "_lang.lang_pred", "_lang.score").drop("_lang")
+    return small_batches(docs).withColumn("_lang", closest(text_col)).select("*", "_lang.lang_pred", "_lang.score").drop("_lang")

@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.texts import text_rows
 from quarry.operators.graph import connected_components
 from quarry.session import stored
 
@@ -31,14 +32,14 @@ BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.Generator(np.random.Philox(key=7)).integers(1, 2**63, 256, dtype=np.uint64)
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def mix(x: np.ndarray) -> np.ndarray:
     """A 64-bit finaliser: each input bit changes about half of the output."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(np.concatenate([[np.uint64(1)], np.full(n, np.uint64(base % 2**64), np.uint64)]), dtype=np.uint64)
 
 
@@ -53,7 +54,7 @@ class Shingler:
         words = [text.lower().encode("utf-8", "replace").split() for text in texts]
         data = np.frombuffer(b" ".join(word for own in words for word in own), np.uint8)
         if len(data) >= len(self.up):
-            self.up, self.down = _powers(BASE, len(data)), _powers(pow(BASE, -1, 2**64), len(data))
+            self.up, self.down = powers(BASE, len(data)), powers(pow(BASE, -1, 2**64), len(data))
         n_words = np.array([len(own) for own in words])
         n_shingles = np.where(n_words > 0, np.maximum(n_words - SHINGLE_WORDS + 1, 1), 0)
         if not n_shingles.sum():
@@ -64,7 +65,7 @@ class Shingler:
         first = np.arange(len(row)) + np.repeat(np.cumsum(n_words - n_shingles) - (n_words - n_shingles), n_shingles)
         last = first + np.minimum(n_words, SHINGLE_WORDS)[row] - 1
         sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTE_VALUES[data] * self.up[:len(data)], dtype=np.uint64)])
-        value = _mix((sums[ends[last]] - sums[starts[first]]) * self.down[starts[first]])
+        value = mix((sums[ends[last]] - sums[starts[first]]) * self.down[starts[first]])
         order = np.lexsort((value, row))
         row, value = row[order], value[order]
         new = np.concatenate([[True], (value[1:] != value[:-1]) | (row[1:] != row[:-1])])
@@ -86,7 +87,7 @@ def signatures(row: np.ndarray, value: np.ndarray, n_rows: int) -> np.ndarray:
         throw = 0
         while len(element):
             throw += 1
-            dart = _mix(element ^ np.uint64(throw * BASE % 2**64))
+            dart = mix(element ^ np.uint64(throw * BASE % 2**64))
             rank = rank - np.log1p(-(dart >> np.uint64(11)).astype(np.float64) * 2.0**-53) / COORDINATES
             near = rank < reach[owner]
             element, owner, rank, dart = element[near], owner[near], rank[near], dart[near]
@@ -117,7 +118,7 @@ def sign(rows: DataFrame) -> DataFrame:
                 lines = signatures(row, value, len(part)).reshape(len(part), BANDS, BAND_ROWS)
                 keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(part), BANDS))
                 for at in range(BAND_ROWS):
-                    keys = _mix(keys * np.uint64(BASE) + lines[:, :, at])
+                    keys = mix(keys * np.uint64(BASE) + lines[:, :, at])
                 edges = np.searchsorted(row, np.arange(len(part) + 1))
                 digests = [xxhash.xxh3_128_digest(value[a:b].tobytes()) if b > a else None for a, b in zip(edges, edges[1:])]
                 yield pd.DataFrame({"id": part["id"], "digest": digests, "bands": list(keys.view(np.int64))})
@@ -165,7 +166,7 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "do
     Texts that are null or have no word are each a class of their own.
     Repeated rows count once.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = text_rows(docs, id_col, text_col)
     signed = stored(sign(rows), "signatures")
     worded = signed.where("digest is not null")
     copies = worded.groupBy("digest").agg(F.min(F.struct("id", "bands")).alias("first"))

@@ -17,37 +17,55 @@ documents is a lookup per row, spread over the cluster.
 
 from __future__ import annotations
 
+import unicodedata
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.session import scratch_path
+from quarry.llm.token_counts import BYTE_LETTERS
+from quarry.llm.texts import text_rows
+from quarry.session import stored
 
 #: Rows of one length are ranked in so many independent parts, as copies may give one length a large share of all rows.
 RANK_PARTS = 256
-CACHED_WORDS = 600_000
+CACHED_WORDS = 500_000
+#: The tokenizer's split of a normalised word.
+PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
 class WordIds(dict):
-    """Token ids of white-space separated words, as little-endian unsigned 32-bit bytes."""
+    """Token ids of words as little-endian unsigned 32-bit bytes; a dict that fills itself."""
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
 
-    def add(self, words: set[bytes]) -> None:
+    def __missing__(self, word: bytes) -> bytes:
         if len(self) > CACHED_WORDS:
             self.clear()
-        missing = [word for word in words if word not in self]
-        encoded = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in missing], add_special_tokens=False)
-        self.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(missing, encoded))
+        text = word.decode("utf-8", "replace")
+        if "<|" in text or "\u03a3" in text:  # special tokens, and a capital whose small form depends on its place
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            found = np.array(ids, "<u4").tobytes()
+        else:
+            pieces = PIECE.findall(unicodedata.normalize("NFC", text).lower())
+            if len(pieces) == 1:
+                letters = "".join([BYTE_LETTERS[byte] for byte in pieces[0].encode("utf-8")])
+                found = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+            else:
+                found = b"".join([self[piece.encode("utf-8")] for piece in pieces])
+        self[word] = found
+        return found
 
 
 @lru_cache(maxsize=2)
@@ -59,26 +77,24 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
                  text_col: str = "text") -> DataFrame:
     """``(id, piece, start, length, ids_crc32)``: each text's ids and ``end_id``, cut into ``capacity`` ids at most.
 
-    ``tokenizer`` must drop white space between words, so that a text's ids
-    are those of its words in a row.  A null text counts as empty and is the
+    ``tokenizer`` is the path of a byte-pair file that normalises words (NFC,
+    lower case) and drops white space, so that a text's ids are those of its
+    words in a row.  A null text counts as empty and is the
     end id alone.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = text_rows(docs, id_col, text_col)
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids_of, end = word_ids(tokenizer), np.array([end_id], "<u4").tobytes()
         for frame in frames:
             out = []
-            for lo in range(0, len(frame), 100):
-                part = frame.iloc[lo:lo + 100]
-                split = [text.encode("utf-8", "replace").split() for text in part["text"]]
-                ids_of.add(set().union(*split))
-                for doc, words in zip(part["id"], split):
-                    ids = b"".join(map(ids_of.__getitem__, words)) + end
-                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                        own = ids[at:at + 4 * capacity]
-                        out.append((doc, piece, at // 4, len(own) // 4, zlib.crc32(own)))
+            for doc, text in zip(frame["id"], frame["text"]):
+                ids = b"".join(map(ids_of.__getitem__, text.encode("utf-8", "replace").split())) + end
+                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                    own = ids[at:at + 4 * capacity]
+                    out.append((doc, piece, at // 4, len(own) // 4, zlib.crc32(own)))
             yield pd.DataFrame(out, columns=["id", "piece", "start", "length", "ids_crc32"])
+        ids_of.clear()  # the worker lives on, for tasks that need its memory
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInPandas(cut, f"id {kind}, piece int, start long, length long, ids_crc32 long").withColumnRenamed("id", id_col)
@@ -211,18 +227,15 @@ def pack(pieces: DataFrame, capacity: int, id_col: str = "doc_id") -> DataFrame:
     Rows need a unique ``(id, piece)``; rows that repeat it are still packed
     each, in a place of their own.  An empty table gives no row.
     """
-    spark = pieces.sparkSession
-    path = scratch_path(spark, "pieces")
     part = F.pmod(F.xxhash64(id_col, "piece", F.monotonically_increasing_id()), F.lit(RANK_PARTS)).cast("int")
-    pieces.withColumn("_part", part).write.parquet(path)
-    stored = spark.read.parquet(path)
-    sizes = stored.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("_n"))
+    rows = stored(pieces.withColumn("_part", part), "pieces")
+    sizes = rows.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("length", "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_from"))
     counts = {r[0]: r[1] for r in sizes.groupBy("length").agg(F.sum("_n")).collect()}  # at most `capacity` rows
     plan = np.array(sorted(plan_sequences(counts, capacity)), np.int64).reshape(-1, 5)
     keys = (plan[:, 0] << 48) + plan[:, 1]
-    ranked = stored.withColumn(
+    ranked = rows.withColumn(
         "_rank", F.row_number().over(Window.partitionBy("length", "_part").orderBy(id_col, "piece")) - 1
     ).join(starts, ["length", "_part"]).withColumn("_rank", F.col("_rank") + F.col("_from"))
 
@@ -232,7 +245,7 @@ def pack(pieces: DataFrame, capacity: int, id_col: str = "doc_id") -> DataFrame:
         return pd.DataFrame({"sequence_id": plan[at, 3] + rank.to_numpy() - plan[at, 1], "offset": plan[at, 4]})
 
     placed = ranked.withColumn("_at", place("length", "_rank"))
-    own = [c for c in stored.columns if c != "_part"]
+    own = [c for c in rows.columns if c != "_part"]
     return placed.select(*own, "_at.sequence_id", "_at.offset")
 
 

@@ -19,16 +19,17 @@ from itertools import accumulate
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from quarry.llm.texts import text_rows
+
 #: Unicode white space as the tokenizer's pattern sees it.
 SPACE = r"\t-\r \x85\xa0  -     　"
 #: Pieces that never share a token: an optional space with a word, or white space.
 CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 #: The tokenizer's own split of such a piece.
 PRETOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CACHED_CHUNKS = 2_000_000
+CACHED_CHUNKS = 1_300_000
 
 
 def _byte_letters() -> list[str]:
@@ -38,6 +39,10 @@ def _byte_letters() -> list[str]:
     return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
 
 
+#: The printable character that stands for each byte in vocabulary files.
+BYTE_LETTERS = _byte_letters()
+
+
 class PrefixCounter(dict):
     """Token counts of chunks (as a dict that fills itself) and of all prefixes of a text."""
 
@@ -47,7 +52,6 @@ class PrefixCounter(dict):
             spec = json.load(file)
         self.special = [t["content"] for t in spec["added_tokens"]]
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.letters = _byte_letters()
         self.model = Tokenizer.from_file(path).model
         self.tokens = {t for t in spec["model"]["vocab"] if len(self.model.tokenize(t)) == 1}
         self.longest: dict[str, int] = {}
@@ -56,7 +60,7 @@ class PrefixCounter(dict):
         self.pairs: dict[tuple[str, str], bool] = {}
 
     def _may_follow(self, left: str, right: str) -> bool:
-        if len(self.pairs) > 1_000_000:
+        if len(self.pairs) > 500_000:
             self.pairs.clear()
         made = self.model.tokenize(left + right)
         self.pairs[left, right] = valid = len(made) == 2 and made[0].value == left
@@ -64,7 +68,7 @@ class PrefixCounter(dict):
 
     def word_prefixes(self, word: str) -> list[int]:
         """Token counts of the prefixes of one pre-token, by bytes: entry i for the first i bytes."""
-        text = "".join(map(self.letters.__getitem__, word.encode("utf-8", "replace")))
+        text = "".join(map(BYTE_LETTERS.__getitem__, word.encode("utf-8", "replace")))
         tokens, longest, known, may_follow = self.tokens, self.longest, self.pairs.get, self._may_follow
         counts, last = [0], [""]
         for end in range(1, len(text) + 1):
@@ -151,7 +155,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512, id_col: str
     ``limit`` tokens stay.  A null text counts as empty; repeated rows are
     counted each; other columns are ignored; an empty table gives no row.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = text_rows(docs, id_col, text_col)
 
     def counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counter = prefix_counter(tokenizer)

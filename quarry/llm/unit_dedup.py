@@ -16,7 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import scratch_path
+from quarry.llm.texts import text_rows
+from quarry.session import stored
 
 UNIT = re.compile(r"[^\n.!?]+[.!?]*")
 #: Shorter units repeat by chance; they only go where what surrounds them goes.
@@ -41,7 +42,7 @@ def units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 yield pd.DataFrame(out, columns=["digest", "chars", "id", "start", "end"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.where(F.col("text").isNotNull()).mapInPandas(split, f"digest long, chars int, id {kind}, start int, end int")
+    return docs.mapInPandas(split, f"digest long, chars int, id {kind}, start int, end int")
 
 
 def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -69,12 +70,9 @@ def drop_repeated_units(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     and empty ones empty, with no span.  Ids should be unique: rows that share
     one are treated as one document, so units of either are cut from both.
     """
-    spark = docs.sparkSession
-    path = scratch_path(spark, "text-units")
-    units(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))).write.parquet(path)
-    stored = spark.read.parquet(path)
-    first = stored.groupBy("digest", "chars").agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
-    later = stored.join(first.where("n > 1"), ["digest", "chars"]).where(F.struct("id", "start") != F.col("first"))
+    found = stored(units(text_rows(docs, id_col, text_col)), "text-units")
+    first = found.groupBy("digest", "chars").agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
+    later = found.join(first.where("n > 1"), ["digest", "chars"]).where(F.struct("id", "start") != F.col("first"))
     spans = later.groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
     joined = docs.join(spans, docs[id_col].eqNullSafe(spans["_id"]), "left")
     cut = joined.withColumn("_cut", F.pandas_udf(_cut, f"text string, removed {SPANS}")(F.col(text_col), F.col("_spans")))

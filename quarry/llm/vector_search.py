@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import scratch_path
+from quarry.session import stored
 
 BLOCK_ROWS = 8_192
 QUERY_ROWS = 128
@@ -147,11 +147,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024
     not compared.  Queries should have unique ids.  Quantised components and
     scores must fit into 63 bits.
     """
-    spark = vectors.sparkSession
-    path = scratch_path(spark, "bit-slices")
-    build_index(vectors, scale, id_col, vector_col).write.parquet(path)
     share = F.pmod(F.monotonically_increasing_id() + F.xxhash64("ids"), F.lit(SHARES))
-    index = spark.read.parquet(path).withColumn("share", share)
+    index = stored(build_index(vectors, scale, id_col, vector_col), "bit-slices").withColumn("share", share)
 
     def groups(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for dims, own in _by_length(frames, QUERY_ROWS):
