@@ -61,7 +61,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     column pruning and filter pushdown for what reads it.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
