@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.quality import evaluate_once
+
 TOKEN_PATTERN = "[a-z]{3,}"
 
 # Stopwords removed before ranking keywords: the general English list and the
@@ -35,10 +37,20 @@ def remove_stopwords(toks: Column, stopwords=STOPWORDS) -> Column:
     return F.filter(toks, lambda w: ~F.array_contains(words, w))
 
 
+def word_places(toks: Column) -> Column:
+    """Sorted (word, position) pairs."""
+    return F.array_sort(F.transform(toks, lambda w, i: F.struct(w.alias("w"), i.alias("i"))))
+
+
 def top_k_by_count(toks: Column, k: int) -> Column:
-    """The ``k`` most frequent elements, most frequent first, ties by first occurrence.
+    """The ``k`` most frequent elements, most frequent first, ties by first occurrence."""
+    return top_k_of_places(word_places(toks), k)
+
+
+def top_k_of_places(pairs: Column, k: int) -> Column:
+    """The ``k`` most frequent words of :func:`word_places`, ties by first occurrence.
 
-    Sorts (word, position) pairs, marks where each run of equal words starts,
+    Marks where each run of equal words starts,
     and ranks the runs by (-length, first position): O(n log n) per row and no
     shuffle.  Lambdas only see their own elements (``zip_with`` over whole
     arrays instead of indexing outer arrays), so inlining by the optimizer
@@ -46,7 +58,6 @@ def top_k_by_count(toks: Column, k: int) -> Column:
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    pairs = F.array_sort(F.transform(toks, lambda w, i: F.struct(w.alias("w"), i.alias("i"))))
     n = F.size(pairs)
     none = F.lit(None).cast("struct<w:string,i:int>")
     prev = F.slice(F.concat(F.array(none), pairs), 1, n)
@@ -74,5 +85,6 @@ def top_keywords(abstract: Column, k: int = 10) -> Column:
 
 
 def with_top_keywords(df: DataFrame, text_col: str = "abstract", out_col: str = "keywords", k: int = 10) -> DataFrame:
-    """Add the ``k`` most frequent non-stopword tokens of ``text_col``."""
-    return df.withColumn(out_col, top_keywords(F.col(text_col), k))
+    """Add the ``k`` most frequent non-stopword tokens of ``text_col``, tokenizing each text once."""
+    placed = evaluate_once(df.withColumn("_places", word_places(remove_stopwords(tokens(F.col(text_col))))))
+    return placed.withColumn(out_col, top_k_of_places(F.col("_places"), k)).drop("_places")

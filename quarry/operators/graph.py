@@ -8,15 +8,16 @@ lost executor recomputes at most a few rounds.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_root, stored
+from quarry.session import stored
 
 
 def _store(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return stored(df, "graph")
 
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -57,7 +58,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select("id", "component", "component_size")
 
 
-def shortest_paths(edges: DataFrame, origin, max_rounds: int = 10_000) -> DataFrame:
+def shortest_paths(edges: DataFrame, origin) -> DataFrame:
     """``(id, distance)`` from ``origin`` over directed edges ``(src, dst, weight)`` with weight >= 0.
 
     Frontier-based Bellman-Ford: only vertices whose distance improved in the
@@ -67,7 +68,7 @@ def shortest_paths(edges: DataFrame, origin, max_rounds: int = 10_000) -> DataFr
     spark = edges.sparkSession
     dist = _store(spark.createDataFrame([(origin, 0.0)], "id string, distance double"))
     frontier = dist
-    for _ in range(max_rounds):
+    while True:
         cand = (
             frontier.withColumnRenamed("id", "src")
             .join(e, "src")
@@ -80,24 +81,21 @@ def shortest_paths(edges: DataFrame, origin, max_rounds: int = 10_000) -> DataFr
             .select("id", "distance")
         )
         if improved.isEmpty():
-            break
+            return dist
         dist = _store(
             dist.join(improved.withColumnRenamed("distance", "_new"), "id", "full")
             .select("id", F.coalesce(F.col("_new"), F.col("distance")).alias("distance"))
         )
         frontier = improved
-    else:
-        raise RuntimeError("shortest paths did not converge")
-    return dist
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 1000, check_every: int = 10) -> DataFrame:
+             check_every: int = 10) -> DataFrame:
     """``(id, degree, rank)``: fixed point of r(a) = (1 - d) + d * sum over neighbours b of r(b) / degree(b).
 
     Edges are undirected; a vertex without neighbours keeps 1 - d.  Rounds run
     in groups of ``check_every`` between convergence checks on the largest
-    change.
+    change, which each round shrinks by the damping factor.
     """
     adj = _store(undirected(edges))
     deg = adj.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("degree"))
@@ -107,12 +105,12 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
         )
     )
     ranks = v.withColumn("rank", F.lit(1.0))
-    weighted = adj.join(v.withColumnRenamed("id", "src"), "src")
-    for round_no in range(1, max_rounds + 1):
+    weighted = _store(adj.join(v.select(F.col("id").alias("src"), (F.lit(1.0) / F.col("degree")).alias("share")), "src"))
+    for round_no in count(1):
         contrib = (
             weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("rank") / F.col("degree")).alias("_in"))
+            .agg(F.sum(F.col("rank") * F.col("share")).alias("_in"))
         )
         new = v.join(contrib, "id", "left").select(
             "id", "degree", ((1 - damping) + damping * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank")
@@ -127,4 +125,3 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
                 return ranks
         else:
             ranks = new
-    raise RuntimeError("pagerank did not converge")

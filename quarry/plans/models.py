@@ -111,7 +111,7 @@ def delay_prediction_model(trips: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def ridership_forecast(trips: DataFrame, events: DataFrame, weeks: int = 4, horizon_days: int = 7) -> DataFrame:
-    """Next-week daily activity per line: the mean of the same weekday over the last ``weeks`` weeks.
+    """Next-week daily boardings per line: the mean of the same weekday over the last ``weeks`` weeks.
 
     A seasonal-naive forecast computed with window functions; the forecast
     days follow each line's last service day.  Days without events count as 0.
@@ -120,7 +120,7 @@ def ridership_forecast(trips: DataFrame, events: DataFrame, weeks: int = 4, hori
         events.join(trips.select("trip_id", "line_name"), "trip_id")
         .where(F.col("line_name").isNotNull())
         .groupBy("line_name", F.to_date("scheduled").alias("service_date"))
-        .agg(F.sum(F.col("passengers_on").cast("bigint") + F.col("passengers_off").cast("bigint")).alias("activity"))
+        .agg(F.sum(F.col("passengers_on").cast("bigint")).alias("boardings"))
     )
     last = daily.groupBy("line_name").agg(F.max("service_date").alias("_last"))
     ahead = last.select("line_name", "_last", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("_h")).select(
@@ -131,12 +131,12 @@ def ridership_forecast(trips: DataFrame, events: DataFrame, weeks: int = 4, hori
         F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("_w"),
     ).withColumn("_past", F.date_sub("service_date", F.col("_w") * 7))
     past = lags.join(
-        daily.select("line_name", F.col("service_date").alias("_past"), "activity"), ["line_name", "_past"], "left"
+        daily.select("line_name", F.col("service_date").alias("_past"), "boardings"), ["line_name", "_past"], "left"
     )
     first = daily.groupBy("line_name").agg(F.min("service_date").alias("_first"))
     return (
         past.join(first, "line_name")
         .where(F.col("_past") >= F.col("_first"))
         .groupBy("line_name", "service_date")
-        .agg(F.avg(F.coalesce("activity", F.lit(0))).alias("forecast_activity"), F.count(F.lit(1)).alias("weeks_used"))
+        .agg(F.avg(F.coalesce("boardings", F.lit(0))).alias("forecast_boardings"), F.count(F.lit(1)).alias("weeks_used"))
     )

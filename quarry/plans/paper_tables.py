@@ -1,21 +1,20 @@
 """Loaded paper tables for an input folder, computed once per session.
 
 ``loaded_papers`` normalizes dumps and feed, keeps the last record per id and
-checkpoints the resulting paper table and the valid records, so lookups and
-reports start from stored rows.
+stores the resulting paper table and the valid records as Parquet, so lookups
+and reports start from stored rows.  Changed input files are loaded again.
 """
 
 from __future__ import annotations
 
-import os
 import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import papers_load as pl
-from quarry.session import checkpoint_root
-from quarry.sources.tables import read_table
+from quarry.session import stored
+from quarry.sources.tables import PAPER_TABLES, read_table, table_version
 
 
 @dataclass
@@ -24,7 +23,7 @@ class PaperTables:
     papers: DataFrame
 
 
-_CACHE: dict[tuple[str, str], PaperTables] = {}
+_CACHE: dict[tuple, PaperTables] = {}
 _LOCK = threading.Lock()
 
 
@@ -33,12 +32,11 @@ def raw_papers(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def loaded_papers(spark: SparkSession, root: str) -> PaperTables:
-    key = (spark.sparkContext.applicationId, os.path.abspath(root) if "://" not in root else root)
+    key = (spark.sparkContext.applicationId, *(table_version(spark, root, name) for name in PAPER_TABLES))
     with _LOCK:
         if key not in _CACHE:
-            checkpoint_root(spark)
             dumps, feed = raw_papers(spark, root)
-            records = pl.normalize_papers(dumps, feed).checkpoint(eager=True)
-            papers = pl.load_papers(records).checkpoint(eager=True)
+            records = stored(pl.normalize_papers(dumps, feed), "paper-records")
+            papers = stored(pl.load_papers(records), "papers")
             _CACHE[key] = PaperTables(records, papers)
         return _CACHE[key]

@@ -81,8 +81,8 @@ def raw_units(dumps: DataFrame, feed: DataFrame) -> DataFrame:
     k = _kind(F.col("doc"))
     elements = (
         F.when(k.startswith("ARRAY"), F.variant_get(F.col("doc"), "$", "array<variant>"))
-        .when(k.startswith("OBJECT") & papers.isNotNull(), F.try_variant_get(papers, "$", "array<variant>"))
-        .when(k.startswith("OBJECT") & results.isNotNull(), F.try_variant_get(results, "$", "array<variant>"))
+        .when(k.startswith("OBJECT") & _kind(papers).startswith("ARRAY"), F.try_variant_get(papers, "$", "array<variant>"))
+        .when(k.startswith("OBJECT") & _kind(results).startswith("ARRAY"), F.try_variant_get(results, "$", "array<variant>"))
     )
     d = d.withColumn("_elements", elements)
     dump_faults = d.where(F.col("_elements").isNull()).select(
@@ -322,7 +322,7 @@ def paper_reload_history(records: DataFrame) -> DataFrame:
         F.count_distinct("published").alias("distinct_published"),
         F.min_by("published", arrival_order()).alias("first_published"),
         F.max_by("published", arrival_order()).alias("last_published"),
-        F.count_distinct(F.xxhash64(fields), F.hash(fields)).alias("_variants"),
+        F.count_distinct(fields).alias("_variants"),
     )
     return g.where(F.col("records") >= 2).select(
         "arxiv_id", "records", "distinct_published", "first_published", "last_published",

@@ -204,7 +204,7 @@ TRANSIT_QUERIES = {
     "segment_travel_times": """WITH pos AS (SELECT line_name, sequence, stop_name,
             lead(sequence) OVER (PARTITION BY line_name ORDER BY sequence) AS nseq,
             lead(stop_name) OVER (PARTITION BY line_name ORDER BY sequence) AS nstop
-            FROM line_stops_l WHERE stop_name IS NOT NULL),
+            FROM line_stops_l),
         served AS (SELECT t.trip_id, t.line_name, ls.sequence, e.actual FROM trips_l t
             JOIN line_stops_l ls ON ls.line_name = t.line_name
             JOIN stop_events_l e ON e.trip_id = t.trip_id AND e.stop_name = ls.stop_name
@@ -214,7 +214,7 @@ TRANSIT_QUERIES = {
                 p.nstop AS to_stop, (epoch_us(b.actual) - epoch_us(a.actual)) / 1e6 AS v
             FROM pos p JOIN served a ON a.line_name = p.line_name AND a.sequence = p.sequence
             JOIN served b ON b.trip_id = a.trip_id AND b.line_name = p.line_name AND b.sequence = p.nseq
-            WHERE p.nseq IS NOT NULL)
+            WHERE p.stop_name IS NOT NULL AND p.nstop IS NOT NULL)
         SELECT line_name, from_sequence, to_sequence, from_stop, to_stop, count(*) AS n, avg(v) AS mean_s,
                quantile_cont(v, 0.5) AS median_s FROM obs GROUP BY 1, 2, 3, 4, 5""",
     "route_lengths": """WITH p AS (SELECT ls.line_name, ls.sequence, CAST(s.latitude AS DOUBLE) AS la,

@@ -24,7 +24,7 @@ def _consecutive_stops(line_stops: DataFrame) -> DataFrame:
     ).where(F.col("dst").isNotNull())
 
 
-def min_boardings_from_stop(line_stops: DataFrame, origin: str = DEFAULT_ORIGIN, max_rounds: int = 100_000) -> DataFrame:
+def min_boardings_from_stop(line_stops: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame:
     """Fewest line boardings from ``origin`` to every reachable stop (0 for the origin).
 
     Breadth-first over the stop-line incidence: each round boards every line
@@ -37,7 +37,7 @@ def min_boardings_from_stop(line_stops: DataFrame, origin: str = DEFAULT_ORIGIN,
     frontier = reached.select("stop_name")
     used = inc.limit(0).select("line_name")
     level = 0
-    for _ in range(max_rounds):
+    while True:
         lines = frontier.join(inc, "stop_name").select("line_name").distinct().join(used, "line_name", "left_anti")
         lines = lines.checkpoint()
         if lines.isEmpty():
@@ -67,7 +67,7 @@ def stop_network_components(stops: DataFrame, line_stops: DataFrame) -> DataFram
 def fastest_scheduled_paths(line_stops: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame:
     """Least scheduled minutes from ``origin`` riding lines in route direction; changes are free."""
     legs = _consecutive_stops(line_stops).select(
-        "src", "dst", (F.col("_t1") - F.col("_t0")).alias("weight")
+        "src", "dst", (F.col("_t1").cast("bigint") - F.col("_t0")).alias("weight")
     ).where(F.col("weight") >= 0)
     known = line_stops.where(F.col("stop_name") == origin).limit(1)
     if known.isEmpty():

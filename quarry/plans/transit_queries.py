@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.times import (
-    normalize_time_of_day,
+    micros_of_day,
+    parse_time_of_day,
     plus_minutes,
     plus_seconds,
     seconds_between,
-    time_of_day_text,
 )
 
 DEFAULT_SERVING_STOPS = ("Wilshire / Veteran", "Le Conte / Broxton")
@@ -49,8 +49,8 @@ def route_stops(lines: DataFrame, stops: DataFrame, line_stops: DataFrame, line:
 
 def trips_in_time_window(trips: DataFrame, start: str = "07:00:00", end: str = "09:00:00") -> DataFrame:
     """Trips whose departure time of day t satisfies start <= t < end, at full precision."""
-    lo, hi = normalize_time_of_day(start), normalize_time_of_day(end)
-    t = time_of_day_text(F.col("scheduled_departure"))
+    lo, hi = parse_time_of_day(start), parse_time_of_day(end)
+    t = micros_of_day(F.col("scheduled_departure"))
     return (
         trips.where(F.col("scheduled_departure").isNotNull() & (t >= lo) & (t < hi))
         .select("trip_id", "line_name", "scheduled_departure")
@@ -218,19 +218,18 @@ def trip_completeness(trips: DataFrame, line_stops: DataFrame, events: DataFrame
 def segment_travel_times(trips: DataFrame, line_stops: DataFrame, events: DataFrame) -> DataFrame:
     """Observed running time between consecutive route positions of each line.
 
-    A segment joins a position to the next higher sequence of its line; an
-    observation is a trip that served both with observed times.  The median is
+    A segment joins a position to the next higher sequence of its line, if both
+    have a stop; an observation is a trip that served both with observed times.  The median is
     Spark's exact ``percentile``, which keeps one count per distinct value.
     """
-    pos = line_stops.where(F.col("stop_name").isNotNull())
     w = Window.partitionBy("line_name").orderBy("sequence")
-    segments = pos.select(
+    segments = line_stops.select(
         "line_name",
         F.col("sequence").alias("from_sequence"),
         F.col("stop_name").alias("from_stop"),
         F.lead("sequence").over(w).alias("to_sequence"),
         F.lead("stop_name").over(w).alias("to_stop"),
-    ).where(F.col("to_sequence").isNotNull())
+    ).where(F.col("from_stop").isNotNull() & F.col("to_stop").isNotNull())
     served = (
         _served_join(expected_positions(trips, line_stops), events, "inner")
         .where(F.col("actual").isNotNull())

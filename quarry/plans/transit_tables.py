@@ -1,26 +1,33 @@
-"""All five transit loads in dependency order, with a per-session cache.
+"""The five transit loads, each run when it is first asked for.
 
 Queries read the tables as loaded: cleaned, typed, first row per key, rejected
-rows excluded.  ``loaded_transit`` runs the loads once per session and input
-folder and checkpoints each loaded table into the shared checkpoint folder, so
-later queries start from the stored typed rows instead of re-running the
-cleaning, deduplication and key checks.
+rows excluded.  A load needs its parents only, so a question about stops never
+reads stop events.  Loaded tables are stored as Parquet in the shared scratch
+folder, where later queries prune columns and push filters; they are loaded
+again when the input files change.
 """
 
 from __future__ import annotations
 
-import os
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import transit_load as tl
-from quarry.session import checkpoint_root
-from quarry.sources.tables import TRANSIT_TABLES, read_raw_transit
+from quarry.session import stored
+from quarry.sources.tables import TRANSIT_TABLES, read_raw_transit, table_version
 
-_CACHE: dict[tuple[str, str], dict[str, tl.LoadResult]] = {}
-_LOCK = threading.Lock()
+#: Each table's load and the tables it checks references against.
+LOADS = {
+    "transit_lines": (tl.load_transit_lines, ()),
+    "stops": (tl.load_stops, ()),
+    "line_stops": (tl.load_line_stops, ("transit_lines", "stops")),
+    "trips": (tl.load_trips, ("transit_lines",)),
+    "stop_events": (tl.load_stop_events, ("trips", "stops")),
+}
+_CACHE: dict[tuple, tl.LoadResult] = {}
+_LOCK = threading.RLock()
 
 
 def load_all(raws: dict[str, DataFrame], materialize: Callable[[DataFrame], DataFrame] | None = None) -> dict[str, tl.LoadResult]:
@@ -43,16 +50,54 @@ def raw_transit(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_raw_transit(spark, root, name) for name in TRANSIT_TABLES}
 
 
-def loaded_transit(spark: SparkSession, root: str) -> dict[str, tl.LoadResult]:
-    """Loaded transit tables for an input folder, computed once per session."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(root) if "://" not in root else root)
-    with _LOCK:
-        if key not in _CACHE:
-            checkpoint_root(spark)
-            _CACHE[key] = load_all(raw_transit(spark, root), lambda df: df.checkpoint(eager=True))
-        return _CACHE[key]
+class LoadedTransit(Mapping):
+    """Load results of an input folder by table name, each computed once per session and input."""
 
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
 
-def loaded_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    def _version(self, name: str) -> tuple:
+        own = table_version(self.spark, self.root, name)
+        return (name, own, *(self._version(parent) for parent in LOADS[name][1]))
+
+    def __getitem__(self, name: str) -> tl.LoadResult:
+        load, parents = LOADS[name]
+        key = (self.spark.sparkContext.applicationId, self._version(name))
+        with _LOCK:
+            if key not in _CACHE:
+                result = load(read_raw_transit(self.spark, self.root, name), *(self[parent].table for parent in parents))
+                result.table = stored(result.table, name)
+                _CACHE[key] = result
+            return _CACHE[key]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(LOADS)
+
+    def __len__(self) -> int:
+        return len(LOADS)
+
+
+class _Tables(Mapping):
+    """The tables of load results."""
+
+    def __init__(self, results: LoadedTransit):
+        self.results = results
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.results[name].table
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.results)
+
+    def __len__(self) -> int:
+        return len(self.results)
+
+
+def loaded_transit(spark: SparkSession, root: str) -> Mapping[str, tl.LoadResult]:
+    """Load results for an input folder, by raw table name."""
+    return LoadedTransit(spark, root)
+
+
+def loaded_tables(spark: SparkSession, root: str) -> Mapping[str, DataFrame]:
     """Just the loaded DataFrames, by raw table name."""
-    return {name: r.table for name, r in loaded_transit(spark, root).items()}
+    return _Tables(LoadedTransit(spark, root))

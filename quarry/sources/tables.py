@@ -39,6 +39,14 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     return df
 
 
+def table_version(spark: SparkSession, root: str, name: str) -> tuple:
+    """Path, size and time of change of the files of ``<root>/<name>.parquet``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listStatus(path)
+    return tuple(sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in files))
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A Parquet table stored as ``<root>/<name>.parquet``, spread over all cores when narrow."""
     return spread_narrow_scan(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))

@@ -12,6 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.times import hour_start
 from quarry.plans import papers_load as pl
 from quarry.sources import sinks
 from quarry.streaming import state
@@ -109,7 +110,7 @@ def stream_category_counts(spark: SparkSession, landing: str, out_dir: str, dela
         kept = batch if before is None else batch.where(F.col("received_at") >= F.lit(before - delay))
         units = _feed_units(kept).where(F.col("reason").isNull())
         counts = (
-            units.select(F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("window_start"),
+            units.select(hour_start(F.col("received_at")).alias("window_start"),
                          F.explode(F.array_distinct("categories")).alias("category"))
             .groupBy("category", "window_start").agg(F.count(F.lit(1)).alias("records"))
         )

@@ -32,8 +32,3 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def small_dir(data_dir) -> str:
     return os.path.join(data_dir, "sf0.001")
-
-
-def data_folders(names=("sf0.001", "odd")) -> list[str]:
-    base = os.environ["TEST_DATA_DIR"]
-    return [n for n in names if os.path.isdir(os.path.join(base, n))]

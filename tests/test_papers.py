@@ -13,7 +13,7 @@ from quarry.jobs import papers as jp
 from quarry.plans import paper_queries as pq
 from quarry.plans.paper_tables import loaded_papers
 
-from conftest import data_folders
+from table_folders import data_folders
 
 
 @pytest.fixture(scope="module", params=data_folders())

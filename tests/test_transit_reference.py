@@ -17,7 +17,7 @@ import pytest
 from quarry.jobs import transit as jt
 from quarry.plans import reference_sql
 
-from conftest import data_folders
+from table_folders import data_folders
 
 RAW_TABLES = ("transit_lines", "stops", "line_stops", "trips", "stop_events")
 # Streaming jobs need delivery folders built first; they are compared elsewhere.
