@@ -246,7 +246,7 @@ def export_transit_results(spark: SparkSession, root: str, out_dir: str | None =
 
 def incremental_stop_events_merge(spark: SparkSession, root: str, split: str | None = None,
                                   out_dir: str | None = None) -> DataFrame:
-    """Load events from files before ``split``, then merge the later files one at a time.
+    """Load events from files before ``split``, then merge the later files into that table.
 
     With no ``split`` the middle delivery file is used.  The final table
     equals a full load over all files.
@@ -259,14 +259,14 @@ def incremental_stop_events_merge(spark: SparkSession, root: str, split: str | N
 
     t = _t(spark, root)
     raw = read_raw_transit(spark, root, "stop_events")
-    files = [r[0] for r in raw.select("src_file").distinct().orderBy("src_file").collect()]
     if split is None:
-        split = files[len(files) // 2] if files else ""
+        files = raw.select("src_file").distinct()
+        middle = files.orderBy("src_file").offset(files.count() // 2).first()
+        split = middle[0] if middle else ""
     out = out_dir or scratch_path(spark, "stop-events-merge")
     table, quarantine = f"{out}/stop_events", f"{out}/stop_events_quarantine"
     merge_stop_event_delivery(spark, table, quarantine, "initial", raw.where(F.col("src_file") < split), t["trips"], t["stops"])
-    for name in [f for f in files if f >= split]:
-        merge_stop_event_delivery(spark, table, quarantine, name, raw.where(F.col("src_file") == name), t["trips"], t["stops"])
+    merge_stop_event_delivery(spark, table, quarantine, "later", raw.where(F.col("src_file") >= split), t["trips"], t["stops"])
     return read_events_table(spark, table)
 
 

@@ -105,7 +105,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
         )
     )
     ranks = v.withColumn("rank", F.lit(1.0))
-    weighted = _store(adj.join(v.select(F.col("id").alias("src"), (F.lit(1.0) / F.col("degree")).alias("share")), "src"))
+    weighted = _store(adj.join(v.select(F.col("id").alias("src"), F.try_divide(F.lit(1.0), F.col("degree")).alias("share")), "src"))
     for round_no in count(1):
         contrib = (
             weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
