@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.graph import connected_components, pagerank
 from quarry.plans import paper_queries as pq
 from quarry.plans import papers_load as pl
-from quarry.plans.paper_tables import loaded_papers, raw_papers
+from quarry.plans.paper_tables import loaded_papers
+from quarry.session import scratch_path
+from quarry.sources import sinks
+from quarry.sources.tables import read_table
+
+log = logging.getLogger(__name__)
 
 DEFAULT_CATEGORY = "ml.core"
 DEFAULT_AUTHOR = "Quillan Ardevo"
@@ -18,12 +25,15 @@ def normalize_papers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def paper_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    dumps, feed = raw_papers(spark, root)
-    return pl.paper_quarantine(dumps, feed)
+    """Rejected inputs, as stored by the load."""
+    return loaded_papers(spark, root).quarantine
 
 
 def load_papers(spark: SparkSession, root: str) -> DataFrame:
-    return loaded_papers(spark, root).papers
+    """The stored paper table; rejected inputs are stored as well, and both counts are logged."""
+    tables = loaded_papers(spark, root)
+    log.info("%d papers loaded, %d inputs rejected", tables.papers.count(), tables.quarantine.count())
+    return tables.papers
 
 
 def top_keywords(spark: SparkSession, root: str) -> DataFrame:
@@ -31,15 +41,15 @@ def top_keywords(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_index(spark: SparkSession, root: str) -> DataFrame:
-    return pl.category_index(loaded_papers(spark, root).papers)
+    return loaded_papers(spark, root).category_index
 
 
 def author_index(spark: SparkSession, root: str) -> DataFrame:
-    return pl.author_index(loaded_papers(spark, root).papers)
+    return loaded_papers(spark, root).author_index
 
 
 def keyword_index(spark: SparkSession, root: str) -> DataFrame:
-    return pl.keyword_index(loaded_papers(spark, root).papers)
+    return loaded_papers(spark, root).keyword_index
 
 
 def denormalized_items(spark: SparkSession, root: str) -> DataFrame:
@@ -50,9 +60,19 @@ def denormalization_stats(spark: SparkSession, root: str) -> DataFrame:
     return pl.denormalization_stats(loaded_papers(spark, root).records)
 
 
-def upsert_items(spark: SparkSession, root: str) -> DataFrame:
-    """The item table after upserting every record's items into an empty table."""
-    return pl.upsert_items(None, pl.denormalized_items(loaded_papers(spark, root).records, with_order=True))
+def upsert_items(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write every record's items over the item table published under ``target`` (none: a new one).
+
+    The result is a new version of the table, published once it is complete, so
+    that readers of the old version are not disturbed.  A repeated run gives
+    the same rows.
+    """
+    target = target or scratch_path(spark, "item-table")
+    items = pl.denormalized_items(loaded_papers(spark, root).records, with_order=True)
+    version, path = sinks.new_version(target)
+    pl.upsert_items(sinks.read_current(spark, target, "items"), items).write.parquet(f"{path}/items")
+    sinks.publish(spark, target, version)
+    return sinks.read_current(spark, target, "items")
 
 
 def paper_reload_history(spark: SparkSession, root: str) -> DataFrame:
@@ -60,16 +80,19 @@ def paper_reload_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_in_category(spark: SparkSession, root: str, category: str = DEFAULT_CATEGORY, limit: int = 20) -> DataFrame:
-    return pq.recent_in_category(loaded_papers(spark, root).papers, category, limit)
+    t = loaded_papers(spark, root)
+    return pq.recent_in_category(t.papers, category, limit, postings=t.category_index)
 
 
 def recent_in_category_page(spark: SparkSession, root: str, category: str = DEFAULT_CATEGORY,
                             page_size: int = 20, page: int = 1) -> DataFrame:
-    return pq.recent_in_category_page(loaded_papers(spark, root).papers, category, page_size, page)
+    t = loaded_papers(spark, root)
+    return pq.recent_in_category_page(t.papers, category, page_size, page, postings=t.category_index)
 
 
 def papers_by_author(spark: SparkSession, root: str, author: str = DEFAULT_AUTHOR) -> DataFrame:
-    return pq.papers_by_author(loaded_papers(spark, root).papers, author)
+    t = loaded_papers(spark, root)
+    return pq.papers_by_author(t.papers, author, postings=t.author_index)
 
 
 def get_paper_by_id(spark: SparkSession, root: str, arxiv_id: str | None = None) -> DataFrame:
@@ -82,11 +105,13 @@ def get_paper_by_id(spark: SparkSession, root: str, arxiv_id: str | None = None)
 
 def papers_in_date_range(spark: SparkSession, root: str, category: str = DEFAULT_CATEGORY,
                          start: str = "2024-01-01", end: str = "2024-03-31") -> DataFrame:
-    return pq.papers_in_date_range(loaded_papers(spark, root).papers, category, start, end)
+    t = loaded_papers(spark, root)
+    return pq.papers_in_date_range(t.papers, category, start, end, postings=t.category_index)
 
 
 def papers_by_keyword(spark: SparkSession, root: str, word: str = "jaltherlo", limit: int = 20) -> DataFrame:
-    return pq.papers_by_keyword(loaded_papers(spark, root).papers, word, limit)
+    t = loaded_papers(spark, root)
+    return pq.papers_by_keyword(t.papers, word, limit, postings=t.keyword_index)
 
 
 def author_paper_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -129,6 +154,25 @@ def approx_distinct_authors_by_category(spark: SparkSession, root: str) -> DataF
     return pq.approx_distinct_authors_by_category(loaded_papers(spark, root).papers)
 
 
+def category_cross_listing(spark: SparkSession, root: str) -> DataFrame:
+    return pq.category_cross_listing(loaded_papers(spark, root).papers)
+
+
+def most_cited_papers(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    return pq.most_cited_papers(loaded_papers(spark, root).papers, read_table(spark, root, "paper_citations"), k)
+
+
+def publish_paper_lookups(spark: SparkSession, root: str, limit: int = 20, target: str | None = None) -> DataFrame:
+    """Answers to the category, author and keyword lookups of every value, stored for serving under ``target``."""
+    t = loaded_papers(spark, root)
+    answers = pq.all_lookups(t.papers, t.category_index, t.author_index, t.keyword_index, limit)
+    target = target or scratch_path(spark, "paper-lookups")
+    version, path = sinks.new_version(target)
+    answers.repartitionByRange("kind", "value", "rank").sortWithinPartitions("kind", "value", "rank").write.parquet(f"{path}/answers")
+    sinks.publish(spark, target, version)
+    return sinks.read_current(spark, target, "answers")
+
+
 def _author_graph(spark: SparkSession, root: str):
     papers = loaded_papers(spark, root).papers
     vertices = pl.author_index(papers).select(pl.F.col("author").alias("id")).distinct()
@@ -151,7 +195,6 @@ def export_paper_results(spark: SparkSession, root: str, query_type: str = "rece
                          out_path: str | None = None, **params) -> DataFrame:
     """Run one lookup and write it as a JSON document; returns (query_type, parameters, count)."""
     from quarry.plans.exports import export_paper_results as export
-    from quarry.session import scratch_path
 
     defaults = {
         "recent_in_category": {"category": DEFAULT_CATEGORY},
@@ -173,23 +216,15 @@ def load_paper_items(spark: SparkSession, root: str, target: str | None = None)
     publishes it in one step.  Rerunning on the same input gives the same
     tables and counts.
     """
-    from quarry.session import scratch_path
-    from quarry.sources import sinks
-
     target = target or scratch_path(spark, "paper-tables")
-    dumps, feed = raw_papers(spark, root)
     tables = loaded_papers(spark, root)
     previous = sinks.read_current(spark, target, "items")
     version, path = sinks.new_version(target)
     tables.papers.write.parquet(f"{path}/papers")
-    pl.paper_quarantine(dumps, feed).write.parquet(f"{path}/quarantine")
-    pl.category_index(tables.papers).write.partitionBy("category").parquet(f"{path}/category_index")
-    pl.author_index(tables.papers).repartitionByRange("author").sortWithinPartitions("author", "sort_key").write.parquet(
-        f"{path}/author_index"
-    )
-    pl.keyword_index(tables.papers).repartitionByRange("keyword").sortWithinPartitions("keyword", "sort_key").write.parquet(
-        f"{path}/keyword_index"
-    )
+    tables.quarantine.write.parquet(f"{path}/quarantine")
+    pl.sorted_by_value(pl.category_index(tables.papers)).write.parquet(f"{path}/category_index")
+    pl.sorted_by_value(pl.author_index(tables.papers)).write.parquet(f"{path}/author_index")
+    pl.sorted_by_value(pl.keyword_index(tables.papers)).write.parquet(f"{path}/keyword_index")
     items = pl.upsert_items(previous, pl.denormalized_items(tables.records, with_order=True))
     items.write.parquet(f"{path}/items")
     sinks.publish(spark, target, version)

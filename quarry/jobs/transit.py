@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import transit_network as tn
 from quarry.plans import transit_queries as tq
-from quarry.plans.transit_tables import loaded_tables
+from quarry.plans import transit_reports as tr
+from quarry.plans.transit_tables import load_all, loaded_tables
+from quarry.session import scratch_path, stored
+from quarry.sources import sinks
+from quarry.sources.tables import TRANSIT_COLUMNS, csv_scan
 
 
 def _t(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -103,6 +107,10 @@ def trip_delay_progression(spark: SparkSession, root: str) -> DataFrame:
     return tq.trip_delay_progression(_t(spark, root)["stop_events"])
 
 
+def trip_delay_recovery(spark: SparkSession, root: str, min_recovery_s: float = 120.0) -> DataFrame:
+    return tq.trip_delay_recovery(_t(spark, root)["stop_events"], min_recovery_s)
+
+
 def headways_by_stop_line(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return tq.headways_by_stop_line(t["trips"], t["stop_events"])
@@ -179,7 +187,6 @@ def _results(spark: SparkSession, root: str):
 
 def _written_load(spark: SparkSession, root: str, name: str, out_dir: str | None) -> DataFrame:
     from quarry.plans.transit_reports import write_load
-    from quarry.session import scratch_path
 
     out = out_dir or scratch_path(spark, f"load-{name}")
     result = _results(spark, root)[name]
@@ -232,14 +239,12 @@ def refresh_transit_tables(spark: SparkSession, root: str, target: str | None =
     """Validate all five raw tables and replace the published set under ``target`` only if all pass."""
     from quarry.plans.transit_reports import refresh_transit_tables as refresh
     from quarry.plans.transit_tables import raw_transit
-    from quarry.session import scratch_path
 
     return refresh(spark, raw_transit(spark, root), target or scratch_path(spark, "transit-tables"))
 
 
 def export_transit_results(spark: SparkSession, root: str, out_dir: str | None = None, only: str | None = None) -> DataFrame:
     from quarry.plans.exports import export_transit_results as export
-    from quarry.session import scratch_path
 
     return export(spark, _t(spark, root), out_dir or scratch_path(spark, "transit-results"), only)
 
@@ -254,7 +259,6 @@ def incremental_stop_events_merge(spark: SparkSession, root: str, split: str | N
     from pyspark.sql import functions as F
 
     from quarry.plans.transit_reports import merge_stop_event_delivery, read_events_table
-    from quarry.session import scratch_path
     from quarry.sources.tables import read_raw_transit
 
     t = _t(spark, root)
@@ -282,3 +286,29 @@ def ridership_forecast(spark: SparkSession, root: str) -> DataFrame:
 
     t = _t(spark, root)
     return forecast(t["trips"], t["stop_events"])
+
+
+#: Where each transit table's CSV files lie in a delivery folder.
+CSV_FILES = {"transit_lines": "lines.csv", "stops": "stops.csv", "line_stops": "line_stops.csv", "trips": "trips", "stop_events": "stop_events"}
+
+
+def load_transit_csv(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load a folder of CSV files and return every event with its trip, line and stop.
+
+    The five typed tables, the rejected rows with rule and column
+    (``quarantine``) and the rows read per table (``report``) are written as one
+    new version under ``target``.  ``trips`` and ``stop_events`` are folders of
+    files, whose paths give the order in which the first row of a key wins.
+    """
+    target = target or scratch_path(spark, "transit-tables")
+    raws = {name: csv_scan(spark, f"{folder}/{files}", TRANSIT_COLUMNS[name]) for name, files in CSV_FILES.items()}
+    loads = load_all(raws, lambda df: stored(df, "transit-table"))
+    version, path = sinks.new_version(target)
+    for name, load in loads.items():
+        load.table.write.parquet(f"{path}/{name}")
+    tr.transit_violations(loads).write.parquet(f"{path}/quarantine")
+    tr.transit_load_report(spark, raws).write.parquet(f"{path}/report")
+    sinks.publish(spark, target, version)
+    lines, stops, _, trips, events = (sinks.read_current(spark, target, name) for name in CSV_FILES)
+    whole = events.join(trips, "trip_id").join(lines, "line_name", "left").join(stops, "stop_name")
+    return whole.select(*events.columns, "line_name", "vehicle_type", "scheduled_departure", "vehicle_id", "latitude", "longitude")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.strings import clean
 from quarry.functions.text import tokens
 from quarry.plans.papers_load import PAPER_COLUMNS, category_index, keyword_index, author_index, sort_key
 
@@ -130,22 +131,13 @@ def keyword_trends_by_month(papers: DataFrame, k: int = 10) -> DataFrame:
 def unordered_pairs(df: DataFrame, group: str, items: str, a: str, b: str) -> DataFrame:
     """Every pair (x < y) of distinct elements of each row's ``items`` array.
 
-    Pairs are generated inside each row, so no self-join shuffles the rows.
+    Each element first gets a row with the elements behind it, so no self-join
+    shuffles the rows and no row holds all pairs of a long list.
     """
     distinct = df.select(group, F.array_sort(F.array_distinct(F.filter(items, lambda x: x.isNotNull()))).alias("_xs"))
-    idx = F.sequence(F.lit(0), F.size("_xs") - 1)
-    pairs = F.flatten(
-        F.transform(
-            idx,
-            lambda i: F.transform(
-                F.slice("_xs", i + 2, F.greatest(F.size("_xs") - i - 1, F.lit(0))),
-                lambda y: F.struct(F.get(F.col("_xs"), i).alias(a), y.alias(b)),
-            ),
-        )
-    )
-    return distinct.where(F.size("_xs") >= 2).select(group, F.explode(pairs).alias("_p")).select(
-        group, F.col(f"_p.{a}").alias(a), F.col(f"_p.{b}").alias(b)
-    )
+    firsts = distinct.select(group, "_xs", F.posexplode("_xs").alias("_i", a))
+    behind = F.slice("_xs", F.col("_i") + 2, F.size("_xs"))
+    return firsts.select(group, a, F.explode(behind).alias(b))
 
 
 def coauthor_pairs(papers: DataFrame) -> DataFrame:
@@ -154,6 +146,48 @@ def coauthor_pairs(papers: DataFrame) -> DataFrame:
     return pairs.groupBy("author_a", "author_b").agg(F.count(F.lit(1)).alias("papers"))
 
 
+def category_cross_listing(papers: DataFrame) -> DataFrame:
+    """Pairs of categories that papers list together, with the share of each one's papers."""
+    pairs = unordered_pairs(papers, "arxiv_id", "categories", "category_a", "category_b")
+    pairs = pairs.groupBy("category_a", "category_b").agg(F.count(F.lit(1)).alias("papers"))
+    sizes = papers.select(F.explode(F.array_distinct("categories")).alias("category")).groupBy("category").agg(F.count(F.lit(1)).alias("n"))
+    both = pairs.join(sizes.toDF("category_a", "_a"), "category_a").join(sizes.toDF("category_b", "_b"), "category_b")
+    return both.select("category_a", "category_b", "papers", (F.col("papers") / F.col("_a")).alias("share_a"), (F.col("papers") / F.col("_b")).alias("share_b"))
+
+
+def most_cited_papers(papers: DataFrame, citations: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` papers that most others cite; equal counts go to the lower id.
+
+    A link counts once however often it is listed.  Links with a missing id,
+    from a paper to itself, or to a paper that isn't loaded don't count.
+    """
+    _check_limit(k)
+    links = citations.select(clean("citing_id").alias("citing"), clean("cited_id").alias("arxiv_id")).where("citing <> arxiv_id").distinct()
+    counts = links.groupBy("arxiv_id").agg(F.count(F.lit(1)).alias("citations"))
+    top = papers.select("arxiv_id", "title", "published").join(counts, "arxiv_id").orderBy(F.desc("citations"), "arxiv_id").limit(k)
+    rank = F.row_number().over(Window.orderBy(F.desc("citations"), "arxiv_id"))  # over k rows
+    return top.select(rank.cast("int").alias("rank"), "arxiv_id", "title", "published", "citations")
+
+
+def all_lookups(papers: DataFrame, categories: DataFrame, authors: DataFrame, keywords: DataFrame, limit: int = 20) -> DataFrame:
+    """``(kind, value, rank, arxiv_id, title, published)``: each value's papers, newest first.
+
+    Categories and keywords keep ``limit`` papers, which Spark cuts before the
+    shuffle as well; authors keep all.
+    """
+    _check_limit(limit)
+    kinds = {"category": categories, "author": authors, "keyword": keywords}
+    order = Window.partitionBy("value").orderBy(F.desc("sort_key"), F.desc("arxiv_id"))
+    ranked = []
+    for kind, postings in kinds.items():
+        rows = postings.where(F.col(kind).isNotNull()).select(F.col(kind).alias("value"), "arxiv_id", "sort_key")
+        rows = rows.withColumn("rank", F.row_number().over(order))
+        rows = rows if kind == "author" else rows.where(F.col("rank") <= limit)
+        ranked.append(rows.select(F.lit(kind).alias("kind"), "value", F.col("rank").cast("long").alias("rank"), "arxiv_id"))
+    found = ranked[0].union(ranked[1]).union(ranked[2])
+    return found.join(papers.select("arxiv_id", "title", "published"), "arxiv_id").select("kind", "value", "rank", "arxiv_id", "title", "published")
+
+
 def keyword_cooccurrence(papers: DataFrame, min_papers: int = 2) -> DataFrame:
     """Pairs of keywords found together in at least ``min_papers`` papers."""
     pairs = unordered_pairs(papers, "arxiv_id", "keywords", "keyword_a", "keyword_b")

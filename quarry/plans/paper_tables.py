@@ -1,14 +1,15 @@
-"""Loaded paper tables for an input folder, computed once per session.
+"""Loaded paper tables for an input folder, each stored when it is first asked for.
 
 ``loaded_papers`` normalizes dumps and feed, keeps the last record per id and
-stores the resulting paper table and the valid records as Parquet, so lookups
-and reports start from stored rows.  Changed input files are loaded again.
+stores the results as Parquet.  Postings are stored sorted by value, so that a
+lookup reads only the files and row groups that may hold its value.  Changed
+input files are loaded again.
 """
 
 from __future__ import annotations
 
 import threading
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,10 +18,35 @@ from quarry.session import stored
 from quarry.sources.tables import PAPER_TABLES, read_table, table_version
 
 
-@dataclass
 class PaperTables:
-    records: DataFrame
-    papers: DataFrame
+    """Valid records, papers, postings and rejected inputs of one folder."""
+
+    def __init__(self, dumps: DataFrame, feed: DataFrame):
+        self.dumps, self.feed = dumps, feed
+
+    @cached_property
+    def records(self) -> DataFrame:
+        return stored(pl.normalize_papers(self.dumps, self.feed), "paper-records")
+
+    @cached_property
+    def quarantine(self) -> DataFrame:
+        return stored(pl.paper_quarantine(self.dumps, self.feed), "paper-quarantine")
+
+    @cached_property
+    def papers(self) -> DataFrame:
+        return stored(pl.load_papers(self.records), "papers")
+
+    @cached_property
+    def category_index(self) -> DataFrame:
+        return stored(pl.sorted_by_value(pl.category_index(self.papers)), "category-index")
+
+    @cached_property
+    def author_index(self) -> DataFrame:
+        return stored(pl.sorted_by_value(pl.author_index(self.papers)), "author-index")
+
+    @cached_property
+    def keyword_index(self) -> DataFrame:
+        return stored(pl.sorted_by_value(pl.keyword_index(self.papers)), "keyword-index")
 
 
 _CACHE: dict[tuple, PaperTables] = {}
@@ -35,8 +61,5 @@ def loaded_papers(spark: SparkSession, root: str) -> PaperTables:
     key = (spark.sparkContext.applicationId, *(table_version(spark, root, name) for name in PAPER_TABLES))
     with _LOCK:
         if key not in _CACHE:
-            dumps, feed = raw_papers(spark, root)
-            records = stored(pl.normalize_papers(dumps, feed), "paper-records")
-            papers = stored(pl.load_papers(records), "papers")
-            _CACHE[key] = PaperTables(records, papers)
+            _CACHE[key] = PaperTables(*raw_papers(spark, root))
         return _CACHE[key]

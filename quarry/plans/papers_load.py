@@ -227,6 +227,12 @@ def keyword_index(papers: DataFrame) -> DataFrame:
     return papers.select(F.explode(F.array_distinct("keywords")).alias("keyword"), "arxiv_id", sort_key().alias("sort_key"))
 
 
+def sorted_by_value(postings: DataFrame) -> DataFrame:
+    """Postings in ranges of their first column, so one value is read without the rest; long postings are split."""
+    value = postings.columns[0]
+    return postings.repartitionByRange(value, "sort_key").sortWithinPartitions(value, "sort_key")
+
+
 ITEM_KEYS = ("pk", "sk", "gsi1pk", "gsi1sk", "gsi2pk", "gsi2sk", "gsi3pk", "gsi3sk")
 ITEM_COLUMNS = ITEM_KEYS + PAPER_COLUMNS
 

@@ -329,6 +329,16 @@ def trip_delay_progression(events: DataFrame) -> DataFrame:
     )
 
 
+def trip_delay_recovery(events: DataFrame, min_recovery_s: float = 120.0) -> DataFrame:
+    """Events whose delay is at least ``min_recovery_s`` below that of the trip's previous observed event."""
+    if min_recovery_s <= 0:
+        raise ValueError("min_recovery_s must be above 0")
+    w = Window.partitionBy("trip_id").orderBy("scheduled", "stop_name")
+    d = _delays(events).withColumns({"prev_stop_name": F.lag("stop_name").over(w), "prev_delay_s": F.lag("delay_s").over(w)})
+    d = d.withColumn("recovered_s", F.round(F.col("prev_delay_s") - F.col("delay_s"), 6)).where(F.col("recovered_s") >= min_recovery_s)
+    return d.select("trip_id", "stop_name", "scheduled", "prev_stop_name", "prev_delay_s", "delay_s", "recovered_s")
+
+
 def headways_by_stop_line(trips: DataFrame, events: DataFrame) -> DataFrame:
     """Gaps between consecutive observed arrivals of a line at a stop, across service days.
 

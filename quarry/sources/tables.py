@@ -8,9 +8,14 @@ already carries the positions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import csv
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import stored
+
 TRANSIT_TABLES = ("transit_lines", "stops", "line_stops", "trips", "stop_events")
 PAPER_TABLES = ("paper_dumps", "paper_feed")
 
@@ -63,39 +68,36 @@ def read_raw_transit(spark: SparkSession, root: str, name: str) -> DataFrame:
     )
 
 
-def csv_scan(spark: SparkSession, path: str, columns, multi_line: bool = False) -> DataFrame:
-    """Read UTF-8 CSV files with a header, binding columns by name and ignoring extra ones.
+def csv_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """Files below ``path`` by their header line."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0")
+    lines = lines.select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("at"))
+    first = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    return {r.header: r.files for r in first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()}
+
+
+def csv_scan(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Rows of UTF-8 CSV files as text, each file's columns bound by its own header.
 
-    Every field stays text.  ``src_file`` is the file name and ``src_line`` the
-    data row's ordinal plus one (the header is line 1), which equals the file
-    line number when the file has no blank lines or quoted line breaks.  The
-    ordinal is computed from per-split row counts, so no file is funnelled
-    through one task.  ``multi_line`` allows quoted line breaks but makes each
-    file one split.
+    Column order and further columns don't matter; a file that lacks one of
+    ``columns`` raises a ``ValueError``.  Quoted fields may hold commas, quotes
+    and line breaks.  ``src_file`` is the file's path and ``src_line`` the data
+    row's number plus one, as the header is line 1.  The rows are stored as
+    Parquet, so that the text is parsed once.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("inferSchema", False)
-        .csv(path)
-    )
-    present = set(raw.columns)
-    fields = [(F.col(f"`{c}`") if c in present else F.lit(None).cast("string")).alias(c) for c in columns]
-    rows = raw.select(
-        F.col("_metadata.file_name").alias("src_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
-        *fields,
-    )
-    splits = rows.groupBy("src_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
-    w = Window.partitionBy("src_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    return (
-        rows.join(offsets.select("src_file", "_block", "_offset", "_first"), ["src_file", "_block"])
-        .select(
-            "src_file",
-            (F.col("_offset") + (F.col("_row") - F.col("_first")) + 2).cast("int").alias("src_line"),
-            *columns,
+    found = spark.createDataFrame([], ", ".join(["src_file string", "_row long", *(f"`{c}` string" for c in columns)]))
+    for header, files in csv_headers(spark, path).items():
+        names = [name.strip() for name in next(csv.reader([header.removeprefix("\ufeff")]))]
+        if missing := [c for c in columns if c not in names]:
+            raise ValueError(f"{files[0]} has no column {', '.join(missing)}")
+        place = {name: f"c{at}" for at, name in enumerate(names)}
+        rows = (
+            spark.read.schema(", ".join(f"c{at} string" for at in range(len(names))))
+            .options(header=True, enforceSchema=True, multiLine=True, escape='"')
+            .csv(files)
         )
-    )
+        found = found.union(rows.select(
+            "_metadata.file_path", F.monotonically_increasing_id(), *[F.col(place[c]).alias(c) for c in columns]))
+    rows = stored(found, "csv-rows")  # a file is one split, so its row ids have no gaps
+    first = rows.groupBy("src_file").agg(F.min("_row").alias("_first"))
+    return rows.join(first, "src_file").select("src_file", (F.col("_row") - F.col("_first") + 2).cast("int").alias("src_line"), *columns)
