@@ -11,6 +11,9 @@ of positions lies in the cover, so repeats show up in a small sample first.
    dealt into buckets and sorted the same way, each known by the hash of its
    first ``length`` bytes, since what follows doesn't matter.
 
+Documents that are exact copies go whole.  Only the first of them takes part in
+the second step, for other texts that share a string with it.
+
 Each block of documents sends a bucket its distinct keys only, and gets back
 those that others have too, so that a text with many copies doesn't fill one
 bucket.
@@ -127,6 +130,13 @@ def _repeated(keys: np.ndarray, shared: pd.DataFrame, kind: type) -> np.ndarray:
     return np.isin(keys, again)
 
 
+def exact_copies(blocks: DataFrame, length: int) -> DataFrame:
+    """``(block, digest, first)`` of texts of ``length`` bytes or more that several rows have; ``first`` in one block each."""
+    held = blocks.where(F.octet_length("text") >= length).groupBy(F.sha2("text", 256).alias("digest"), "block").agg(F.count(F.lit(1)).alias("n"))
+    several = held.groupBy("digest").agg(F.sum("n").alias("_n"), F.min("block").alias("_first")).where("_n > 1")
+    return held.join(several, "digest").select("block", "digest", (F.col("block") == F.col("_first")).alias("first"))
+
+
 def drop_repeated_strings(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that starts anywhere else too.
 
@@ -156,21 +166,31 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, id_col: str = "doc
             yield _dealt(block, np.concatenate(keys), buckets, np.uint32)
 
     samples = shared_keys(blocks.mapInPandas(deal_samples, "bucket long, block long, keys binary"), np.uint32)
+    known = samples.unionByName(exact_copies(blocks, length), allowMissingColumns=True)
 
     def mark(texts: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
-        """Each document with the starts to examine, as bits over its bytes."""
+        """Each document with the starts to examine, as bits over its bytes, and whether it is a copy."""
+        waiting = dict(shared.loc[shared["digest"].notna(), ["digest", "first"]].itertuples(index=False))
+        digests = [hashlib.sha256(text.encode("utf-8", "replace")).hexdigest() if waiting else "" for text in texts["text"]]
+        copied = [digest in waiting for digest in digests]
+        examine = []
+        for digest in digests:
+            examine.append(waiting.get(digest, True))
+            if digest in waiting:
+                waiting[digest] = False
         places = [part.samples(member, period, sampled) for _, part in _parts(texts["text"])]
         keys = [part.keys(at, sampled).astype(np.uint32) for at, (_, part) in zip(places, _parts(texts["text"]))]
-        again = _repeated(np.concatenate(keys), shared, np.uint32) if keys else np.zeros(0, bool)
+        again = _repeated(np.concatenate(keys), shared[shared["digest"].isna()], np.uint32) if keys else np.zeros(0, bool)
         bits, done = [], 0
         for at, (_, part) in zip(places, _parts(texts["text"])):
             flags = np.zeros(len(part.data), bool)
             flags[part.near(at[again[done:done + len(at)]], period, length)] = True
             done += len(at)
             bits += [np.packbits(flags[a:b]).tobytes() if flags[a:b].any() else None for a, b in zip(part.starts, part.ends)]
-        return texts[["id", "text", "block"]].assign(starts=bits)
+        bits = [own if wanted else None for own, wanted in zip(bits, examine)]
+        return texts[["id", "text", "block"]].assign(starts=bits, copied=copied)
 
-    marked = blocks.groupBy("block").cogroup(samples.groupBy("block")).applyInPandas(mark, f"id {kind}, text string, block long, starts binary")
+    marked = blocks.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(mark, f"id {kind}, text string, block long, starts binary, copied boolean")
     marked = stored(marked, "marked-texts")
 
     def starts_of(part: Part, bits: pd.Series) -> np.ndarray:
@@ -201,16 +221,22 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, id_col: str = "doc
             mark[starts] += 1
             np.add.at(mark, starts + length, -1)
             gone = np.cumsum(mark[:-1]) > 0
-            for doc, a, b in zip(texts["id"].iloc[first:], part.starts, part.ends):
+            for doc, copied, a, b in zip(texts["id"].iloc[first:], texts["copied"].iloc[first:], part.starts, part.ends):
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], gone[a:b], [False]]).astype(np.int8)))
                 spans = [{"start": int(s), "end": int(e)} for s, e in edges.reshape(-1, 2)]
-                out.append((doc, b - a, int(gone[a:b].sum()), spans, part.data[a:b][~gone[a:b]].tobytes()))
-        return pd.DataFrame(out, columns=["id", "n_bytes", "n_removed", "spans", "kept"])
+                out.append((doc, b - a, int(gone[a:b].sum()), spans, part.data[a:b][~gone[a:b]].tobytes(), copied))
+        return pd.DataFrame(out, columns=["id", "n_bytes", "n_removed", "spans", "kept", "copied"])
 
-    fields = f"id {kind}, n_bytes long, n_removed long, spans array<struct<start:long,end:long>>, kept binary"
+    fields = f"id {kind}, n_bytes long, n_removed long, spans array<struct<start:long,end:long>>, kept binary, copied boolean"
     found = suspects.groupBy("block").cogroup(strings.groupBy("block")).applyInPandas(cut, fields)
     whole = marked.where("starts is null").select(
         "id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
-        F.expr("cast(array() as array<struct<start:bigint,end:bigint>>)").alias("spans"), F.col("text").cast("binary").alias("kept"),
+        F.expr("cast(array() as array<struct<start:bigint,end:bigint>>)").alias("spans"), F.col("text").cast("binary").alias("kept"), "copied",
+    )
+    every = found.union(whole)
+    all_of_it = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end")))
+    return every.select(
+        F.col("id").alias(id_col), "n_bytes", F.when(F.col("copied"), F.col("n_bytes")).otherwise(F.col("n_removed")).alias("n_removed"),
+        F.when(F.col("copied"), all_of_it).otherwise(F.col("spans")).alias("spans"),
+        F.when(F.col("copied"), F.lit(b"")).otherwise(F.col("kept")).alias("kept"),
     )
-    return found.union(whole).withColumnRenamed("id", id_col)

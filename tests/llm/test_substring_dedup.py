@@ -25,6 +25,7 @@ def test_matches_brute_force(spark, monkeypatch, length, block):
     passages = ["".join(rng.choices("abcdé ", k=rng.randint(length - 3, 3 * length))) for _ in range(6)]
     texts = ["".join(rng.choice([*passages, "".join(rng.choices("xyz", k=30))]) for _ in range(rng.randint(0, 6))) for _ in range(60)]
     texts += [None, "", "z" * (2 * length), passages[0], passages[0]]
+    texts += [texts[0], *texts[5:15], texts[5], texts[5], (texts[5] or "") + "end"]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, starts string")
     found = sorted(substring_dedup.drop_repeated_strings(docs, length).collect())
     assert [(r.n_bytes, r.n_removed, bytes(r.kept)) for r in found] == list(brute_force([(t or "").encode() for t in texts], length))
