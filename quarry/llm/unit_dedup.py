@@ -1,9 +1,9 @@
 """Removal of repeated lines and sentences across a corpus.
 
-Texts are split into units at line ends and after sentences.  A unit is known
-by the hash of its normalised words; of equal units the one in the smallest
-document id (then the first in the text) stays and all others go.  What is
-removed is reported as spans of the original text.
+Units are whole lines of any length, and the sentences inside them.  A unit is
+known by the hash of its normalised words; of equal units the one in the
+smallest document id (then the first in the text) stays and all others go.
+What is removed is reported as spans of the original text.
 """
 
 from __future__ import annotations
@@ -19,26 +19,38 @@ from pyspark.sql import functions as F
 from quarry.llm.texts import text_rows
 from quarry.session import stored
 
-UNIT = re.compile(r"[^\n.!?]+[.!?]*")
-#: Shorter units repeat by chance; they only go where what surrounds them goes.
-MIN_WORDS = 5
+LINE = re.compile(r"[^\n]+")
+SENTENCE = re.compile(r"[^.!?。！？]+[.!?。！？]*|[.!?。！？]+")
+#: Shorter sentences inside a line repeat by chance. In characters, as not all scripts put spaces between words.
+MIN_CHARS = 10
+#: Fewer words than this between two removed units go with them.
+GAP_WORDS = 5
 SPANS = "array<struct<start:int,end:int>>"
 
 
-def units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``(digest, chars, id, start, end)`` of every unit of at least ``min_words`` words in ``(id, text)``."""
+def units_of(text: str) -> Iterator[tuple[str, int, int]]:
+    """``(normalised, start, end)`` of every line that isn't blank, and of the longer sentences of lines with several."""
+    for line in LINE.finditer(text):
+        whole = " ".join(line[0].lower().split())
+        if whole:
+            yield whole, line.start(), line.end()
+        for found in SENTENCE.finditer(text, line.start(), line.end()):
+            unit = " ".join(found[0].lower().split())
+            if len(unit) >= MIN_CHARS and unit != whole:
+                yield unit, found.start(), found.end()
+
+
+def units(docs: DataFrame) -> DataFrame:
+    """``(digest, chars, id, start, end)`` of every unit in ``(id, text)``."""
 
     def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for lo in range(0, len(frame), 1_000):
                 part, out = frame.iloc[lo:lo + 1_000], []
                 for doc, text in zip(part["id"], part["text"]):
-                    for found in UNIT.finditer(text):
-                        words = found[0].lower().split()
-                        if len(words) >= min_words:
-                            unit = " ".join(words)
-                            digest = xxhash.xxh3_64_intdigest(unit.encode("utf-8", "replace")) - (1 << 63)
-                            out.append((digest, len(unit), doc, found.start(), found.end()))
+                    for unit, start, end in units_of(text):
+                        digest = xxhash.xxh3_64_intdigest(unit.encode("utf-8", "replace")) - (1 << 63)
+                        out.append((digest, len(unit), doc, start, end))
                 yield pd.DataFrame(out, columns=["digest", "chars", "id", "start", "end"])
 
     kind = docs.schema["id"].dataType.simpleString()
@@ -50,7 +62,7 @@ def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     for text, own in zip(texts, spans):
         merged: list[list[int]] = []
         for start, end in sorted((s["start"], s["end"]) for s in own) if own is not None else ():
-            if merged and len(text[merged[-1][1]:start].split()) < MIN_WORDS:
+            if merged and len(text[merged[-1][1]:start].split()) < GAP_WORDS:
                 merged[-1][1] = max(end, merged[-1][1])
             else:
                 merged.append([start, end])

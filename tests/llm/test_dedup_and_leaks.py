@@ -22,6 +22,14 @@ def test_repeated_units_leave_once_with_original_offsets(spark):
     assert drop_repeated_units(docs.limit(0)).count() == 0
 
 
+def test_short_lines_and_unspaced_scripts_repeat(spark):
+    chinese = "本网站使用的所有图片均受版权保护。"
+    texts = [f"One text.\nAll rights reserved.\n甲乙丙丁。{chinese}", f"Another text.\nAll  rights reserved.\n戊己庚辛。{chinese}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in drop_repeated_units(docs).collect()}
+    assert found == {0: texts[0], 1: "Another text.\n\n戊己庚辛。"}
+
+
 def similarity(a, b):
     a, b = (Counter(tuple(t.split()[i:i + 5]) for i in range(max(1, len(t.split()) - 4))) for t in (a, b))
     return sum((a & b).values()) / sum((a | b).values())
