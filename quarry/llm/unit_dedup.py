@@ -3,7 +3,8 @@
 Units are whole lines of any length, and the sentences inside them.  A unit is
 known by the hash of its normalised words; of equal units the one in the
 smallest document id (then the first in the text) stays and all others go.
-What is removed is reported as spans of the original text.
+Short sentences go only between removed units, and only if a copy stays
+elsewhere.  What is removed is reported as spans of the original text.
 """
 
 from __future__ import annotations
@@ -23,49 +24,58 @@ LINE = re.compile(r"[^\n]+")
 SENTENCE = re.compile(r"[^.!?。！？]+[.!?。！？]*|[.!?。！？]+")
 #: Shorter sentences inside a line repeat by chance. In characters, as not all scripts put spaces between words.
 MIN_CHARS = 10
-#: Fewer words than this between two removed units go with them.
-GAP_WORDS = 5
+#: How a unit can go: by itself, never, or only between two removed units.
+ALONE, NEVER, BETWEEN = range(3)
 SPANS = "array<struct<start:int,end:int>>"
 
 
-def units_of(text: str) -> Iterator[tuple[str, int, int]]:
-    """``(normalised, start, end)`` of every line that isn't blank, and of the longer sentences of lines with several."""
+def units_of(text: str) -> Iterator[tuple[str, int, int, int]]:
+    """``(normalised, start, end, goes)`` of every line that isn't blank, and of all sentences of lines with several."""
     for line in LINE.finditer(text):
         whole = " ".join(line[0].lower().split())
-        if whole:
-            yield whole, line.start(), line.end()
-        for found in SENTENCE.finditer(text, line.start(), line.end()):
-            unit = " ".join(found[0].lower().split())
-            if len(unit) >= MIN_CHARS and unit != whole:
-                yield unit, found.start(), found.end()
+        if not whole:
+            continue
+        yield whole, line.start(), line.end(), ALONE
+        found = [(" ".join(s[0].lower().split()), s.start(), s.end()) for s in SENTENCE.finditer(text, line.start(), line.end())]
+        long = [at for at, (unit, _, _) in enumerate(found) if len(unit) >= MIN_CHARS]
+        for at, (unit, start, end) in enumerate(found):
+            if unit and unit != whole:
+                inside = bool(long) and long[0] < at < long[-1]
+                yield unit, start, end, ALONE if len(unit) >= MIN_CHARS else BETWEEN if inside else NEVER
 
 
 def units(docs: DataFrame) -> DataFrame:
-    """``(digest, chars, id, start, end)`` of every unit in ``(id, text)``."""
+    """``(digest, chars, id, start, end, goes)`` of every unit in ``(id, text)``."""
 
     def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for lo in range(0, len(frame), 1_000):
                 part, out = frame.iloc[lo:lo + 1_000], []
                 for doc, text in zip(part["id"], part["text"]):
-                    for unit, start, end in units_of(text):
+                    for unit, start, end, goes in units_of(text):
                         digest = xxhash.xxh3_64_intdigest(unit.encode("utf-8", "replace")) - (1 << 63)
-                        out.append((digest, len(unit), doc, start, end))
-                yield pd.DataFrame(out, columns=["digest", "chars", "id", "start", "end"])
+                        out.append((digest, len(unit), doc, start, end, goes))
+                yield pd.DataFrame(out, columns=["digest", "chars", "id", "start", "end", "goes"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInPandas(split, f"digest long, chars int, id {kind}, start int, end int")
+    return docs.mapInPandas(split, f"digest long, chars int, id {kind}, start int, end int, goes int")
 
 
 def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     kept, removed = [], []
     for text, own in zip(texts, spans):
         merged: list[list[int]] = []
-        for start, end in sorted((s["start"], s["end"]) for s in own) if own is not None else ():
-            if merged and len(text[merged[-1][1]:start].split()) < GAP_WORDS:
+        reach = 0  # end of the last removed unit and of the short ones right after it
+        for start, end, goes in sorted((s["start"], s["end"], s["goes"]) for s in own) if own is not None else ():
+            joins = bool(merged) and not text[reach:start].strip()
+            if goes == BETWEEN:
+                reach = max(end, reach) if joins else reach
+                continue
+            if joins:
                 merged[-1][1] = max(end, merged[-1][1])
             else:
                 merged.append([start, end])
+            reach = merged[-1][1]
         at, pieces = 0, []
         for start, end in merged:
             pieces.append(text[at:start])
@@ -78,14 +88,15 @@ def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
 def drop_repeated_units(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated units cut out of the text, and ``removed``: their spans in the original text.
 
-    A few words between two removed units go with them.  Null texts stay null
-    and empty ones empty, with no span.  Ids should be unique: rows that share
+    Null texts stay null and empty ones empty, with no span.  Ids should be unique: rows that share
     one are treated as one document, so units of either are cut from both.
     """
     found = stored(units(text_rows(docs, id_col, text_col)), "text-units")
-    first = found.groupBy("digest", "chars").agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
-    later = found.join(first.where("n > 1"), ["digest", "chars"]).where(F.struct("id", "start") != F.col("first"))
-    spans = later.groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
+    # a short sentence that may go with its neighbours is the one to stay only if there is no other copy
+    place = F.struct((F.col("goes") == BETWEEN).alias("between"), "id", "start")
+    first = found.groupBy("digest", "chars").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+    later = found.where(F.col("goes") != NEVER).join(first.where("n > 1"), ["digest", "chars"]).where(place != F.col("first"))
+    spans = later.groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("start", "end", "goes")).alias("_spans"))
     joined = docs.join(spans, docs[id_col].eqNullSafe(spans["_id"]), "left")
     cut = joined.withColumn("_cut", F.pandas_udf(_cut, f"text string, removed {SPANS}")(F.col(text_col), F.col("_spans")))
     columns = [F.col("_cut.text").alias(c) if c == text_col else docs[c] for c in docs.columns if c != "removed"]

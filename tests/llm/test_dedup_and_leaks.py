@@ -30,6 +30,14 @@ def test_short_lines_and_unspaced_scripts_repeat(spark):
     assert found == {0: texts[0], 1: "Another text.\n\n戊己庚辛。"}
 
 
+def test_short_sentences_go_only_if_a_copy_stays(spark):
+    a, b = "The first long sentence is here.", " The second long sentence is here."
+    texts = [f"{a}{b}", f"{a} Only me.{b}", f"{a} Twice.{b} End of one.", f"{a} Twice.{b} End of two."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in drop_repeated_units(docs).collect()}
+    assert found == {0: texts[0], 1: " Only me.", 2: " Twice. End of one.", 3: " End of two."}
+
+
 def similarity(a, b):
     a, b = (Counter(tuple(t.split()[i:i + 5]) for i in range(max(1, len(t.split()) - 4))) for t in (a, b))
     return sum((a & b).values()) / sum((a | b).values())
