@@ -45,20 +45,20 @@ def units_of(text: str) -> Iterator[tuple[str, int, int, int]]:
 
 
 def units(docs: DataFrame) -> DataFrame:
-    """``(digest, chars, id, start, end, goes)`` of every unit in ``(id, text)``."""
+    """``(digest, chars, id, copy, start, end, goes)`` of every unit in ``(id, text, copy)``."""
 
     def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for lo in range(0, len(frame), 1_000):
                 part, out = frame.iloc[lo:lo + 1_000], []
-                for doc, text in zip(part["id"], part["text"]):
+                for doc, text, copy in zip(part["id"], part["text"], part["copy"]):
                     for unit, start, end, goes in units_of(text):
                         digest = xxhash.xxh3_64_intdigest(unit.encode("utf-8", "replace")) - (1 << 63)
-                        out.append((digest, len(unit), doc, start, end, goes))
-                yield pd.DataFrame(out, columns=["digest", "chars", "id", "start", "end", "goes"])
+                        out.append((digest, len(unit), doc, copy, start, end, goes))
+                yield pd.DataFrame(out, columns=["digest", "chars", "id", "copy", "start", "end", "goes"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInPandas(split, f"digest long, chars int, id {kind}, start int, end int, goes int")
+    return docs.mapInPandas(split, f"digest long, chars int, id {kind}, copy long, start int, end int, goes int")
 
 
 def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -88,16 +88,18 @@ def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
 def drop_repeated_units(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated units cut out of the text, and ``removed``: their spans in the original text.
 
-    Null texts stay null and empty ones empty, with no span.  Ids should be unique: rows that share
-    one are treated as one document, so units of either are cut from both.
+    Null texts stay null and empty ones empty, with no span.  Different texts
+    may share an id or have none; rows with the same id and text are treated as
+    one document.
     """
-    found = stored(units(text_rows(docs, id_col, text_col)), "text-units")
+    rows = text_rows(docs, id_col, text_col).withColumn("copy", F.xxhash64("text"))
+    found = stored(units(rows), "text-units")
     # a short sentence that may go with its neighbours is the one to stay only if there is no other copy
-    place = F.struct((F.col("goes") == BETWEEN).alias("between"), "id", "start")
+    place = F.struct((F.col("goes") == BETWEEN).alias("between"), "id", "copy", "start")
     first = found.groupBy("digest", "chars").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
     later = found.where(F.col("goes") != NEVER).join(first.where("n > 1"), ["digest", "chars"]).where(place != F.col("first"))
-    spans = later.groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("start", "end", "goes")).alias("_spans"))
-    joined = docs.join(spans, docs[id_col].eqNullSafe(spans["_id"]), "left")
+    spans = later.groupBy(F.col("id").alias("_id"), F.col("copy").alias("_copy")).agg(F.collect_list(F.struct("start", "end", "goes")).alias("_spans"))
+    joined = docs.join(spans, docs[id_col].eqNullSafe(spans["_id"]) & (F.xxhash64(docs[text_col]) == spans["_copy"]), "left")
     cut = joined.withColumn("_cut", F.pandas_udf(_cut, f"text string, removed {SPANS}")(F.col(text_col), F.col("_spans")))
     columns = [F.col("_cut.text").alias(c) if c == text_col else docs[c] for c in docs.columns if c != "removed"]
     return cut.select(*columns, F.col("_cut.removed").alias("removed"))

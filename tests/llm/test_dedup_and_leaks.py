@@ -38,6 +38,14 @@ def test_short_sentences_go_only_if_a_copy_stays(spark):
     assert found == {0: texts[0], 1: " Only me.", 2: " Twice. End of one.", 3: " End of two."}
 
 
+def test_texts_that_share_an_id_are_cut_apart(spark):
+    line, clean = "This line is in several texts.", "Nothing of this text is anywhere else, so all of it stays."
+    rows = [(0, line), (7, f"{line}\nOne."), (7, clean), (None, f"{line}\nTwo."), (None, clean[::-1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [r.text for r in drop_repeated_units(docs).collect()]
+    assert clean in found and clean[::-1] in found and sum(line in text for text in found) == 1
+
+
 def similarity(a, b):
     a, b = (Counter(tuple(t.split()[i:i + 5]) for i in range(max(1, len(t.split()) - 4))) for t in (a, b))
     return sum((a & b).values()) / sum((a | b).values())
