@@ -1,10 +1,10 @@
 """Search for benchmark items in documents, also with other numbers, names and units.
 
 Texts become templates: numbers, names inside sentences and units of measure
-turn into typed placeholders.  Windows of template tokens are hashed and
-joined, and an item counts as leaked where enough of its windows lie in one
-place of a document and its placeholders are filled consistently: one value of
-the item always stands for one value of the document.
+turn into typed placeholders.
+Windows of template tokens are hashed and joined, and an item counts as leaked
+where enough of its windows lie in one place of a document, and the placeholders in these windows are filled
+consistently: one value of the item always stands for one value of the document.
 """
 
 from __future__ import annotations
@@ -19,8 +19,6 @@ WINDOW = 8
 MIN_WORDS = 4
 #: Share of an item's windows that must be found in one place.
 MIN_SHARE = 0.5
-#: Benchmark windows are broadcast up to this number (16 bytes each); beyond it, Spark joins by shuffling.
-BROADCAST_WINDOWS = 1_000_000
 UNITS = ["mm", "cm", "m", "km", "inch", "inches", "foot", "feet", "yard", "yards", "mile", "miles", "mg", "g", "kg", "ton", "tons",
          "ounce", "ounces", "pound", "pounds", "ml", "l", "liter", "liters", "litre", "litres", "gallon", "gallons", "second", "seconds",
          "minute", "minutes", "hour", "hours", "day", "days", "week", "weeks", "month", "months", "year", "years", "dollar", "dollars",
@@ -70,20 +68,33 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     windows = with_template(rows).select("id", F.posexplode(windows_of(F.col("template"))).alias("place", "window"))
-    hits = windows.join(wanted, "window").groupBy("id", "item", (F.col("place") - F.col("at")).alias("start")).agg(F.countDistinct("at").alias("found"))
+    offset = (F.col("place") - F.col("at")).alias("start")
+    hits = windows.join(wanted, "window").groupBy("id", "item", offset).agg(F.collect_set("at").alias("ats"))
+
+    near = hits.select("id", "item", F.col("start").alias("area"), F.struct(F.size("ats").alias("n"), (-F.col("start")).alias("back"), "ats").alias("offset"))
+    near = near.groupBy("id", "item", "area").agg(F.sort_array(F.collect_list("offset"), asc=False).alias("offsets"))
     sizes = wanted.groupBy("item").agg(F.count(F.lit(1)).alias("all"))
-    likely = hits.join(sizes, "item").where(F.col("found") >= MIN_SHARE * F.col("all"))
+    found = F.size(F.array_distinct(F.flatten("offsets.ats")))
+    likely = near.join(sizes, "item").where(found >= MIN_SHARE * F.col("all")).drop("area").distinct()
 
     placed = likely.join(items.select("item", "item_tokens", "item_template"), "item").join(rows, "id")
     placed = evaluate_once(placed.withColumn("doc_tokens", tokens_of(F.col("text"))).drop("text"))
-    pairs = F.expr(
-        "filter(transform(sequence(0, size(item_tokens) - 1), i -> struct(item_template[i] as kind, item_tokens[i] as ours,"
-        " get(doc_tokens, start + i) as theirs)), p -> p.kind in ('#', '@', '%') and p.theirs is not null)"
+    slots = F.expr(
+        f"transform(offsets, o -> struct(-o.back as start, o.ats as ats, array_distinct(transform(filter("
+        f"array_distinct(flatten(transform(o.ats, at -> sequence(at, at + {WINDOW - 1})))), i -> item_template[i] in ('#', '@', '%')),"
+        " i -> struct(item_tokens[i] as ours, get(doc_tokens, i - o.back) as theirs))) as slots))"
     )
-    placed = evaluate_once(placed.withColumn("slots", F.array_distinct(pairs)))
-    consistent = F.size("slots") == F.size(F.array_distinct(F.expr("transform(slots, p -> p.ours)")))
+    placed = evaluate_once(placed.withColumn("offsets", slots).drop("doc_tokens", "item_tokens", "item_template"))
+    # the fullest offset first, then all that fill the placeholders as those before
+    placed = placed.withColumn("leak", F.expr(
+        "aggregate(offsets, struct(cast(null as int) as start, cast(array() as array<int>) as ats,"
+        " cast(array() as array<struct<ours:string,theirs:string>>) as slots), (sum, o) -> if("
+        "size(array_union(sum.slots, o.slots)) = size(array_distinct(transform(array_union(sum.slots, o.slots), p -> p.ours))),"
+        " struct(coalesce(sum.start, o.start) as start, array_union(sum.ats, o.ats) as ats, array_union(sum.slots, o.slots) as slots), sum))"
+    ))
+    placed = evaluate_once(placed.select("id", "item", "leak.start", (F.size("leak.ats") / F.col("all")).alias("share")))
     best = F.max_by(F.struct("start", "share"), F.struct("share", -F.col("start"))).alias("best")
-    leaks = placed.where(consistent).withColumn("share", F.col("found") / F.col("all")).groupBy("id", "item").agg(best)
+    leaks = placed.where(F.col("share") >= MIN_SHARE).groupBy("id", "item").agg(best)
     return leaks.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "best.start", "best.share")
 
 

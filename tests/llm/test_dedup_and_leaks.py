@@ -87,3 +87,11 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert set(found) == {(1, 1), (2, 1), (7, 1)} and found[1, 1].share > 0.9 and found[7, 1].start == 0
     assert sorted(r.doc_id for r in drop_leaked(docs, benchmark).collect()) == [3, 4, 5, 6]
     assert find_leaks(docs.limit(0), benchmark).count() == find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_unquoted_rest_of_an_item_does_not_matter(spark):
+    quoted = "Every morning the farmer called Anna sells 12 baskets of apples at the market near the river and then walks"
+    item = f"{quoted} home where Anna keeps 12 baskets for later use"
+    docs = spark.createDataFrame([(1, f"{quoted} into town because nobody there has seen so many people before now")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [r.doc_id for r in find_leaks(docs, benchmark).collect()] == [1]
