@@ -1,9 +1,10 @@
 """Search for benchmark items in documents, also with other numbers, names and units.
 
 Texts become templates: numbers, names inside sentences and units of measure
-turn into typed placeholders.
+turn into typed placeholders, several names or numbers in a row into one.
 Windows of template tokens are hashed and joined, and an item counts as leaked
-where enough of its windows lie in one place of a document, and the placeholders in these windows are filled
+where enough of its windows lie in one place of a document, a few added or
+missing words apart, and the placeholders in these windows are filled
 consistently: one value of the item always stands for one value of the document.
 """
 
@@ -19,6 +20,10 @@ WINDOW = 8
 MIN_WORDS = 4
 #: Share of an item's windows that must be found in one place.
 MIN_SHARE = 0.5
+#: Windows count together if words added or missing between them shift them by no more tokens than this.
+MAX_SHIFT = 8
+#: Benchmark windows are broadcast up to this number (16 bytes each); beyond it, Spark joins by shuffling.
+BROADCAST_WINDOWS = 1_000_000
 UNITS = ["mm", "cm", "m", "km", "inch", "inches", "foot", "feet", "yard", "yards", "mile", "miles", "mg", "g", "kg", "ton", "tons",
          "ounce", "ounces", "pound", "pounds", "ml", "l", "liter", "liters", "litre", "litres", "gallon", "gallons", "second", "seconds",
          "minute", "minutes", "hour", "hours", "day", "days", "week", "weeks", "month", "months", "year", "years", "dollar", "dollars",
@@ -26,9 +31,12 @@ UNITS = ["mm", "cm", "m", "km", "inch", "inches", "foot", "feet", "yard", "yards
 
 
 def tokens_of(text: Column) -> Column:
-    """Lower-case words and numbers; a capitalised word inside a sentence is marked with @ as a name."""
+    """Lower-case words and numbers; a capitalised word inside a sentence is marked with @ as a name.
+
+    Names in a row are one token, and so are numbers.
+    """
     named = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;:] )(?=\p{Lu}\p{Ll})", "@")
-    return F.regexp_extract_all(F.lower(named), F.lit(r"@?\p{L}+|\p{N}+(?:[.,]\p{N}+)*"), F.lit(0))
+    return F.regexp_extract_all(F.lower(named), F.lit(r"@\p{L}+(?:\s+@\p{L}+)*|\p{L}+|\p{N}+(?:(?:[.,]|\s+)\p{N}+)*"), F.lit(0))
 
 
 def template_of(tokens: Column) -> Column:
@@ -71,7 +79,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     offset = (F.col("place") - F.col("at")).alias("start")
     hits = windows.join(wanted, "window").groupBy("id", "item", offset).agg(F.collect_set("at").alias("ats"))
 
-    near = hits.select("id", "item", F.col("start").alias("area"), F.struct(F.size("ats").alias("n"), (-F.col("start")).alias("back"), "ats").alias("offset"))
+    # areas of twice the shift overlap by half, so that offsets up to the shift apart share one
+    areas = F.explode(F.array(*[F.floor(F.col("start") / MAX_SHIFT) + n for n in (0, 1)])).alias("area")
+    near = hits.select("id", "item", areas, F.struct(F.size("ats").alias("n"), (-F.col("start")).alias("back"), "ats").alias("offset"))
     near = near.groupBy("id", "item", "area").agg(F.sort_array(F.collect_list("offset"), asc=False).alias("offsets"))
     sizes = wanted.groupBy("item").agg(F.count(F.lit(1)).alias("all"))
     found = F.size(F.array_distinct(F.flatten("offsets.ats")))

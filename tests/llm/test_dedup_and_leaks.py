@@ -89,6 +89,16 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert find_leaks(docs.limit(0), benchmark).count() == find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_with_words_added_in_the_middle(spark):
+    item = ("Every morning the old farmer sells 12 baskets of apples at the market near the river where Anna buys bread and"
+            " cheese for her family before going home to cook a large pot of soup")
+    changed = [item.replace("Anna", "Anna Maria"), item.replace("Anna buys", "Anna very often buys"), item.replace("near the", "twelve hundred yards from the")]
+    docs = spark.createDataFrame(list(enumerate(changed)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r.doc_id: r.share for r in find_leaks(docs, benchmark).collect()}
+    assert set(found) == {0, 1, 2} and found[0] == 1
+
+
 def test_unquoted_rest_of_an_item_does_not_matter(spark):
     quoted = "Every morning the farmer called Anna sells 12 baskets of apples at the market near the river and then walks"
     item = f"{quoted} home where Anna keeps 12 baskets for later use"
