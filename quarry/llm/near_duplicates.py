@@ -108,7 +108,7 @@ def _blocks(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
 
 
 def sign(rows: DataFrame) -> DataFrame:
-    """``(id, digest, bands)`` of ``(id, text)``; digest is null for texts without words."""
+    """``(id, copy, digest, bands)`` of ``(id, text, copy)``; digest is null for texts without words."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler()
@@ -121,10 +121,10 @@ def sign(rows: DataFrame) -> DataFrame:
                     keys = mix(keys * np.uint64(BASE) + lines[:, :, at])
                 edges = np.searchsorted(row, np.arange(len(part) + 1))
                 digests = [xxhash.xxh3_128_digest(value[a:b].tobytes()) if b > a else None for a, b in zip(edges, edges[1:])]
-                yield pd.DataFrame({"id": part["id"], "digest": digests, "bands": list(keys.view(np.int64))})
+                yield pd.DataFrame({"id": part["id"], "copy": part["copy"], "digest": digests, "bands": list(keys.view(np.int64))})
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInPandas(run, f"id {kind}, digest binary, bands array<long>")
+    return rows.mapInPandas(run, f"id {kind}, copy long, digest binary, bands array<long>")
 
 
 def _similar(pairs: DataFrame, rows: DataFrame, threshold: float) -> DataFrame:
@@ -158,18 +158,12 @@ def _similar(pairs: DataFrame, rows: DataFrame, threshold: float) -> DataFrame:
     return joined.mapInPandas(compare, f"a {kind}, b {kind}")
 
 
-def duplicate_classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, class_id)``: documents linked by a similarity of at least ``threshold``, directly or through others.
-
-    ``class_id`` is the smallest id of the class.  Words are lower-cased and
-    split at white space; texts of fewer than five words are one shingle.
-    Texts that are null or have no word are each a class of their own.
-    Repeated rows count once.
-    """
-    rows = text_rows(docs, id_col, text_col)
+def _text_classes(docs: DataFrame, threshold: float, id_col: str, text_col: str) -> DataFrame:
+    """``(id, copy, class_id)`` of every row, with the hash of its text as ``copy``."""
+    rows = text_rows(docs, id_col, text_col).withColumn("copy", F.xxhash64("text"))
     signed = stored(sign(rows), "signatures")
     worded = signed.where("digest is not null")
-    copies = worded.groupBy("digest").agg(F.min(F.struct("id", "bands")).alias("first"))
+    copies = worded.groupBy("digest").agg(F.min(F.when(F.col("id").isNotNull(), F.struct("id", "bands"))).alias("first"))
     buckets = stored(copies.select("first.id", F.explode("first.bands").alias("band")), "bands")
 
     # every member of a band is compared with the band's first document
@@ -190,11 +184,29 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "do
     classes = connected_components(ids, links.union(more).toDF("src", "dst")).select("id", "component")
 
     firsts = copies.select("digest", F.col("first.id").alias("_first")).join(classes.toDF("_first", "_class"), "_first", "left")
-    found = signed.select("id", "digest").join(firsts, "digest", "left")
-    return found.select(F.col("id").alias(id_col), F.coalesce("_class", "_first", "id").alias("class_id")).distinct()
+    found = signed.select("id", "copy", "digest").join(firsts, "digest", "left")
+    return found.select("id", "copy", F.coalesce("_class", "_first", "id").alias("class_id"))
+
+
+def duplicate_classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id, class_id)``: documents linked by a similarity of at least ``threshold``, directly or through others.
+
+    ``class_id`` is the smallest id of the class.  Words are lower-cased and
+    split at white space; texts of fewer than five words are one shingle.
+    Texts that are null or have no word are each a class of their own.
+    Repeated rows count once.  Rows without an id belong to the class of their
+    exact copies; ``class_id`` is null if none of these has an id.
+    """
+    classes = _text_classes(docs, threshold, id_col, text_col)
+    return classes.select(F.col("id").alias(id_col), "class_id").distinct()
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with only the smallest id of each class of near duplicates."""
-    classes = duplicate_classes(docs, threshold, id_col, text_col)
-    return docs.join(classes.where(F.col(id_col) == F.col("class_id")).select(id_col), id_col, "left_semi").select(*docs.columns)
+    """``docs`` with only the smallest id of each class of near duplicates.
+
+    Rows without an id stay if no exact copy has one.
+    """
+    classes = _text_classes(docs, threshold, id_col, text_col)
+    kept = classes.where(F.col("id").eqNullSafe(F.col("class_id"))).select(F.col("id").alias("_id"), F.col("copy").alias("_copy"))
+    text = F.xxhash64(F.coalesce(docs[text_col], F.lit("")))
+    return docs.join(kept, docs[id_col].eqNullSafe(kept["_id"]) & (text == kept["_copy"]), "left_semi").select(*docs.columns)

@@ -75,6 +75,14 @@ def test_duplicate_classes_match_brute_force(spark):
     assert duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_rows_without_id_leave_only_for_a_copy_with_one(spark):
+    copied, near = " ".join(WORDS), " ".join([*WORDS, "end"])
+    rows = [(None, copied), (5, copied), (6, copied), (7, near), (None, " ".join(WORDS[::-1]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(r.doc_id, r.class_id) for r in duplicate_classes(docs).collect()} == {(None, 5), (5, 5), (6, 5), (7, 5), (None, None)}
+    assert sorted(map(str, drop_near_duplicates(docs).collect())) == sorted(map(str, docs.where("doc_id = 5 or text like 'vujat%'").collect()))
+
+
 def test_leaks_with_other_numbers_and_names(spark):
     item = "Every morning the farmer Anna sells 12 baskets of apples for 3 dollars each, and Anna keeps 12 baskets at home."
     changed = item.replace("Anna", "Boris").replace("12", "40").replace("3 dollars", "7 euros")
