@@ -204,9 +204,13 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "do
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with only the smallest id of each class of near duplicates.
 
-    Rows without an id stay if no exact copy has one.
+    Rows without an id stay if no exact copy has one.  Of rows with the same id
+    and text, one stays.
     """
     classes = _text_classes(docs, threshold, id_col, text_col)
     kept = classes.where(F.col("id").eqNullSafe(F.col("class_id"))).select(F.col("id").alias("_id"), F.col("copy").alias("_copy"))
-    text = F.xxhash64(F.coalesce(docs[text_col], F.lit("")))
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["_id"]) & (text == kept["_copy"]), "left_semi").select(*docs.columns)
+    kept = kept.groupBy("_id", "_copy").agg(F.count(F.lit(1)).alias("_rows"))
+    rows = docs.withColumn("_text", F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))))
+    found = stored(rows.join(kept, rows[id_col].eqNullSafe(kept["_id"]) & (rows["_text"] == kept["_copy"])).drop("_id", "_copy"), "kept")
+    repeated = found.where("_rows > 1").dropDuplicates([id_col, "_text"])
+    return found.where("_rows = 1").union(repeated).select(*docs.columns)

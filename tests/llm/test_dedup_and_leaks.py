@@ -83,6 +83,12 @@ def test_rows_without_id_leave_only_for_a_copy_with_one(spark):
     assert sorted(map(str, drop_near_duplicates(docs).collect())) == sorted(map(str, docs.where("doc_id = 5 or text like 'vujat%'").collect()))
 
 
+def test_repeated_rows_stay_once(spark):
+    rows = [(1, "some words that are repeated", "x")] * 3 + [(1, "quite another text with this id", "y"), (2, "a third text of a few words", "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(map(tuple, drop_near_duplicates(docs).collect())) == sorted(set(rows))
+
+
 def test_leaks_with_other_numbers_and_names(spark):
     item = "Every morning the farmer Anna sells 12 baskets of apples for 3 dollars each, and Anna keeps 12 baskets at home."
     changed = item.replace("Anna", "Boris").replace("12", "40").replace("3 dollars", "7 euros")
