@@ -13,9 +13,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import stored
+
 #: Longest context of the models, in characters.
 ORDER = 5
 #: Labelled URLs of each class that the models learn from, chosen by hash; longer URLs teach nothing.
@@ -77,6 +79,12 @@ class CharModel:
         return total / max(1, len(url))
 
 
+def _sample(labelled: DataFrame) -> DataFrame:
+    """The first :data:`SAMPLE_ROWS` URLs of each verdict by hash; every task passes on no more than its own first ones."""
+    allowed, blocked = (labelled.where(F.col("verdict") == v).orderBy(F.xxhash64("url"), "url").limit(SAMPLE_ROWS) for v in ("allow", "block"))
+    return allowed.union(blocked)
+
+
 def _gram_counts(urls: DataFrame) -> dict[str, dict[str, int]]:
     """Occurrences of all groups of up to ORDER + 1 characters, by verdict; bounded by the sample."""
     padded = F.concat(F.lit("\x02" * ORDER), F.col("url"))
@@ -117,8 +125,7 @@ def filter_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", ur
 
     labelled = rows.where(F.col("_rule").isNotNull() & (F.length("url") <= SAMPLE_CHARS))
     labelled = labelled.select("url", F.col("_rule.verdict").alias("verdict")).distinct()
-    order = Window.partitionBy("verdict").orderBy(F.xxhash64("url"), "url")
-    sample = labelled.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= SAMPLE_ROWS).drop("_n")
+    sample = stored(_sample(labelled), "url-sample")
     unseen = F.pmod(F.crc32("url"), F.lit(5)) == 0
     checked = [(r.url, r.verdict) for r in sample.where(unseen).collect()]
     counts = _gram_counts(sample.where(~unseen))

@@ -1,6 +1,6 @@
 """URL rules, and the models' accuracy on URLs that no rule covers."""
 
-from quarry.llm.url_filter import Rule, filter_urls
+from quarry.llm.url_filter import SAMPLE_ROWS, Rule, _sample, filter_urls
 
 RULES = [Rule("allow", "org", "/"), Rule("block", "a.org", "/x"), Rule("allow", "a.org", "/x/y"), Rule("block", "bad.net", "/")]
 
@@ -31,3 +31,11 @@ def test_no_examples_of_one_class_allows_the_rest(spark):
     pages = spark.createDataFrame([(1, "http://a.io/1"), (2, "http://b.org/1")], "page_id long, url string")
     assert {r.verdict for r in filter_urls(pages, RULES).collect()} == {"allow"}
     assert filter_urls(pages.limit(0), RULES).count() == 0
+
+
+def test_every_task_keeps_only_its_part_of_the_sample(spark):
+    urls = spark.range(2 * SAMPLE_ROWS + 20).selectExpr("concat('http://a.org/', id) as url", "if(id < 10, 'block', 'allow') as verdict")
+    sample = _sample(urls)
+    assert {r.verdict: r["count"] for r in sample.groupBy("verdict").count().collect()} == {"allow": SAMPLE_ROWS, "block": 10}
+    plan = sample._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan and "Window" not in plan
