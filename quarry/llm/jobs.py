@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, language_id, language_model, near_duplicates, packing, substring_dedup, token_counts, unit_dedup, url_filter, vector_search
+from quarry.llm import decontaminate, language_id, language_model, near_duplicates, packing, substring_dedup, token_counts, unit_dedup, url_filter, vector_clusters, vector_search
 
 #: Hosts and path prefixes that are always allowed or blocked.
 URL_RULES = [
@@ -87,3 +87,8 @@ def documents_without_repeated_strings(spark: SparkSession, folder: str) -> Data
     """What removing strings of 400 bytes that occur again leaves of every document."""
     cut = substring_dedup.drop_repeated_strings(table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_clusters_of_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector, after ten rounds with eight centroids."""
+    return vector_clusters.cluster_vectors(table(spark, folder, "embeddings"))
