@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, language_id, language_model, near_duplicates, packing, substring_dedup, token_counts, unit_dedup, url_filter, vector_clusters, vector_search
+from quarry.llm import decontaminate, language_id, language_model, near_duplicates, packing, phrases, substring_dedup, token_counts, unit_dedup, url_filter, vector_clusters, vector_search
 
 #: Hosts and path prefixes that are always allowed or blocked.
 URL_RULES = [
@@ -92,3 +92,8 @@ def documents_without_repeated_strings(spark: SparkSession, folder: str) -> Data
 def vector_clusters_of_table(spark: SparkSession, folder: str) -> DataFrame:
     """The cluster of every vector, after ten rounds with eight centroids."""
     return vector_clusters.cluster_vectors(table(spark, folder, "embeddings"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    return phrases.collocations(table(spark, folder, "documents"))
