@@ -6,6 +6,10 @@ phrase's interval be extended by a word on either side.  Starting from single
 words, all phrases up to a length are enumerated that way with their counts, and
 the counts are summed across shards.  A shard hands on each of its phrases once,
 so a very common phrase costs no more than one row per shard.
+
+A phrase can't be more frequent than its parts.  So phrases are counted by
+length, and longer ones only where a filter of fixed size says that both shorter
+parts may be frequent.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,14 +27,16 @@ from quarry.llm.texts import small_batches
 from quarry.session import stored
 
 #: Characters of a shard. Its index takes about 40 times as many bytes.
-SHARD_CHARS = 4_000_000
+SHARD_CHARS = 8_000_000
 #: Rows handed on at once.
 BATCH_ROWS = 100_000
 #: Piece ends become line feeds, and tabs spaces.
 MARKS = b".,;:!?\n\x0b\x0c\r"
 SPLIT = bytes.maketrans(MARKS + b"\t", b"\n" * len(MARKS) + b" ")
-#: Languages of texts without one.
+#: Language of texts without one.
 UNKNOWN = "und"
+#: The filter of frequent phrases has two to this power of bits, two for each phrase. A full filter costs time, not phrases.
+FILTER_POWER = 26
 
 
 def word_numbers(texts: list[str]) -> tuple[np.ndarray, pa.Array]:
@@ -83,16 +90,26 @@ class Transform:
         return row[real], word[real], here[real], there[real], count[real]
 
 
-def phrase_counts(words: np.ndarray, size: int, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """``(phrases, counts)`` of every length up to ``longest``; a phrase is a row of word numbers."""
+def phrase_counts(words: np.ndarray, size: int, longest: int, frequent=None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``(phrases, counts)`` of every length up to ``longest``; a phrase is a row of word numbers.
+
+    With ``frequent``, a test of phrases of two words or more, those with a
+    shorter part that fails it are left out.
+    """
     left, right = Transform(words, size, longest), Transform(words[::-1], size, longest)
     n = np.bincount(words, minlength=size)
     phrase, start = np.arange(1, size)[:, None], np.cumsum(n)[:-1]
     in_left, in_right, n = start, start, n[1:]
     for length in range(1, longest + 1):
+        if length > 2 and frequent is not None:
+            good = frequent(phrase[:, 1:]) & frequent(phrase[:, :-1])
+            phrase, in_left, in_right, n = phrase[good], in_left[good], in_right[good], n[good]
         yield phrase, n
         if length == longest:
             return
+        if length > 1 and frequent is not None:
+            good = frequent(phrase)
+            phrase, in_left, in_right, n = phrase[good], in_left[good], in_right[good], n[good]
         if length % 2:  # the reversed words have the next word where the others have the one before
             row, word, in_right, in_left, n = right.extended(phrase, in_right, in_left, n, size)
             phrase = np.column_stack([phrase[row], word])
@@ -101,14 +118,55 @@ def phrase_counts(words: np.ndarray, size: int, longest: int) -> Iterator[tuple[
             phrase = np.column_stack([word, phrase[row]])
 
 
-def shard_phrases(docs: DataFrame, longest: int) -> DataFrame:
-    """``(lang, phrase, n)`` of every phrase in a shard of ``(lang, text)``; the empty phrase counts all words."""
+def phrase_filter(counts: DataFrame) -> np.ndarray:
+    """The bits that the phrases of ``counts`` set, in 64-bit numbers."""
+
+    def turned(hashed: Column, word: Column) -> Column:
+        return (F.shiftleft(hashed, 1).bitwiseOR(F.shiftrightunsigned(hashed, 63))).bitwiseXOR(F.xxhash64(word))
+
+    hashed = F.aggregate(F.split("phrase", " "), F.lit(0).cast("long"), turned)
+    bits = counts.select(hashed.alias("h")).select(F.explode(F.array(
+        F.shiftrightunsigned("h", 64 - FILTER_POWER), F.col("h").bitwiseAND((1 << FILTER_POWER) - 1))).alias("bit"))
+    numbers = bits.groupBy(F.shiftright("bit", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits"))
+    found = numbers.toArrow()
+    out = np.zeros(1 << FILTER_POWER - 6, np.int64)
+    out[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return out.view(np.uint64)
+
+
+def _in_filter(bits: np.ndarray, words: pa.Array):
+    """A test whether phrases of the numbered ``words`` may be in a filter."""
+    hashes = np.array([xxhash.xxh64_intdigest(word, 42) for word in words.to_pylist()], np.uint64)
+
+    def test(phrase: np.ndarray) -> np.ndarray:
+        h = np.zeros(len(phrase), np.uint64)
+        for column in phrase.T:
+            h = (h << np.uint64(1) | h >> np.uint64(63)) ^ hashes[column]
+        places = h >> np.uint64(64 - FILTER_POWER), h & np.uint64((1 << FILTER_POWER) - 1)
+        one, other = (bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1) for at in places)
+        return (one & other).astype(bool)
+
+    return test
+
+
+def shard_phrases(docs: DataFrame, shortest: int, longest: int, frequent: np.ndarray | None = None) -> DataFrame:
+    """``(lang, phrase, n)`` of the phrases in each shard of ``(lang, text)``.
+
+    Of longer phrases than two words, only those whose parts are in the filter
+    ``frequent``.  With single words comes the empty phrase, which counts them all.
+    """
 
     def counted(texts: dict[str, list[str]]) -> Iterator[pa.RecordBatch]:
         for lang, own in texts.items():
             numbers, words = word_numbers(own)
-            yield batch(lang, pa.array([""]), np.array([np.count_nonzero(numbers)]))
-            for phrase, n in phrase_counts(numbers, len(words), longest):
+            if shortest == 1:
+                yield batch(lang, pa.array([""]), np.array([np.count_nonzero(numbers)]))
+            test = None if frequent is None else _in_filter(frequent, words)
+            for phrase, n in phrase_counts(numbers, len(words), longest, test):
+                if phrase.shape[1] < shortest:
+                    continue
+                order = np.lexsort(phrase.T[::-1])  # neighbours with a common start shuffle as fewer bytes
+                phrase, n = phrase[order], n[order]
                 for low in range(0, len(n), BATCH_ROWS):
                     part = phrase[low:low + BATCH_ROWS]
                     joined = [words.take(pa.array(column)) for column in part.T]
@@ -132,6 +190,21 @@ def shard_phrases(docs: DataFrame, longest: int) -> DataFrame:
     return small_batches(docs).mapInArrow(shards, "lang string, phrase string, n long")
 
 
+def frequent_phrases(texts: DataFrame, longest: int, least: int) -> DataFrame:
+    """``(lang, phrase, n)`` of all phrases of ``(lang, text)`` that occur ``least`` times, in all texts of a language."""
+    found, frequent = None, None
+    for length in range(2, max(longest, 2) + 1):
+        counts = shard_phrases(texts, 1 if length == 2 else length, length, frequent)
+        # dealt by key first, as a shard's rows are distinct and adding them up before the shuffle would gain nothing
+        counts = counts.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+        counts = stored(counts.where(F.col("n") >= least), "phrase-counts")
+        found = counts if found is None else found.union(counts)
+        if length < longest:
+            bits = phrase_filter(counts.where(F.size(F.split("phrase", " ")) == length))
+            frequent = bits if frequent is None else frequent | bits
+    return found
+
+
 def _parts(words: Column, longest: int) -> Column:
     """All runs of at least two words that are shorter than the whole."""
 
@@ -160,9 +233,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, top: int =
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit(UNKNOWN)).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    # dealt by key first, as a shard's rows are distinct and adding them up before the shuffle would gain nothing
-    counts = shard_phrases(texts, longest).repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    counts = stored(counts.where(F.col("n") >= least), "phrase-counts")
+    counts = frequent_phrases(texts, longest, least)
     words = F.split("phrase", " ")
     found = counts.where(F.size(words) > 1).withColumnRenamed("n", "a")
 
