@@ -126,6 +126,10 @@ def keyword_trends_by_month(spark: SparkSession, root: str, k: int = 10) -> Data
     return pq.keyword_trends_by_month(loaded_papers(spark, root).papers, k)
 
 
+def author_collaboration_growth(spark: SparkSession, root: str) -> DataFrame:
+    return pq.author_collaboration_growth(loaded_papers(spark, root).papers)
+
+
 def coauthor_pairs(spark: SparkSession, root: str) -> DataFrame:
     return pq.coauthor_pairs(loaded_papers(spark, root).papers)
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.plans import transit_flows as tf
 from quarry.plans import transit_network as tn
 from quarry.plans import transit_queries as tq
 from quarry.plans import transit_reports as tr
 from quarry.plans.transit_tables import load_all, loaded_tables
 from quarry.session import scratch_path, stored
 from quarry.sources import sinks
-from quarry.sources.tables import TRANSIT_COLUMNS, csv_scan
+from quarry.sources.tables import TRANSIT_COLUMNS, csv_scan, read_table
 
 
 def _t(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -274,6 +275,21 @@ def incremental_stop_events_merge(spark: SparkSession, root: str, split: str | N
     return read_events_table(spark, table)
 
 
+def stop_to_stop_speeds(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return tf.stop_to_stop_speeds(t["trips"], t["stop_events"], read_table(spark, root, "odometer_readings"))
+
+
+def line_od_flows(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return tf.line_od_flows(t["trips"], t["stop_events"])
+
+
+def line_pair_transfer_volume(spark: SparkSession, root: str, min_wait_s: float = 60, max_wait_s: float = 600) -> DataFrame:
+    t = _t(spark, root)
+    return tf.line_pair_transfer_volume(t["trips"], t["stop_events"], t["line_stops"], min_wait_s, max_wait_s)
+
+
 def delay_prediction_model(spark: SparkSession, root: str) -> DataFrame:
     from quarry.plans.models import delay_prediction_model as train_and_score
 

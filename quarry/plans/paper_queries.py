@@ -146,6 +146,22 @@ def coauthor_pairs(papers: DataFrame) -> DataFrame:
     return pairs.groupBy("author_a", "author_b").agg(F.count(F.lit(1)).alias("papers"))
 
 
+def author_collaboration_growth(papers: DataFrame) -> DataFrame:
+    """New and total co-authors by author and publication month.
+
+    A co-author is new in the month of the first paper that the two share.
+    Months in which an author has papers but no new co-author are kept.
+    """
+    dated = papers.select("authors", publication_month().alias("month")).where(F.col("month").isNotNull())
+    # months of dated papers sort like the papers, so the first shared month is that of the first shared paper
+    pairs = unordered_pairs(dated, "month", "authors", "a", "b").groupBy("a", "b").agg(F.min("month").alias("month"))
+    new = pairs.select("month", F.explode(F.array("a", "b")).alias("author"), F.lit(1).alias("new"))
+    active = dated.select("month", F.explode("authors").alias("author"), F.lit(0).alias("new")).where(F.col("author").isNotNull())
+    months = active.union(new.select(active.columns)).groupBy("author", "month").agg(F.sum("new").alias("new_coauthors"))
+    so_far = Window.partitionBy("author").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return months.select("author", "month", "new_coauthors", F.sum("new_coauthors").over(so_far).alias("total_coauthors"))
+
+
 def category_cross_listing(papers: DataFrame) -> DataFrame:
     """Pairs of categories that papers list together, with the share of each one's papers."""
     pairs = unordered_pairs(papers, "arxiv_id", "categories", "category_a", "category_b")

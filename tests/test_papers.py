@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -39,6 +39,20 @@ def test_coauthor_pairs_brute_force(loaded):
     assert got == dict(want)
 
 
+def test_collaboration_growth_brute_force(loaded):
+    _, papers, rows = loaded
+    known, want = defaultdict(set), {}
+    dated = [r for r in rows if re.match("[0-9]{4}-[0-9]{2}-[0-9]{2}", r.published or "")]
+    for r in sorted(dated, key=lambda r: f"{r.published}#{r.arxiv_id}".encode()):
+        names = {a for a in r.authors or [] if a is not None}
+        for name in names:
+            new = names - {name} - known[name]
+            known[name] |= new
+            want[name, r.published[:7]] = (want.get((name, r.published[:7]), (0, 0))[0] + len(new), len(known[name]))
+    got = {(x.author, x.month): (x.new_coauthors, x.total_coauthors) for x in pq.author_collaboration_growth(papers).collect()}
+    assert got == want
+
+
 def test_keyword_cooccurrence_brute_force(loaded):
     _, papers, rows = loaded
     want = Counter()
