@@ -10,14 +10,16 @@ from quarry.operators.graph import connected_components, pagerank
 from quarry.plans import paper_queries as pq
 from quarry.plans import papers_load as pl
 from quarry.plans.paper_tables import loaded_papers
-from quarry.session import scratch_path
+from quarry.session import scratch_path, stored
 from quarry.sources import sinks
+from quarry.sources.keyed_tables import read_keyed, update_keyed, write_keyed
 from quarry.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 DEFAULT_CATEGORY = "ml.core"
 DEFAULT_AUTHOR = "Quillan Ardevo"
+ITEM_KEY = ("pk", "sk")
 
 
 def normalize_papers(spark: SparkSession, root: str) -> DataFrame:
@@ -63,16 +65,27 @@ def denormalization_stats(spark: SparkSession, root: str) -> DataFrame:
 def upsert_items(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write every record's items over the item table published under ``target`` (none: a new one).
 
-    The result is a new version of the table, published once it is complete, so
-    that readers of the old version are not disturbed.  A repeated run gives
-    the same rows.
+    Only parts of the table that change are rewritten, as a new version that
+    readers see once it is complete.  A repeated run writes nothing.
     """
     target = target or scratch_path(spark, "item-table")
-    items = pl.denormalized_items(loaded_papers(spark, root).records, with_order=True)
-    version, path = sinks.new_version(target)
-    pl.upsert_items(sinks.read_current(spark, target, "items"), items).write.parquet(f"{path}/items")
-    sinks.publish(spark, target, version)
-    return sinks.read_current(spark, target, "items")
+    items = pl.last_items(pl.denormalized_items(loaded_papers(spark, root).records, with_order=True))
+    return update_keyed(spark, target, "items", ITEM_KEY, items)
+
+
+def remove_stale_items(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Remove what older versions of reloaded papers left in the item table, and return the removed keys.
+
+    Without a ``target`` the item table is written first.  The old version stays
+    readable until the new one is complete, and a second run removes nothing.
+    """
+    if target is None:
+        target = scratch_path(spark, "item-table")
+        upsert_items(spark, root, target)
+    items = read_keyed(spark, target, "items")
+    stale = stored(pl.stale_items(items, loaded_papers(spark, root).papers), "stale-items")
+    update_keyed(spark, target, "items", ITEM_KEY, items.limit(0), removed=stale)
+    return stale
 
 
 def paper_reload_history(spark: SparkSession, root: str) -> DataFrame:
@@ -222,15 +235,13 @@ def load_paper_items(spark: SparkSession, root: str, target: str | None = None)
     """
     target = target or scratch_path(spark, "paper-tables")
     tables = loaded_papers(spark, root)
-    previous = sinks.read_current(spark, target, "items")
     version, path = sinks.new_version(target)
     tables.papers.write.parquet(f"{path}/papers")
     tables.quarantine.write.parquet(f"{path}/quarantine")
     pl.sorted_by_value(pl.category_index(tables.papers)).write.parquet(f"{path}/category_index")
     pl.sorted_by_value(pl.author_index(tables.papers)).write.parquet(f"{path}/author_index")
     pl.sorted_by_value(pl.keyword_index(tables.papers)).write.parquet(f"{path}/keyword_index")
-    items = pl.upsert_items(previous, pl.denormalized_items(tables.records, with_order=True))
-    items.write.parquet(f"{path}/items")
+    write_keyed(spark, target, version, "items", ITEM_KEY, pl.last_items(pl.denormalized_items(tables.records, with_order=True)))
     sinks.publish(spark, target, version)
     return pl.denormalization_stats(tables.records)
 

@@ -34,7 +34,7 @@ class PaperTables:
 
     @cached_property
     def papers(self) -> DataFrame:
-        return stored(pl.load_papers(self.records), "papers")
+        return stored(pl.load_papers(self.records), "papers", key="arxiv_id")
 
     @cached_property
     def category_index(self) -> DataFrame:

@@ -305,19 +305,20 @@ def denormalization_stats(records: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def upsert_items(existing: DataFrame | None, items_with_order: DataFrame) -> DataFrame:
-    """The item table after writing ``items`` over ``existing``: the last write per (pk, sk) wins.
+def last_items(items_with_order: DataFrame) -> DataFrame:
+    """The last item written with each (pk, sk), by record arrival and item position."""
+    w = Window.partitionBy("pk", "sk").orderBy(F.col("_arrival").desc(), F.col("_item_pos").desc())
+    return items_with_order.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(*ITEM_COLUMNS)
+
 
-    New items are reduced to the last one per key in (record arrival, item
-    position) order; existing items whose key is not written stay unchanged.
-    Applying the same items twice gives the same table.
+def stale_items(items: DataFrame, papers: DataFrame, k: int = 10) -> DataFrame:
+    """Items of loaded papers that their current record doesn't give: copies left by older versions.
+
+    Items of papers that aren't loaded are not stale.
     """
-    w = Window.partitionBy("pk", "sk").orderBy(F.col("_arrival").desc(), F.col("_item_pos").desc())
-    new = items_with_order.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(*ITEM_COLUMNS)
-    if existing is None:
-        return new
-    kept = existing.select(*ITEM_COLUMNS).join(new.select("pk", "sk"), ["pk", "sk"], "left_anti")
-    return kept.unionByName(new)
+    current = denormalized_items(papers, k).select("arxiv_id", "pk", "sk")
+    of_loaded = items.join(papers.select("arxiv_id"), "arxiv_id", "left_semi")
+    return of_loaded.join(current, ["arxiv_id", "pk", "sk"], "left_anti").select("pk", "sk", "arxiv_id", "published")
 
 
 def paper_reload_history(records: DataFrame) -> DataFrame:

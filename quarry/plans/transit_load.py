@@ -8,7 +8,8 @@ Every load follows the same steps:
    (``src_file``, then ``src_line``) and skip later ones silently;
 4. reject kept rows whose references have no parent in the loaded parents.
 
-Each loader returns the loaded table and its violations
+Each loader marks every row as kept or rejected in a single pass over the raw
+rows.  Its outcome, once stored, gives both the loaded table and the violations
 (``table_name, src_file, src_line, rule, column_name``).  Parents are loaded
 tables, so loads run lines and stops first, then line stops and trips, then
 stop events.
@@ -16,6 +17,7 @@ stop events.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -57,13 +59,24 @@ VIOLATION_COLUMNS = ("table_name", "src_file", "src_line", "rule", "column_name"
 
 @dataclass
 class LoadResult:
-    """A loaded table with its violations and the rows that were checked."""
+    """A load's kept and rejected rows in one table, and the raw rows with their row checks.
+
+    ``outcome`` has each row's place, typed columns, the ``faults`` it was
+    rejected for, and ``rejected``.  Later rows of a key are in neither part.
+    """
 
     name: str
-    table: DataFrame
-    violations: DataFrame
+    outcome: DataFrame
     checked: DataFrame
 
+    @property
+    def table(self) -> DataFrame:
+        return self.outcome.where(~F.col("rejected")).select(*OUTPUT_COLUMNS[self.name])
+
+    @property
+    def violations(self) -> DataFrame:
+        return explode_checks(self.outcome.where("rejected"), self.name, "faults").distinct()
+
 
 def _cleaned(raw: DataFrame, columns) -> DataFrame:
     return raw.select("src_file", "src_line", *[clean(F.col(c)).alias(c) for c in columns])
@@ -77,13 +90,16 @@ def _not_null(*columns):
     return [("not_null", c, F.col(c).isNull()) for c in columns]
 
 
-def _finish(name: str, checked: DataFrame, kept: DataFrame, references) -> LoadResult:
-    annotated = attach_foreign_keys(kept, references) if references else kept.withColumn(
-        "_fk", F.array().cast("array<struct<rule:string,column_name:string>>")
-    )
-    table = annotated.where(F.size("_fk") == 0).select(*OUTPUT_COLUMNS[name])
-    violations = explode_checks(checked, name).unionByName(explode_checks(annotated, name, "_fk")).distinct()
-    return LoadResult(name, table, violations, checked)
+def _finish(name: str, checked: DataFrame, typed: dict[str, str], key: Sequence[str], references) -> LoadResult:
+    """Keep the first passing row per ``key`` and check its references; ``typed`` names the parsed form of columns."""
+    columns = [F.col(typed.get(c, c)).alias(c) for c in OUTPUT_COLUMNS[name]]
+    # rows that fail a check stand alone, as many may share a key or have none
+    alone = F.when(F.size("_checks") > 0, F.struct(*FILE_ORDER)).alias("_alone")
+    first = first_row_wins(checked.select(*FILE_ORDER, "_checks", alone, *columns), [*key, "_alone"], FILE_ORDER)
+    annotated = attach_foreign_keys(first, references)
+    faults = F.when(F.size("_checks") > 0, F.col("_checks")).otherwise(F.col("_fk"))
+    outcome = annotated.select(*FILE_ORDER, *OUTPUT_COLUMNS[name], faults.alias("faults"), (F.size(faults) > 0).alias("rejected"))
+    return LoadResult(name, outcome, checked)
 
 
 def load_transit_lines(raw: DataFrame) -> LoadResult:
@@ -93,7 +109,7 @@ def load_transit_lines(raw: DataFrame) -> LoadResult:
         ("duplicate_key", "line_name", later_duplicates("line_name", FILE_ORDER)),
     ]
     checked = attach_checks(c, rules)
-    return _finish("transit_lines", checked, passing(checked), [])
+    return _finish("transit_lines", checked, {}, ["line_name"], [])
 
 
 def load_stops(raw: DataFrame) -> LoadResult:
@@ -105,9 +121,7 @@ def load_stops(raw: DataFrame) -> LoadResult:
         ("type", "longitude", F.col("_lon").isNull()),
     ]
     checked = attach_checks(c, rules)
-    kept = first_row_wins(passing(checked), ["stop_name"], FILE_ORDER)
-    kept = kept.drop("latitude", "longitude").withColumnRenamed("_lat", "latitude").withColumnRenamed("_lon", "longitude")
-    return _finish("stops", checked, kept, [])
+    return _finish("stops", checked, {"latitude": "_lat", "longitude": "_lon"}, ["stop_name"], [])
 
 
 def load_line_stops(raw: DataFrame, lines: DataFrame, stops: DataFrame) -> LoadResult:
@@ -119,12 +133,8 @@ def load_line_stops(raw: DataFrame, lines: DataFrame, stops: DataFrame) -> LoadR
         ("type", "time_offset", F.col("_off").isNull()),
     ]
     checked = attach_checks(c, rules)
-    typed = passing(checked).drop("sequence", "time_offset").withColumnRenamed("_seq", "sequence").withColumnRenamed(
-        "_off", "time_offset"
-    )
-    kept = first_row_wins(typed, ["line_name", "sequence"], FILE_ORDER)
     refs = [("line_name", lines, "line_name"), ("stop_name", stops, "stop_name")]
-    return _finish("line_stops", checked, kept, refs)
+    return _finish("line_stops", checked, {"sequence": "_seq", "time_offset": "_off"}, ["line_name", "sequence"], refs)
 
 
 def load_trips(raw: DataFrame, lines: DataFrame) -> LoadResult:
@@ -135,9 +145,7 @@ def load_trips(raw: DataFrame, lines: DataFrame) -> LoadResult:
         ("type", "scheduled_departure", invalid(F.col("scheduled_departure"), F.col("_dep"))),
     ]
     checked = attach_checks(c, rules)
-    typed = passing(checked).drop("scheduled_departure").withColumnRenamed("_dep", "scheduled_departure")
-    kept = first_row_wins(typed, ["trip_id"], FILE_ORDER)
-    return _finish("trips", checked, kept, [("line_name", lines, "line_name")])
+    return _finish("trips", checked, {"scheduled_departure": "_dep"}, ["trip_id"], [("line_name", lines, "line_name")])
 
 
 def load_stop_events(raw: DataFrame, trips: DataFrame, stops: DataFrame) -> LoadResult:
@@ -156,16 +164,6 @@ def load_stop_events(raw: DataFrame, trips: DataFrame, stops: DataFrame) -> Load
         ("type", "passengers_off", F.col("_off").isNull()),
     ]
     checked = attach_checks(c, rules)
-    typed = passing(checked).select(
-        "src_file",
-        "src_line",
-        "trip_id",
-        "stop_name",
-        F.col("_sch").alias("scheduled"),
-        F.col("_act").alias("actual"),
-        F.col("_on").alias("passengers_on"),
-        F.col("_off").alias("passengers_off"),
-    )
-    kept = first_row_wins(typed, ["trip_id", "stop_name", "scheduled"], FILE_ORDER)
     refs = [("trip_id", trips, "trip_id"), ("stop_name", stops, "stop_name")]
-    return _finish("stop_events", checked, kept, refs)
+    typed = {"scheduled": "_sch", "actual": "_act", "passengers_on": "_on", "passengers_off": "_off"}
+    return _finish("stop_events", checked, typed, ["trip_id", "stop_name", "scheduled"], refs)

@@ -51,10 +51,6 @@ def late_arrivals_report(raw_events: DataFrame) -> DataFrame:
     )
 
 
-def _rows_rejected(result: tl.LoadResult) -> DataFrame:
-    return result.violations.select("src_file", "src_line").distinct().agg(F.count(F.lit(1)).alias("n"))
-
-
 def refresh_transit_tables(spark: SparkSession, raws: dict[str, DataFrame], target: str) -> DataFrame:
     """Replace all five tables under ``target`` only when no input row is rejected.
 

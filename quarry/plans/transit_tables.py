@@ -26,16 +26,18 @@ LOADS = {
     "trips": (tl.load_trips, ("transit_lines",)),
     "stop_events": (tl.load_stop_events, ("trips", "stops")),
 }
+#: Columns by which single rows of large tables are looked up.
+LOOKUP_KEYS = {"trips": "trip_id", "stop_events": "trip_id"}
 _CACHE: dict[tuple, tl.LoadResult] = {}
 _LOCK = threading.RLock()
 
 
 def load_all(raws: dict[str, DataFrame], materialize: Callable[[DataFrame], DataFrame] | None = None) -> dict[str, tl.LoadResult]:
-    """Run the five loads, parents first.  ``materialize`` stores each loaded table."""
+    """Run the five loads, parents first.  ``materialize`` stores each load's outcome."""
     keep = materialize or (lambda df: df)
 
     def done(result: tl.LoadResult) -> tl.LoadResult:
-        result.table = keep(result.table)
+        result.outcome = keep(result.outcome)
         return result
 
     lines = done(tl.load_transit_lines(raws["transit_lines"]))
@@ -66,7 +68,7 @@ class LoadedTransit(Mapping):
         with _LOCK:
             if key not in _CACHE:
                 result = load(read_raw_transit(self.spark, self.root, name), *(self[parent].table for parent in parents))
-                result.table = stored(result.table, name)
+                result.outcome = stored(result.outcome, name, key=LOOKUP_KEYS.get(name), split_by="rejected")
                 _CACHE[key] = result
             return _CACHE[key]
 

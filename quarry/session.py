@@ -54,14 +54,21 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, key: str | None = None, split_by: str | None = None) -> DataFrame:
     """``df`` written to a new Parquet table in the shared scratch folder and read back.
 
     This cuts the lineage like a checkpoint, computes each row once, and keeps
-    column pruning and filter pushdown for what reads it.
+    column pruning and filter pushdown for what reads it.  Files are sorted by
+    ``key`` and carry Bloom filters for it, so that looking up one value reads a
+    small part of few files.  Rows are kept in a folder for each value of
+    ``split_by``.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
+    order = [c for c in (split_by, key) if c]
+    writer = (df.sortWithinPartitions(*order) if order else df).write.option("compression", "zstd")
+    if key:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{key}", "true").option("parquet.bloom.filter.adaptive.enabled", "true")
+    (writer.partitionBy(split_by) if split_by else writer).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -29,19 +29,8 @@ TRANSIT_COLUMNS = {
 }
 MULTI_FILE_TABLES = ("trips", "stop_events")
 
-
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the cluster has cores over all cores.
-
-    A small table stored as one file and one row group scans as a single task,
-    so the per-row cleaning and parsing after it would run on one core.  Large
-    inputs scan as many splits and are returned unchanged (no shuffle).  The
-    split count comes from file metadata only.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+#: Tables of up to so many bytes may be shuffled to use all cores.
+SMALL_BYTES = 256 << 20
 
 
 def table_version(spark: SparkSession, root: str, name: str) -> tuple:
@@ -52,9 +41,21 @@ def table_version(spark: SparkSession, root: str, name: str) -> tuple:
     return tuple(sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in files))
 
 
+def spread_small_table(df: DataFrame, size: int) -> DataFrame:
+    """Spread a small table with fewer splits than the session has cores over all cores.
+
+    A table stored as one row group scans as a single task, so that the per-row
+    cleaning and parsing after it would run on one core.  Tables of more than
+    ``SMALL_BYTES`` are returned unchanged, so no more than that is ever shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if size <= SMALL_BYTES and df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A Parquet table stored as ``<root>/<name>.parquet``, spread over all cores when narrow."""
-    return spread_narrow_scan(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
+    """A Parquet table stored as ``<root>/<name>.parquet``, spread over all cores when small."""
+    size = sum(length for _, length, _ in table_version(spark, root, name))
+    return spread_small_table(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"), size)
 
 
 def read_raw_transit(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -8,7 +8,12 @@ import pytest
 
 from quarry.jobs import papers as jp
 from quarry.plans import paper_queries as pq
+from quarry.plans import papers_load as pl
 from quarry.plans import transit_queries as tq
+from quarry.plans.paper_tables import loaded_papers
+from quarry.plans.transit_tables import loaded_transit
+from quarry.session import stored
+from quarry.sources.keyed_tables import read_keyed, update_keyed
 from quarry.sources.tables import csv_scan
 
 
@@ -24,13 +29,51 @@ def test_a_lookup_of_every_value_equals_the_single_lookups(spark, small_dir):
         assert answers[kind, value] == [r.arxiv_id for r in lookup(spark, small_dir, value, *limit).collect()]
 
 
-def test_a_repeated_upsert_gives_the_same_items(spark, small_dir, tmp_path):
+def test_a_repeated_upsert_writes_nothing(spark, small_dir, tmp_path):
     target = f"file:{tmp_path}/items"
     first = jp.upsert_items(spark, small_dir, target)
     again = jp.upsert_items(spark, small_dir, target)
-    assert first.inputFiles() != again.inputFiles()
-    assert first.count() == again.count() == first.select("pk", "sk").distinct().count()
-    assert first.exceptAll(again).count() == 0
+    assert sorted(first.inputFiles()) == sorted(again.inputFiles())
+    assert first.count() == first.select("pk", "sk").distinct().count() > 0
+    last = {}
+    for r in pl.denormalized_items(loaded_papers(spark, small_dir).records, with_order=True).collect():
+        place = (tuple(r["_arrival"]), r["_item_pos"])
+        if (r.pk, r.sk) not in last or last[r.pk, r.sk][0] < place:
+            last[r.pk, r.sk] = (place, tuple(r)[:-2])
+    assert sorted(map(repr, map(tuple, first.collect()))) == sorted(repr(row) for _, row in last.values())
+
+
+def test_an_update_rewrites_only_the_parts_it_touches(spark, tmp_path):
+    root, fields = f"file:{tmp_path}/table", "k string, at int, v array<string>"
+    rows = [(f"k{i}", i % 3, ["a", None]) for i in range(60)] + [(None, 1, None), ("k1", None, [])]
+    table = update_keyed(spark, root, "t", ["k", "at"], spark.createDataFrame(rows, fields), parts=8)
+    before = set(table.inputFiles())
+    changed = [("k5", 2, ["new"]), (None, 1, ["x"])]
+    table = update_keyed(spark, root, "t", ["k", "at"], spark.createDataFrame(changed, fields), spark.createDataFrame([("k1", None), ("none", 3)], "k string, at int"))
+    kept = before & set(table.inputFiles())
+    assert 5 <= len({f.split("part=")[1].split("/")[0] for f in kept}) < 8
+    want = {(k, at): v for k, at, v in rows + changed}
+    del want["k1", None]
+    assert {(r.k, r.at): r.v for r in table.collect()} == want and table.count() == len(want)
+    emptied = update_keyed(spark, root, "t", ["k", "at"], table.limit(0), table)
+    assert emptied.count() == 0 and emptied.columns == ["k", "at", "v"]
+
+
+def test_stale_items_go_once(spark, small_dir, tmp_path):
+    target = f"file:{tmp_path}/items"
+    items = {(r.pk, r.sk): r for r in jp.upsert_items(spark, small_dir, target).collect()}
+    papers = {r.arxiv_id: r for r in loaded_papers(spark, small_dir).papers.collect()}
+
+    def current(p):
+        sort = f"{p.published}#{p.arxiv_id}"
+        return {(f"PAPER#{p.arxiv_id}", "META"), *((f"CATEGORY#{c}", sort) for c in p.categories),
+                *((f"PAPER#{p.arxiv_id}", f"AUTHOR#{a}") for a in p.authors), *((f"PAPER#{p.arxiv_id}", f"KEYWORD#{w}") for w in p.keywords)}
+
+    want = {key for key, r in items.items() if r.arxiv_id in papers and key not in current(papers[r.arxiv_id])}
+    removed = jp.remove_stale_items(spark, small_dir, target)
+    assert {(r.pk, r.sk) for r in removed.collect()} == want != set() and removed.columns == ["pk", "sk", "arxiv_id", "published"]
+    assert {(r.pk, r.sk) for r in read_keyed(spark, target, "items").collect()} == items.keys() - want
+    assert jp.remove_stale_items(spark, small_dir, target).count() == 0
 
 
 def test_citations_count_each_link_once(spark):
@@ -59,3 +102,19 @@ def test_csv_columns_bind_by_each_file_s_header(spark, tmp_path):
     assert found == [("1.csv", 2, "1", 'x, "y"\nz'), ("1.csv", 3, "2", None), ("2.csv", 2, "3", "w")]
     with pytest.raises(ValueError, match="no column c"):
         csv_scan(spark, f"file:{tmp_path}", ["a", "c"])
+
+
+def test_a_key_is_found_in_few_rows(spark):
+    rows = spark.range(400_000).selectExpr("concat('T', id % 100000) as trip_id", "id").repartition(4, "trip_id")
+    hit = stored(rows, "keyed-rows", key="trip_id").where("trip_id = 'T4711'")
+    assert len(hit.collect()) == 4
+    scan = hit._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 40_000
+
+
+def test_a_load_keeps_each_row_in_one_place(spark, small_dir):
+    load = loaded_transit(spark, small_dir)["stop_events"]
+    places = load.outcome.groupBy("src_file", "src_line").count()
+    assert places.where("count > 1").count() == 0
+    assert load.table.count() + load.violations.select("src_file", "src_line").distinct().count() == places.count()
+    assert load.table.inputFiles() and all("rejected=" in f for f in load.table.inputFiles())
