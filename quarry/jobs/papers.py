@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators.graph import connected_components, pagerank
 from quarry.plans import paper_queries as pq
@@ -13,7 +14,7 @@ from quarry.plans.paper_tables import loaded_papers
 from quarry.session import scratch_path, stored
 from quarry.sources import sinks
 from quarry.sources.keyed_tables import read_keyed, update_keyed, write_keyed
-from quarry.sources.tables import read_table
+from quarry.sources.tables import json_lines_scan, json_scan, read_table
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +39,27 @@ def load_papers(spark: SparkSession, root: str) -> DataFrame:
     return tables.papers
 
 
+def load_paper_files(spark: SparkSession, documents: str, lines: str, target: str | None = None) -> DataFrame:
+    """Load papers from a folder of JSON files and one of JSON Lines files.
+
+    The last record of an id wins, in the order of the files' paths: JSON files
+    first, then JSON Lines files.  Papers and rejected documents, lines and
+    records become one new version under ``target``; their numbers are logged.
+    """
+    target = target or scratch_path(spark, "paper-files")
+    sent = F.lit(None).cast("timestamp_ntz").alias("received_at")  # files carry no time of arrival
+    dumps = json_scan(spark, documents).select(F.col("src_file").alias("file_name"), sent, "body")
+    feed = json_lines_scan(spark, lines).select(F.col("src_file").alias("file_name"), F.col("src_line").alias("feed_seq"), sent, "payload")
+    units = stored(pl.classify(pl.raw_units(dumps, feed)), "paper-units")
+    version, path = sinks.new_version(target)
+    pl.load_papers(units.where("reason is null")).write.parquet(f"{path}/papers")
+    units.where("reason is not null").select(*pl.QUARANTINE_COLUMNS).write.parquet(f"{path}/quarantine")
+    sinks.publish(spark, target, version)
+    papers, rejected = (sinks.read_current(spark, target, name) for name in ("papers", "quarantine"))
+    log.info("%d papers loaded, %d inputs rejected", papers.count(), rejected.count())
+    return papers
+
+
 def top_keywords(spark: SparkSession, root: str) -> DataFrame:
     return loaded_papers(spark, root).papers.select("arxiv_id", "keywords")
 

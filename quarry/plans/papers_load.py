@@ -105,7 +105,7 @@ def raw_units(dumps: DataFrame, feed: DataFrame) -> DataFrame:
     )
     f = feed.select(
         F.lit("feed").alias("source"),
-        F.lit(None).cast("string").alias("file_name"),
+        F.col("file_name") if "file_name" in feed.columns else F.lit(None).cast("string").alias("file_name"),
         F.col("feed_seq").cast("bigint").alias("position"),
         "received_at",
         F.try_parse_json("payload").alias("v"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 import csv
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.session import stored
@@ -77,16 +77,37 @@ def csv_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
     return {r.header: r.files for r in first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()}
 
 
-def csv_scan(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def number_rows(rows: DataFrame, first: int) -> DataFrame:
+    """Replace ``_block`` and ``_row`` of a file scan by ``src_line``, counting from ``first`` in each ``src_file``.
+
+    ``_block`` is where a row's split starts in its file and ``_row`` increases
+    by one within it.  A split's first number follows from the rows of the splits
+    before it, so that large files are read by many tasks.
+    """
+    splits = rows.groupBy("src_file", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("src_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + first - F.col("_first")
+    placed = rows.join(splits.select("src_file", "_block", shift.alias("_shift")), ["src_file", "_block"])
+    line = (F.col("_row") + F.col("_shift")).cast("int").alias("src_line")
+    return placed.select("src_file", line, *[c for c in rows.columns if c not in ("src_file", "_block", "_row")])
+
+
+#: Where a scanned row stands: its file, the start of its split, and a number that grows by one within the split.
+SCANNED = ("_metadata.file_path as src_file", "_metadata.file_block_start as _block", "monotonically_increasing_id() as _row")
+
+
+def csv_scan(spark: SparkSession, path: str, columns: Sequence[str], line_breaks: bool = True) -> DataFrame:
     """Rows of UTF-8 CSV files as text, each file's columns bound by its own header.
 
     Column order and further columns don't matter; a file that lacks one of
-    ``columns`` raises a ``ValueError``.  Quoted fields may hold commas, quotes
-    and line breaks.  ``src_file`` is the file's path and ``src_line`` the data
-    row's number plus one, as the header is line 1.  The rows are stored as
+    ``columns`` raises a ``ValueError``.  Quoted fields may hold commas and
+    quotes, and line breaks too unless ``line_breaks`` is off: then large files
+    are split over tasks.  ``src_file`` is the file's path and ``src_line`` the
+    data row's number plus one, as the header is line 1.  The rows are stored as
     Parquet, so that the text is parsed once.
     """
-    found = spark.createDataFrame([], ", ".join(["src_file string", "_row long", *(f"`{c}` string" for c in columns)]))
+    fields = ["src_file string", "_block long", "_row long", *(f"`{c}` string" for c in columns)]
+    found = spark.createDataFrame([], ", ".join(fields))
     for header, files in csv_headers(spark, path).items():
         names = [name.strip() for name in next(csv.reader([header.removeprefix("\ufeff")]))]
         if missing := [c for c in columns if c not in names]:
@@ -94,11 +115,22 @@ def csv_scan(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFram
         place = {name: f"c{at}" for at, name in enumerate(names)}
         rows = (
             spark.read.schema(", ".join(f"c{at} string" for at in range(len(names))))
-            .options(header=True, enforceSchema=True, multiLine=True, escape='"')
+            .options(header=True, enforceSchema=True, multiLine=line_breaks, escape='"')
             .csv(files)
         )
-        found = found.union(rows.select(
-            "_metadata.file_path", F.monotonically_increasing_id(), *[F.col(place[c]).alias(c) for c in columns]))
-    rows = stored(found, "csv-rows")  # a file is one split, so its row ids have no gaps
-    first = rows.groupBy("src_file").agg(F.min("_row").alias("_first"))
-    return rows.join(first, "src_file").select("src_file", (F.col("_row") - F.col("_first") + 2).cast("int").alias("src_line"), *columns)
+        found = found.union(rows.selectExpr(*SCANNED, *[f"{place[c]} as `{c}`" for c in columns]))
+    return number_rows(stored(found, "csv-rows"), 2)
+
+
+def json_scan(spark: SparkSession, path: str) -> DataFrame:
+    """``(src_file, body)``: every JSON file below ``path`` as one row."""
+    return spark.read.text(path, wholetext=True).selectExpr("_metadata.file_path as src_file", "value as body")
+
+
+def json_lines_scan(spark: SparkSession, path: str) -> DataFrame:
+    """``(src_file, src_line, payload)``: every line of the JSON Lines files below ``path``.
+
+    Only a line feed ends a line.  Large files are split over tasks.
+    """
+    rows = spark.read.text(path, lineSep="\n").selectExpr(*SCANNED, "value as payload")
+    return number_rows(stored(rows, "json-lines"), 1)

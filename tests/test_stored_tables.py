@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 import pytest
@@ -13,6 +14,7 @@ from quarry.plans import transit_queries as tq
 from quarry.plans.paper_tables import loaded_papers
 from quarry.plans.transit_tables import loaded_transit
 from quarry.session import stored
+from quarry.sources import sinks
 from quarry.sources.keyed_tables import read_keyed, update_keyed
 from quarry.sources.tables import csv_scan
 
@@ -29,6 +31,42 @@ def test_a_lookup_of_every_value_equals_the_single_lookups(spark, small_dir):
         assert answers[kind, value] == [r.arxiv_id for r in lookup(spark, small_dir, value, *limit).collect()]
 
 
+def test_large_csv_files_keep_their_line_numbers(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("n,text\n" + "".join(f'{at},"a, b {at}"\n' for at in range(2, 5_002)))
+    (tmp_path / "2.csv").write_text("text,n\nx,2\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    try:
+        rows = csv_scan(spark, f"file:{tmp_path}", ["n", "text"], line_breaks=False).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 5_001 and all(int(r.n) == r.src_line for r in rows)
+
+
+def test_papers_from_files(spark, tmp_path):
+    """The last record in file order wins, and one bad input costs no other; all records are made up."""
+    def paper(name, title):
+        return json.dumps({"id": name, "title": title, "published": "2025-01-02T00:00:00Z"})
+
+    def write(folder, files):
+        (tmp_path / folder).mkdir()
+        for name, text in files.items():
+            (tmp_path / folder / name).write_bytes(text.encode())
+
+    lines = [paper("b", "feed"), "{cut", paper("c", "first") + "\r", "null", paper("c", "second"), ""]
+    write("documents", {"1.json": f"[{paper('a', 'old')},\n {paper('b', 'dump')}]", "2.json": f'{{"papers": [{paper("a", "new")}, 7]}}', "3.json": "[{"})
+    write("whole", {"1.jsonl": "\n".join(lines)})
+    write("cut", {"1.jsonl": "\n".join(lines[:3]) + "\n", "2.jsonl": "\n".join(lines[3:])})
+    for folder in ("whole", "cut"):
+        target = f"file:{tmp_path}/target-{folder}"
+        found = jp.load_paper_files(spark, f"file:{tmp_path}/documents", f"file:{tmp_path}/{folder}", target)
+        assert {r.arxiv_id: r.title for r in found.collect()} == {"a": "new", "b": "feed", "c": "second"}
+        rejected = sinks.read_current(spark, target, "quarantine").collect()
+        assert sorted((r.file_name[-7:], r.position, r.reason) for r in rejected if r.source == "dump") == [("/2.json", 1, "not_object"), ("/3.json", None, "malformed")]
+        assert sorted(r.reason for r in rejected if r.source == "feed") == ["malformed", "not_object"]
+        if folder == "whole":
+            assert sorted(r.position for r in rejected if r.source == "feed") == [2, 4]
+
+
 def test_a_repeated_upsert_writes_nothing(spark, small_dir, tmp_path):
     target = f"file:{tmp_path}/items"
     first = jp.upsert_items(spark, small_dir, target)
