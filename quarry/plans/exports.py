@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.plans import paper_queries as pq
 from quarry.plans import transit_queries as tq
@@ -67,7 +66,7 @@ PAPER_LOOKUPS = {
 
 
 def export_paper_results(spark: SparkSession, papers: DataFrame, out_path: str, query_type: str, **params) -> DataFrame:
-    """Run one paper lookup and write ``{query_type, parameters, count, results}`` as one JSON document."""
+    """Run one paper lookup and write ``{query_type, parameters, count, results}`` as a JSON document."""
     if query_type not in PAPER_LOOKUPS:
         raise ValueError(f"unknown query type {query_type!r}")
     fn, defaults = PAPER_LOOKUPS[query_type]
@@ -75,16 +74,6 @@ def export_paper_results(spark: SparkSession, papers: DataFrame, out_path: str,
     missing = [k for k, v in defaults.items() if v is None and k not in args]
     if missing:
         raise ValueError(f"missing parameters: {missing}")
-    result = fn(papers, **args).checkpoint(eager=True)
     shown = {k: (str(v).lower() if k == "word" else str(v)) for k, v in args.items()}
-    ordered = result.withColumn("_ord", F.monotonically_increasing_id())
-    doc = ordered.agg(
-        F.sort_array(F.collect_list(F.struct(F.col("_ord"), F.struct(*[F.col(c) for c in result.columns]).alias("r")))).alias("_rs")
-    ).select(
-        F.lit(query_type).alias("query_type"),
-        F.create_map(*[x for k, v in shown.items() for x in (F.lit(k), F.lit(v))]).alias("parameters"),
-        F.size("_rs").cast("bigint").alias("count"),
-        F.transform("_rs", lambda x: x["r"]).alias("results"),
-    )
-    doc.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(out_path)
-    return doc.select("query_type", "parameters", "count")
+    count = sinks.write_json_document(fn(papers, **args), out_path, {"query_type": query_type, "parameters": shown})
+    return papers.sparkSession.createDataFrame([(query_type, shown, count)], "query_type string, parameters map<string,string>, count bigint")
