@@ -127,10 +127,9 @@ def sign(rows: DataFrame) -> DataFrame:
     return rows.mapInPandas(run, f"id {kind}, copy long, digest binary, bands array<long>")
 
 
-def _similar(pairs: DataFrame, rows: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``(a, b)`` whose texts are similar enough, by exact comparison."""
-    kind = rows.schema["id"].dataType.simpleString()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+def _similar(pairs: DataFrame, rows: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of nodes ``(a, b)`` whose texts are similar enough, by exact comparison."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "id", "copy")
 
     def shingle(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler()
@@ -139,9 +138,9 @@ def _similar(pairs: DataFrame, rows: DataFrame, threshold: float) -> DataFrame:
                 row, value = shingler.elements(part["text"].tolist())
                 edges = np.searchsorted(row, np.arange(len(part) + 1))
                 sets = [np.sort((value[a:b] >> np.uint64(32)).astype(np.uint32)).tobytes() for a, b in zip(edges, edges[1:])]
-                yield pd.DataFrame({"id": part["id"], "shingles": sets})
+                yield pd.DataFrame({"node": part["node"], "shingles": sets})
 
-    sets = stored(rows.join(wanted, "id", "left_semi").mapInPandas(shingle, f"id {kind}, shingles binary"), "shingles")
+    sets = stored(rows.join(wanted, ["id", "copy"]).select("node", "text").mapInPandas(shingle, "node long, shingles binary"), "shingles")
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -153,39 +152,47 @@ def _similar(pairs: DataFrame, rows: DataFrame, threshold: float) -> DataFrame:
                 keep.append(shared >= threshold * (len(both) - shared))
             yield frame.loc[keep, ["a", "b"]]
 
-    joined = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-    joined = joined.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-    return joined.mapInPandas(compare, f"a {kind}, b {kind}")
+    joined = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
+    joined = joined.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
+    return joined.mapInPandas(compare, "a long, b long")
 
 
 def _text_classes(docs: DataFrame, threshold: float, id_col: str, text_col: str) -> DataFrame:
-    """``(id, copy, class_id)`` of every row, with the hash of its text as ``copy``."""
+    """``(id, copy, first)`` of every row: the hash of its text as ``copy``, and the id and copy that stand for its class.
+
+    Distinct texts are numbered as nodes, since different texts may share an id.
+    """
     rows = text_rows(docs, id_col, text_col).withColumn("copy", F.xxhash64("text"))
     signed = stored(sign(rows), "signatures")
-    worded = signed.where("digest is not null")
-    copies = worded.groupBy("digest").agg(F.min(F.when(F.col("id").isNotNull(), F.struct("id", "bands"))).alias("first"))
-    buckets = stored(copies.select("first.id", F.explode("first.bands").alias("band")), "bands")
-
-    # every member of a band is compared with the band's first document
-    shared = buckets.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("_last")).where("a <> _last").drop("_last")
-    members = stored(buckets.join(shared, "band").select("band", F.col("id").alias("b"), "a"), "band-members")
+    named = signed.where("digest is not null and id is not null")
+    copies = named.groupBy("digest").agg(F.min(F.struct("id", "copy", "bands")).alias("first"))
+    copies = stored(copies.select("digest", F.monotonically_increasing_id().alias("node"), "first.*"), "texts")
+    nodes = copies.select("digest", "node", "id", "copy")
+    buckets = stored(copies.select("node", F.explode("bands").alias("band")), "bands")
+
+    # every member of a band is compared with the band's first text
+    shared = buckets.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("_last")).where("a <> _last").drop("_last")
+    members = stored(buckets.join(shared, "band").select("band", F.col("node").alias("b"), "a"), "band-members")
     tried = stored(members.where("a <> b").select("a", "b").distinct(), "pairs")
-    links = stored(_similar(tried, rows, threshold), "links")
+    links = stored(_similar(tried, rows, nodes, threshold), "links")
     ids = members.select(F.col("b").alias("id")).distinct()
     linked = connected_components(ids, links.toDF("src", "dst")).select("id", "component")
 
-    # bands whose documents are still in several classes: compare those of different classes
+    # bands whose texts are still in several classes: compare those of different classes
     placed = members.select("band", F.col("b").alias("id")).join(linked, "id")
     several = placed.groupBy("band").agg(F.min("component").alias("_x"), F.max("component").alias("_y")).where("_x <> _y")
     placed = stored(placed.join(several.select("band"), "band"), "open-bands")
     left, right = placed.toDF("a", "band", "_ca"), placed.toDF("b", "band", "_cb")
     more = left.join(right, "band").where("a < b and _ca <> _cb").select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
-    more = stored(_similar(stored(more, "pairs"), rows, threshold), "links")
-    classes = connected_components(ids, links.union(more).toDF("src", "dst")).select("id", "component")
+    more = stored(_similar(stored(more, "pairs"), rows, nodes, threshold), "links")
+    classes = connected_components(ids, links.union(more).toDF("src", "dst")).select(F.col("id").alias("node"), "component")
 
-    firsts = copies.select("digest", F.col("first.id").alias("_first")).join(classes.toDF("_first", "_class"), "_first", "left")
+    joined = classes.join(nodes, "node")
+    best = joined.groupBy("component").agg(F.min(F.struct("id", "copy")).alias("_best"))
+    best = joined.join(best, "component").select("digest", "_best")
+    firsts = nodes.select("digest", F.struct("id", "copy").alias("_own")).join(best, "digest", "left")
     found = signed.select("id", "copy", "digest").join(firsts, "digest", "left")
-    return found.select("id", "copy", F.coalesce("_class", "_first", "id").alias("class_id"))
+    return found.select("id", "copy", F.coalesce("_best", "_own", F.struct("id", "copy")).alias("first"))
 
 
 def duplicate_classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -195,20 +202,22 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "do
     split at white space; texts of fewer than five words are one shingle.
     Texts that are null or have no word are each a class of their own.
     Repeated rows count once.  Rows without an id belong to the class of their
-    exact copies; ``class_id`` is null if none of these has an id.
+    exact copies; ``class_id`` is null if none of these has an id.  Different
+    texts that share an id are classed apart, each with a row of its own unless
+    both get the same ``class_id``.
     """
     classes = _text_classes(docs, threshold, id_col, text_col)
-    return classes.select(F.col("id").alias(id_col), "class_id").distinct()
+    return classes.select(F.col("id").alias(id_col), F.col("first.id").alias("class_id")).distinct()
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with only the smallest id of each class of near duplicates.
 
     Rows without an id stay if no exact copy has one.  Of rows with the same id
-    and text, one stays.
+    and text, one stays.  Different texts that share an id are judged apart.
     """
     classes = _text_classes(docs, threshold, id_col, text_col)
-    kept = classes.where(F.col("id").eqNullSafe(F.col("class_id"))).select(F.col("id").alias("_id"), F.col("copy").alias("_copy"))
+    kept = classes.where(F.struct("id", "copy").eqNullSafe(F.col("first"))).select(F.col("id").alias("_id"), F.col("copy").alias("_copy"))
     kept = kept.groupBy("_id", "_copy").agg(F.count(F.lit(1)).alias("_rows"))
     rows = docs.withColumn("_text", F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))))
     found = stored(rows.join(kept, rows[id_col].eqNullSafe(kept["_id"]) & (rows["_text"] == kept["_copy"])).drop("_id", "_copy"), "kept")

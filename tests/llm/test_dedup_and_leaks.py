@@ -75,6 +75,13 @@ def test_duplicate_classes_match_brute_force(spark):
     assert duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_a_text_stays_though_another_with_its_id_has_a_copy(spark):
+    copied, unique = " ".join(WORDS), " ".join(WORDS[::-1])
+    rows = [(1, copied), (5, copied + " end"), (5, unique), (6, unique + " end"), (7, copied)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [(1, copied), (5, unique)]
+
+
 def test_rows_without_id_leave_only_for_a_copy_with_one(spark):
     copied, near = " ".join(WORDS), " ".join([*WORDS, "end"])
     rows = [(None, copied), (5, copied), (6, copied), (7, near), (None, " ".join(WORDS[::-1]))]
