@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
@@ -24,6 +25,8 @@ LINE = re.compile(r"[^\n]+")
 SENTENCE = re.compile(r"[^.!?。！？]+[.!?。！？]*|[.!?。！？]+")
 #: Shorter sentences inside a line repeat by chance. In characters, as not all scripts put spaces between words.
 MIN_CHARS = 10
+#: The filter of repeated units has two to this power of bits. When it fills up, more rows are shuffled and none is lost.
+FILTER_POWER = 27
 #: How a unit can go: by itself, never, or only between two removed units.
 ALONE, NEVER, BETWEEN = range(3)
 SPANS = "array<struct<start:int,end:int>>"
@@ -61,6 +64,24 @@ def units(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(split, f"digest long, chars int, id {kind}, copy long, start int, end int, goes int")
 
 
+def _places(digests: np.ndarray) -> np.ndarray:
+    return (digests.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - FILTER_POWER)
+
+
+def repeated_filter(digests: DataFrame) -> np.ndarray:
+    """A bit for each ``digest``, in a fixed number of bytes."""
+
+    def mark(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            place = _places(frame["digest"].to_numpy())
+            yield pd.DataFrame({"at": (place >> np.uint64(6)).astype(np.int64), "bit": np.left_shift(np.uint64(1), place & np.uint64(63)).view(np.int64)})
+
+    found = digests.mapInPandas(mark, "at long, bit long").groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bits = np.zeros(1 << FILTER_POWER - 6, np.int64)
+    bits[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return bits.view(np.uint64)
+
+
 def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     kept, removed = [], []
     for text, own in zip(texts, spans):
@@ -97,7 +118,16 @@ def drop_repeated_units(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     # a short sentence that may go with its neighbours is the one to stay only if there is no other copy
     place = F.struct((F.col("goes") == BETWEEN).alias("between"), "id", "copy", "start")
     first = found.groupBy("digest", "chars").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-    later = found.where(F.col("goes") != NEVER).join(first.where("n > 1"), ["digest", "chars"]).where(place != F.col("first"))
+    first = stored(first.where("n > 1").drop("n"), "repeated-units")
+    bits = repeated_filter(first.select("digest"))
+
+    def repeats(digests: pd.Series) -> pd.Series:
+        at = _places(digests.to_numpy())
+        return pd.Series((bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool))
+
+    # most units occur once and need not be shuffled again
+    again = found.where(F.col("goes") != NEVER).where(F.pandas_udf(repeats, "boolean")("digest"))
+    later = again.join(first, ["digest", "chars"]).where(place != F.col("first"))
     spans = later.groupBy(F.col("id").alias("_id"), F.col("copy").alias("_copy")).agg(F.collect_list(F.struct("start", "end", "goes")).alias("_spans"))
     joined = docs.join(spans, docs[id_col].eqNullSafe(spans["_id"]) & (F.xxhash64(docs[text_col]) == spans["_copy"]), "left")
     cut = joined.withColumn("_cut", F.pandas_udf(_cut, f"text string, removed {SPANS}")(F.col(text_col), F.col("_spans")))
