@@ -130,6 +130,7 @@ def sign(rows: DataFrame) -> DataFrame:
 def _similar(pairs: DataFrame, rows: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """The pairs of nodes ``(a, b)`` whose texts are similar enough, by exact comparison."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "id", "copy")
+    wanted = stored(wanted, "compared-texts")  # its size is then known, and all texts are shuffled only if it is large
 
     def shingle(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler()
