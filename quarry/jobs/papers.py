@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import connected_components, pagerank
+from quarry.plans import citations as pc
 from quarry.plans import paper_queries as pq
 from quarry.plans import papers_load as pl
 from quarry.plans.paper_tables import loaded_papers
@@ -201,6 +202,24 @@ def most_cited_papers(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return pq.most_cited_papers(loaded_papers(spark, root).papers, read_table(spark, root, "paper_citations"), k)
 
 
+def author_h_index(spark: SparkSession, root: str) -> DataFrame:
+    return pc.author_h_index(loaded_papers(spark, root).papers, read_table(spark, root, "paper_citations"))
+
+
+def papers_cited_together(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return pc.papers_cited_together(loaded_papers(spark, root).papers, read_table(spark, root, "paper_citations"), k)
+
+
+def author_citation_rank(spark: SparkSession, root: str) -> DataFrame:
+    return pc.author_citation_rank(loaded_papers(spark, root).papers, read_table(spark, root, "paper_citations"))
+
+
+def relevance_search(spark: SparkSession, root: str, query: str | None = None) -> DataFrame:
+    """Papers that match a text, the best first; by default the title of the newest paper."""
+    papers = loaded_papers(spark, root).papers
+    return pq.relevance_search(papers, pq.newest_title(papers) if query is None else query)
+
+
 def publish_paper_lookups(spark: SparkSession, root: str, limit: int = 20, target: str | None = None) -> DataFrame:
     """Answers to the category, author and keyword lookups of every value, stored for serving under ``target``."""
     t = loaded_papers(spark, root)

@@ -8,6 +8,7 @@ from quarry.plans import transit_flows as tf
 from quarry.plans import transit_network as tn
 from quarry.plans import transit_queries as tq
 from quarry.plans import transit_reports as tr
+from quarry.plans import transit_times as tt
 from quarry.plans.transit_tables import load_all, loaded_tables
 from quarry.session import scratch_path, stored
 from quarry.sources import sinks
@@ -290,6 +291,31 @@ def line_pair_transfer_volume(spark: SparkSession, root: str, min_wait_s: float
     return tf.line_pair_transfer_volume(t["trips"], t["stop_events"], t["line_stops"], min_wait_s, max_wait_s)
 
 
+def estimated_stop_times(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return tt.estimated_stop_times(t["trips"], t["line_stops"], t["stop_events"])
+
+
+def delay_carried_to_next_trip(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return tt.delay_carried_to_next_trip(t["trips"], t["stop_events"])
+
+
+def excess_wait_by_line_stop(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return tt.excess_wait_by_line_stop(t["trips"], t["stop_events"])
+
+
+def ridership_by_day_type(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return tt.ridership_by_day_type(t["transit_lines"], t["trips"], t["stop_events"], read_table(spark, root, "service_calendar"))
+
+
+def earliest_arrivals(spark: SparkSession, root: str, origin: str = tn.DEFAULT_ORIGIN, start: str = tn.DEFAULT_START) -> DataFrame:
+    t = _t(spark, root)
+    return tn.earliest_arrivals(t["stops"], t["line_stops"], t["trips"], origin, start)
+
+
 def delay_prediction_model(spark: SparkSession, root: str) -> DataFrame:
     from quarry.plans.models import delay_prediction_model as train_and_score
 

@@ -8,8 +8,6 @@ lost executor recomputes at most a few rounds.
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,39 +87,37 @@ def shortest_paths(edges: DataFrame, origin) -> DataFrame:
         frontier = improved
 
 
-def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             check_every: int = 10) -> DataFrame:
+def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9) -> DataFrame:
     """``(id, degree, rank)``: fixed point of r(a) = (1 - d) + d * sum over neighbours b of r(b) / degree(b).
 
-    Edges are undirected; a vertex without neighbours keeps 1 - d.  Rounds run
-    in groups of ``check_every`` between convergence checks on the largest
-    change, which each round shrinks by the damping factor.
+    Edges are undirected; a vertex without neighbours keeps 1 - d.
     """
     adj = _store(undirected(edges))
     deg = adj.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("degree"))
-    v = _store(
-        vertices.select("id").distinct().join(deg, "id", "left").select(
-            "id", F.coalesce(F.col("degree"), F.lit(0)).cast("bigint").alias("degree")
-        )
-    )
-    ranks = v.withColumn("rank", F.lit(1.0))
-    weighted = _store(adj.join(v.select(F.col("id").alias("src"), F.try_divide(F.lit(1.0), F.col("degree")).alias("share")), "src"))
-    for round_no in count(1):
-        contrib = (
-            weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("rank") * F.col("share")).alias("_in"))
-        )
-        new = v.join(contrib, "id", "left").select(
-            "id", "degree", ((1 - damping) + damping * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank")
-        )
-        if round_no % check_every == 0:
-            new = _store(new)
-            delta = new.join(ranks.select("id", F.col("rank").alias("_old")), "id").agg(
-                F.max(F.abs(F.col("rank") - F.col("_old")))
-            ).first()[0]
-            ranks = new
-            if delta is None or delta < tol:
-                return ranks
-        else:
-            ranks = new
+    v = vertices.select("id").distinct().join(deg, "id", "left").withColumn("degree", F.coalesce("degree", F.lit(0)))
+    return settled_ranks(v, adj, damping, tol)
+
+
+def settled_ranks(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, rounds: int = 10) -> DataFrame:
+    """``vertices`` with ``rank``, the fixed point of r(a) = (1 - d) + d * sum over edges from b to a of r(b) / edges from b.
+
+    ``edges`` are distinct ``(src, dst)``.  Ranks are stored every ``rounds``
+    rounds and compared with those stored before.  As each round shrinks the
+    changes by the damping factor, what is still missing is a known part of that.
+    """
+    v = _store(vertices)
+    out = edges.groupBy("src").agg((1 / F.count(F.lit(1))).alias("share"))
+    weighted = _store(edges.join(out, "src"))
+    ranks = v.select("id", F.lit(1.0).alias("rank"))
+    missing = damping**rounds / (1 - damping**rounds)
+    while True:
+        new = ranks
+        for _ in range(rounds):
+            sums = weighted.join(new.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id"))
+            sums = sums.agg(F.sum(F.col("rank") * F.col("share")).alias("_in"))
+            new = v.select("id").join(sums, "id", "left").select("id", ((1 - damping) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank"))
+        new = _store(new)
+        change = new.join(ranks.toDF("id", "_old"), "id").agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+        ranks = new
+        if change is None or change * missing < tol:
+            return v.join(ranks, "id")

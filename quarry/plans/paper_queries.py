@@ -7,12 +7,16 @@ join the wide paper rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.strings import clean
 from quarry.functions.text import tokens
+from quarry.operators.quality import evaluate_once
 from quarry.plans.papers_load import PAPER_COLUMNS, category_index, keyword_index, author_index, sort_key
+from quarry.session import stored
 
 
 def project_paper(papers: DataFrame) -> DataFrame:
@@ -171,6 +175,12 @@ def category_cross_listing(papers: DataFrame) -> DataFrame:
     return both.select("category_a", "category_b", "papers", (F.col("papers") / F.col("_a")).alias("share_a"), (F.col("papers") / F.col("_b")).alias("share_b"))
 
 
+def citation_links(citations: DataFrame) -> DataFrame:
+    """``(arxiv_id, citing)``: distinct links to a paper from another one."""
+    links = citations.select(clean("cited_id").alias("arxiv_id"), clean("citing_id").alias("citing"))
+    return links.where("citing <> arxiv_id").distinct()
+
+
 def most_cited_papers(papers: DataFrame, citations: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` papers that most others cite; equal counts go to the lower id.
 
@@ -178,8 +188,7 @@ def most_cited_papers(papers: DataFrame, citations: DataFrame, k: int = 20) -> D
     from a paper to itself, or to a paper that isn't loaded don't count.
     """
     _check_limit(k)
-    links = citations.select(clean("citing_id").alias("citing"), clean("cited_id").alias("arxiv_id")).where("citing <> arxiv_id").distinct()
-    counts = links.groupBy("arxiv_id").agg(F.count(F.lit(1)).alias("citations"))
+    counts = citation_links(citations).groupBy("arxiv_id").agg(F.count(F.lit(1)).alias("citations"))
     top = papers.select("arxiv_id", "title", "published").join(counts, "arxiv_id").orderBy(F.desc("citations"), "arxiv_id").limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("citations"), "arxiv_id"))  # over k rows
     return top.select(rank.cast("int").alias("rank"), "arxiv_id", "title", "published", "citations")
@@ -227,6 +236,36 @@ def full_text_search(papers: DataFrame, word: str) -> DataFrame:
     )
 
 
+def newest_title(papers: DataFrame) -> str:
+    """The title of the newest paper whose title has a token; empty if there is none."""
+    worded = papers.where(F.size(tokens(F.col("title"))) > 0)
+    found = worded.agg(F.max_by("title", F.concat("published", F.lit("#"), "arxiv_id"))).first()[0]
+    return found or ""
+
+
+def relevance_search(papers: DataFrame, query: str) -> DataFrame:
+    """Papers with any of the query's words in title or abstract, the best match first (BM25).
+
+    Rare words weigh more, and words in short texts.  Texts are tokenized once,
+    into a stored table of a few numbers per paper.
+    """
+    terms = papers.sparkSession.range(1).select(F.array_sort(F.array_distinct(tokens(F.lit(query))))).first()[0]
+    if not terms:
+        return papers.select("arxiv_id", F.lit(0).cast("long").alias("matched_terms"), F.lit(0.0).alias("score")).limit(0)
+    toks = F.concat(tokens(F.col("title")), tokens(F.col("abstract")))
+    texts = evaluate_once(papers.select("arxiv_id", toks.alias("toks")))
+    found = F.transform(F.array(*map(F.lit, terms)), lambda term: F.size(F.filter("toks", lambda t: t == term)))
+    texts = stored(texts.select("arxiv_id", F.size("toks").alias("len"), found.alias("found")), "query-words")
+    having = [F.count_if(F.col("found")[at] > 0) for at in range(len(terms))]
+    n_papers, mean, *having = texts.agg(F.count(F.lit(1)), F.avg("len"), *having).first()
+    weights = F.array(*[F.lit(math.log1p((n_papers - n + 0.5) / (n + 0.5))) for n in having])
+    long = 1.2 * (0.25 + 0.75 * F.col("len") / F.lit(mean))
+    parts = F.zip_with("found", weights, lambda f, weight: weight * 2.2 * f / (f + long))
+    matched = F.size(F.filter("found", lambda f: f > 0)).cast("long")
+    scored = texts.select("arxiv_id", matched.alias("matched_terms"), F.aggregate(parts, F.lit(0.0), lambda a, b: a + b).alias("score"))
+    return scored.where("matched_terms > 0").orderBy(F.desc("score"), "arxiv_id")
+
+
 def similar_papers(papers: DataFrame, arxiv_id: str, k: int = 10, postings: DataFrame | None = None) -> DataFrame:
     """The ``k`` papers with the highest keyword-set Jaccard similarity to one paper.
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import connected_components, shortest_paths
-from quarry.session import checkpoint_root
+from quarry.plans.transit_times import scheduled_calls
+from quarry.session import checkpoint_root, stored
 
 DEFAULT_ORIGIN = "Harbor Gate Terminal"
+DEFAULT_START = "2025-01-06 07:00:00"
 
 
 def _consecutive_stops(line_stops: DataFrame) -> DataFrame:
@@ -76,6 +78,31 @@ def fastest_scheduled_paths(line_stops: DataFrame, origin: str = DEFAULT_ORIGIN)
     return dist.select(F.col("id").alias("stop_name"), F.col("distance").cast("bigint").alias("minutes"))
 
 
+def earliest_arrivals(stops: DataFrame, line_stops: DataFrame, trips: DataFrame, origin: str = DEFAULT_ORIGIN,
+                      start: str = DEFAULT_START) -> DataFrame:
+    """The earliest time at which a rider who is at ``origin`` at ``start`` can be at every stop.
+
+    Each round looks at the stops that were reached earlier than before, boards
+    the calls there that have come within reach by that, and follows their trips.
+    So every call is boarded once at most.  Changing takes no time.
+    """
+    leaving = F.lit(start).cast("timestamp_ntz")
+    calls = stored(scheduled_calls(trips, line_stops).where(F.col("planned") >= leaving), "calls")
+    reached = stored(stops.where(F.col("stop_name") == origin).select("stop_name", leaving.alias("arrival")).distinct(), "arrivals")
+    nearer = reached.withColumn("before", F.lit(None).cast("timestamp_ntz"))
+    so_far = Window.partitionBy("trip_id").orderBy("sequence").rowsBetween(Window.unboundedPreceding, -1)
+    while not nearer.isEmpty():
+        in_reach = (F.col("planned") >= F.col("arrival")) & (F.col("before").isNull() | (F.col("planned") < F.col("before")))
+        boarded = calls.join(nearer, "stop_name").where(in_reach).select("trip_id", "sequence", F.col("planned").alias("boarding"))
+        rides = calls.join(boarded.select("trip_id").distinct(), "trip_id").join(boarded, ["trip_id", "sequence"], "left")
+        rides = rides.withColumn("since", F.min("boarding").over(so_far)).where("planned >= since")
+        found = rides.groupBy("stop_name").agg(F.min("planned").alias("arrival"))
+        known = reached.withColumnRenamed("arrival", "before")
+        nearer = stored(found.join(known, "stop_name", "left").where("before is null or arrival < before"), "nearer-stops")
+        reached = stored(reached.join(nearer, "stop_name", "left_anti").union(nearer.select("stop_name", "arrival")), "arrivals")
+    return reached
+
+
 def nearby_stop_pairs(stops: DataFrame, radius_m: float = 250.0) -> DataFrame:
     """Unordered pairs of distinct stops within ``radius_m`` (haversine), ``stop_a < stop_b``.
 
