@@ -14,10 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.quality import evaluate_once
+from quarry.session import stored
 
 #: Tokens of a window, and how many of them must be ordinary words for a benchmark window to count.
 WINDOW = 8
 MIN_WORDS = 4
+#: Items of fewer tokens are not searched for.
+MIN_TOKENS = 3
 #: Share of an item's windows that must be found in one place.
 MIN_SHARE = 0.5
 #: Windows count together if words added or missing between them shift them by no more tokens than this.
@@ -35,7 +38,7 @@ def tokens_of(text: Column) -> Column:
 
     Names in a row are one token, and so are numbers.
     """
-    named = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;:] )(?=\p{Lu}\p{Ll})", "@")
+    named = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;] )(?=\p{Lu}\p{Ll})", "@")
     return F.regexp_extract_all(F.lower(named), F.lit(r"@\p{L}+(?:\s+@\p{L}+)*|\p{L}+|\p{N}+(?:(?:[.,]|\s+)\p{N}+)*"), F.lit(0))
 
 
@@ -44,11 +47,16 @@ def template_of(tokens: Column) -> Column:
     return F.transform(tokens, lambda t: F.when(t < ":", "#").when(t < "a", "@").when(t.isin(UNITS), "%").otherwise(t))
 
 
-def windows_of(template: Column) -> Column:
-    """Hashes of all windows, in order; none if the text is shorter than a window."""
-    starts = F.sequence(F.lit(1), F.size(template) - WINDOW + 1)
-    hashes = F.transform(starts, lambda at: F.xxhash64(F.slice(template, at, WINDOW)))
-    return F.when(F.size(template) >= WINDOW, hashes)
+def plain(tokens: Column) -> Column:
+    """Tokens without the marks of names, which depend on the word before."""
+    return F.transform(tokens, lambda t: F.replace(t, F.lit("@"), F.lit("")))
+
+
+def windows_of(tokens: Column, length: int = WINDOW) -> Column:
+    """``(at, window)`` of all windows: the first token's number and a hash; none if there are fewer tokens."""
+    starts = F.sequence(F.lit(0), F.size(tokens) - length)
+    windows = F.transform(starts, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(tokens, at + 1, length)).alias("window")))
+    return F.when(F.size(tokens) >= length, windows).otherwise(F.array().cast("array<struct<at:int,window:bigint>>"))
 
 
 def with_template(rows: DataFrame) -> DataFrame:
@@ -57,41 +65,58 @@ def with_template(rows: DataFrame) -> DataFrame:
     return evaluate_once(rows.withColumn("template", template_of(F.col("tokens"))))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """``(id, item, start, share)``: benchmark items found in documents, with the first token's number and the share of windows.
+def row_key(id_col: str, text_col: str) -> Column:
+    """Tells rows apart that lack an id or share it; rows that repeat both have one key."""
+    return F.xxhash64(F.col(id_col), F.col(text_col))
 
-    One row per document and item, for the place with the largest share (then
-    the first).  Null and empty texts, and items shorter than a window or
-    without enough ordinary words, match nothing.  Rows that share an id count
-    as one document.
+
+def wanted_windows(items: DataFrame) -> DataFrame:
+    """``(key, length, exact, at, window)``: the windows by which each benchmark item is found.
+
+    These are its template windows with enough ordinary words.  An item without
+    any is found by its real tokens instead, and one shorter than a window as a
+    whole: by its template if that has enough ordinary words, else by its tokens.
     """
-    items = with_template(benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")))
-    items = items.select("item", F.col("tokens").alias("item_tokens"), F.col("template").alias("item_template"))
-    worded = F.expr(f"size(filter(slice(item_template, at + 1, {WINDOW}), t -> t not in ('#', '@', '%'))) >= {MIN_WORDS}")
-    wanted = items.select("item", "item_template", F.posexplode(windows_of(F.col("item_template"))).alias("at", "window"))
-    wanted = wanted.where(worded).select("item", "at", "window")
-    if wanted.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS:
-        wanted = F.broadcast(wanted)
-
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    windows = with_template(rows).select("id", F.posexplode(windows_of(F.col("template"))).alias("place", "window"))
+    words = lambda tokens: F.size(F.filter(tokens, lambda t: ~t.isin("#", "@", "%")))
+    size = F.size("item_template")
+    worded = F.filter(windows_of(F.col("item_template")), lambda w: words(F.slice("item_template", w["at"] + 1, WINDOW)) >= MIN_WORDS)
+    items = evaluate_once(items.withColumns({"worded": worded, "length": F.least(size, F.lit(WINDOW))}))
+    exact = (F.size("worded") == 0) & ((size >= WINDOW) | (words(F.col("item_template")) < MIN_WORDS))
+    items = items.where(size >= MIN_TOKENS).withColumn("exact", exact)
+    tokens = F.when(F.col("exact"), plain(F.col("item_tokens"))).otherwise(F.col("item_template"))
+    whole = F.array(F.struct(F.lit(0).alias("at"), F.xxhash64(tokens).alias("window")))
+    found = F.when(F.size("worded") > 0, F.col("worded")).when(size < WINDOW, whole).otherwise(windows_of(plain(F.col("item_tokens"))))
+    return items.select("key", "length", "exact", F.inline(found))
+
+
+def _located(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, item_col: str, item_text_col: str) -> DataFrame:
+    """``(row, id, item, start, share)`` of the leaks, with each document's :func:`row_key`."""
+    items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"), row_key(item_col, item_text_col).alias("key"))
+    items = with_template(items.distinct()).select("key", "item", F.col("tokens").alias("item_tokens"), F.col("template").alias("item_template"))
+    wanted = stored(wanted_windows(items), "benchmark-windows")
+    kinds = {(WINDOW, False), *map(tuple, wanted.select("length", "exact").distinct().collect())}  # a dozen at most
+    few = wanted.count() <= BROADCAST_WINDOWS
+
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), row_key(id_col, text_col).alias("row"))
+    windows = [windows_of(plain(F.col("tokens")) if exact else F.col("template"), length) for length, exact in sorted(kinds)]
+    windows = with_template(rows.distinct()).select("row", F.inline(F.concat(*windows)).alias("place", "window"))
+    asked = wanted.select("key", "at", "window")
     offset = (F.col("place") - F.col("at")).alias("start")
-    hits = windows.join(wanted, "window").groupBy("id", "item", offset).agg(F.collect_set("at").alias("ats"))
+    hits = windows.join(F.broadcast(asked) if few else asked, "window").groupBy("row", "key", offset).agg(F.collect_set("at").alias("ats"))
 
     # areas of twice the shift overlap by half, so that offsets up to the shift apart share one
     areas = F.explode(F.array(*[F.floor(F.col("start") / MAX_SHIFT) + n for n in (0, 1)])).alias("area")
-    near = hits.select("id", "item", areas, F.struct(F.size("ats").alias("n"), (-F.col("start")).alias("back"), "ats").alias("offset"))
-    near = near.groupBy("id", "item", "area").agg(F.sort_array(F.collect_list("offset"), asc=False).alias("offsets"))
-    sizes = wanted.groupBy("item").agg(F.count(F.lit(1)).alias("all"))
+    near = hits.select("row", "key", areas, F.struct(F.size("ats").alias("n"), (-F.col("start")).alias("back"), "ats").alias("offset"))
+    near = near.groupBy("row", "key", "area").agg(F.sort_array(F.collect_list("offset"), asc=False).alias("offsets"))
+    sizes = wanted.groupBy("key").agg(F.count(F.lit(1)).alias("all"))
     found = F.size(F.array_distinct(F.flatten("offsets.ats")))
-    likely = near.join(sizes, "item").where(found >= MIN_SHARE * F.col("all")).drop("area").distinct()
-
-    placed = likely.join(items.select("item", "item_tokens", "item_template"), "item").join(rows, "id")
+    likely = near.join(sizes, "key").where(found >= MIN_SHARE * F.col("all")).drop("area").distinct()
+    # once stored, its size is known, so that Spark need not shuffle all texts to find a few
+    placed = stored(likely.join(items, "key"), "likely-leaks").join(rows.distinct(), "row")
     placed = evaluate_once(placed.withColumn("doc_tokens", tokens_of(F.col("text"))).drop("text"))
     slots = F.expr(
         f"transform(offsets, o -> struct(-o.back as start, o.ats as ats, array_distinct(transform(filter("
-        f"array_distinct(flatten(transform(o.ats, at -> sequence(at, at + {WINDOW - 1})))), i -> item_template[i] in ('#', '@', '%')),"
+        f"array_distinct(flatten(transform(o.ats, at -> sequence(at, at + {WINDOW - 1})))), i -> get(item_template, i) in ('#', '@', '%')),"
         " i -> struct(item_tokens[i] as ours, get(doc_tokens, i - o.back) as theirs))) as slots))"
     )
     placed = evaluate_once(placed.withColumn("offsets", slots).drop("doc_tokens", "item_tokens", "item_template"))
@@ -102,13 +127,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         "size(array_union(sum.slots, o.slots)) = size(array_distinct(transform(array_union(sum.slots, o.slots), p -> p.ours))),"
         " struct(coalesce(sum.start, o.start) as start, array_union(sum.ats, o.ats) as ats, array_union(sum.slots, o.slots) as slots), sum))"
     ))
-    placed = evaluate_once(placed.select("id", "item", "leak.start", (F.size("leak.ats") / F.col("all")).alias("share")))
+    placed = evaluate_once(placed.select("row", "id", "item", "leak.start", (F.size("leak.ats") / F.col("all")).alias("share")))
     best = F.max_by(F.struct("start", "share"), F.struct("share", -F.col("start"))).alias("best")
-    leaks = placed.where(F.col("share") >= MIN_SHARE).groupBy("id", "item").agg(best)
-    return leaks.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "best.start", "best.share")
+    leaks = placed.where(F.col("share") >= MIN_SHARE).groupBy("row", "id", "item").agg(best)
+    return leaks.select("row", "id", "item", "best.start", "best.share")
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+               item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """``(id, item, start, share)``: benchmark items found in documents, with the first token's number and the share of windows.
+
+    One row per document and item, for the place with the largest share (then
+    the first).  Items shorter than a window must be found whole.  Null and empty
+    texts match nothing, nor do items of fewer than ``MIN_TOKENS`` tokens, which
+    any text may hold.  Rows that repeat id and text count once; documents and
+    items that lack an id or share it are judged apart.
+    """
+    leaks = _located(docs, benchmark, id_col, text_col, item_col, item_text_col)
+    return leaks.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "start", "share")
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    leaked = find_leaks(docs, benchmark, id_col, text_col).select(id_col).distinct()
-    return docs.join(leaked, id_col, "left_anti").select(*docs.columns)
+    """``docs`` without the documents that hold a benchmark item, told apart as in :func:`find_leaks`."""
+    leaked = _located(docs, benchmark, id_col, text_col, "item_id", "text").select("row").distinct()
+    return docs.join(leaked, row_key(id_col, text_col) == leaked["row"], "left_anti")

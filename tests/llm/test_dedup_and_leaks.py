@@ -126,3 +126,25 @@ def test_unquoted_rest_of_an_item_does_not_matter(spark):
     docs = spark.createDataFrame([(1, f"{quoted} into town because nobody there has seen so many people before now")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
     assert [r.doc_id for r in find_leaks(docs, benchmark).collect()] == [1]
+
+
+def test_short_items_are_found_whole(spark):
+    items = ["What is the capital of France?", "Who wrote Hamlet?", "Anna 12 Boris 13 Clara 14 Dora 15 Emil 16 Fritz 17", "Paris", "12 15"]
+    docs = ["Some quiz: What is the capital of Peru? Nobody knew.", "They asked: Who wrote Hamlet? And so on.", "They asked: Who wrote Faust? What is the capital?",
+            f"List: {items[2]} end", f"List: {items[2].replace('12', '99').replace('15', '98')} end", "Paris has 12 15", ""]
+    docs = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()} == {(0, 0), (1, 1), (3, 2)}
+
+
+def test_leaks_without_or_with_shared_ids(spark):
+    one = "Every morning the farmer called Anna sells 12 baskets of apples at the market near the river"
+    two = "Two trains leave the same station at noon and travel in opposite directions for 3 hours each"
+    clean = "nothing in this long text has anything to do with trains or apples or markets anywhere near you"
+    docs = [(None, one, 1), (None, clean, 2), (7, two, 3), (7, clean, 4), (7, two, 3), (8, one + " " + clean * 40_000, 5)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string, row int")
+    for ids in ((None, None), (5, 5), (None, 5)):
+        benchmark = spark.createDataFrame(list(zip(ids, (one, two))), "item_id long, text string")
+        found = sorted((str(r.doc_id), r.item_id) for r in find_leaks(docs, benchmark).collect())
+        assert found == [("7", ids[1]), ("8", ids[0]), ("None", ids[0])]
+        assert sorted(r.row for r in drop_leaked(docs, benchmark).collect()) == [2, 4]
