@@ -54,7 +54,7 @@ class WordIds(dict):
         if len(self) > CACHED_WORDS:
             self.clear()
         text = word.decode("utf-8", "replace")
-        if "<|" in text or "\u03a3" in text:  # special tokens, and a capital whose small form depends on its place
+        if "<|" in text or "\u03a3" in text or "\u0130" in text:  # special tokens, and capitals whose small form depends on their place
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
             found = np.array(ids, "<u4").tobytes()
         else:

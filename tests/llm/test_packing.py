@@ -46,3 +46,10 @@ def test_packed_documents_hold_the_tokenizers_ids(spark, documents, tokenizers_d
 def test_empty_table(spark, tokenizers_dir):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(docs, os.path.join(tokenizers_dir, "word_bpe_49k.json")).count() == 0
+
+
+def test_ids_of_capitals_with_marks(tokenizers_dir):
+    path = os.path.join(tokenizers_dir, "word_bpe_49k.json")
+    for word in ("İ̧stanbul", "İ", "DỊ̇́", "ΣΙΣ"):
+        want = Tokenizer.from_file(path).encode(word, add_special_tokens=False).ids
+        assert np.frombuffer(packing.word_ids(path)[word.encode()], "<u4").tolist() == want
