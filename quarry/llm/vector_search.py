@@ -10,6 +10,7 @@ rows that tie at the border are resolved by id.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,8 +22,8 @@ from quarry.session import stored
 
 BLOCK_ROWS = 8_192
 QUERY_ROWS = 128
-#: Each group of queries is copied to so many shares of the index, which are searched apart.
-SHARES = 64
+#: Searches run in about so many parts for each core.
+PARTS_PER_CORE = 6
 FIELDS = "dims int, ids binary, low binary, digits int, slices binary"
 
 
@@ -136,6 +137,19 @@ def build_index(vectors: DataFrame, scale: int, id_col: str = "vec_id", vector_c
     return vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("v")).mapInPandas(blocks, FIELDS)
 
 
+def search_grid(blocks: int, cores: int) -> tuple[int, int]:
+    """Into how many shares to deal the index, and into how many lanes the queries.
+
+    Every share meets every lane, so the index is copied once for each lane and
+    the queries once for each share.  Both numbers depend on the cores and not
+    on the rows (a small index has few shares), so what is shuffled grows with
+    the rows and not with their square.
+    """
+    parts = PARTS_PER_CORE * cores
+    shares = max(1, min(blocks, math.ceil(4 * math.sqrt(parts))))
+    return shares, math.ceil(parts / shares)
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024, id_col: str = "vec_id",
           vector_col: str = "embedding") -> DataFrame:
     """``(query_id, rank, id, score)``: the k rows of ``vectors`` with the highest inner product for each query.
@@ -147,8 +161,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024
     not compared.  Queries should have unique ids.  Quantised components and
     scores must fit into 63 bits.
     """
-    share = F.pmod(F.monotonically_increasing_id() + F.xxhash64("ids"), F.lit(SHARES))
-    index = stored(build_index(vectors, scale, id_col, vector_col), "bit-slices").withColumn("share", share)
+    index = stored(build_index(vectors, scale, id_col, vector_col), "bit-slices")
+    shares, lanes = search_grid(index.count(), vectors.sparkSession.sparkContext.defaultParallelism)
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    index = index.withColumn("share", F.pmod(F.xxhash64("ids"), F.lit(shares)).cast("int")).withColumn("lane", every(lanes))
 
     def groups(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for dims, own in _by_length(frames, QUERY_ROWS):
@@ -157,7 +173,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024
 
     asked = queries.select(F.col(id_col).alias("id"), F.col(vector_col).alias("v"))
     asked = asked.mapInPandas(groups, "dims int, query_ids binary, queries binary")
-    asked = asked.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    asked = asked.withColumn("lane", F.pmod(F.xxhash64("query_ids"), F.lit(lanes)).cast("int")).withColumn("share", every(shares))
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -176,7 +192,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024
                     found += search_block(block, query_id, query, k)
             yield pd.DataFrame(found, columns=["query_id", "id", "score"])
 
-    pairs = index.join(asked, ["dims", "share"]).repartition(F.xxhash64("ids", "query_ids"))
+    # merging deals both sides over the cores; a broadcast would leave a small index to the few tasks that read it
+    pairs = index.join(asked.hint("merge"), ["dims", "share", "lane"])
     found = pairs.mapInPandas(search, "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

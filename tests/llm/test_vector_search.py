@@ -3,7 +3,7 @@
 import math
 import random
 
-from quarry.llm.vector_search import top_k
+from quarry.llm.vector_search import search_grid, top_k
 
 SCHEMA = "vec_id long, embedding array<float>, rank string"
 
@@ -31,6 +31,13 @@ def test_matches_brute_force_with_ties_and_odd_vectors(spark):
     assert len(found) == len(set(found))
 
 
+def test_copies_do_not_grow_with_the_index():
+    for cores in (1, 8, 1000):
+        shares, lanes = search_grid(10**4, cores)
+        assert shares * lanes >= cores and search_grid(10**9, cores) == (shares, lanes)
+    assert search_grid(0, 8)[0] == 1
+
+
 def test_empty_table(spark):
     table = spark.createDataFrame([], SCHEMA)
     assert top_k(table, table).count() == 0
