@@ -34,29 +34,28 @@ def _text_features(df: DataFrame, num_features: int) -> tuple[DataFrame, list]:
 
 
 def category_classifier(papers: DataFrame, num_features: int = 1 << 12, max_iter: int = 30) -> DataFrame:
-    """Predict a paper's first category from title and abstract; score held-out papers.
+    """Predict a paper's first category from title and abstract, for held-out papers and those without a category.
 
     TF-IDF of non-stopword tokens into a multinomial logistic regression,
-    trained on about 80% of the papers (by id hash).  Returns one row per
-    held-out paper: the true first category, the prediction, whether the
-    prediction is among the paper's categories, and its probability.
+    trained on about 80% of the papers that have a category (by id hash).
+    Returns one row per other paper: the true first category, the prediction,
+    whether the prediction is among the paper's categories, and its probability.
+    The first and third are null for papers without a category.
     """
-    labelled = papers.where(F.size("categories") > 0).withColumn("label_text", F.get(F.col("categories"), 0))
-    words, stages = _text_features(labelled, num_features)
+    words, stages = _text_features(papers.withColumn("label_text", F.get(F.col("categories"), 0)), num_features)
+    learnt = F.col("label_text").isNotNull() & ~_held_out(F.col("arxiv_id"))
     indexer = StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="keep")
     lr = LogisticRegression(maxIter=max_iter, regParam=0.01, family="multinomial")
-    train = words.where(~_held_out(F.col("arxiv_id")))
-    test = words.where(_held_out(F.col("arxiv_id")))
-    model = Pipeline(stages=[indexer, *stages, lr]).fit(train)
+    model = Pipeline(stages=[indexer, *stages, lr]).fit(words.where(learnt))
     labels = model.stages[0].labels
     names = F.array(*[F.lit(x) for x in labels])
-    scored = model.transform(test)
+    scored = model.transform(words.where(~learnt))
     predicted = F.get(names, F.col("prediction").cast("int"))
     return scored.select(
         "arxiv_id",
         F.col("label_text").alias("true_category"),
         predicted.alias("predicted_category"),
-        F.array_contains("categories", predicted).alias("correct"),
+        F.when(F.col("label_text").isNotNull(), F.array_contains("categories", predicted)).alias("correct"),
         F.get(vector_to_array(F.col("probability")), F.col("prediction").cast("int")).alias("probability"),
     )
 
