@@ -148,3 +148,12 @@ def test_leaks_without_or_with_shared_ids(spark):
         found = sorted((str(r.doc_id), r.item_id) for r in find_leaks(docs, benchmark).collect())
         assert found == [("7", ids[1]), ("8", ids[0]), ("None", ids[0])]
         assert sorted(r.row for r in drop_leaked(docs, benchmark).collect()) == [2, 4]
+
+
+def test_leaks_beside_long_rows_of_names_and_numbers(spark):
+    item = "Every morning the old farmer sells apples at the market near the river where people buy bread"
+    rows = [(1, "so " + "Ab Cd " * 20_000 + item), (2, "1 2.5 " * 20_000 + item), (3, "7 " * 50_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert sorted(r.doc_id for r in find_leaks(docs, benchmark).collect()) == [1, 2]
+    assert [r.doc_id for r in drop_leaked(docs, benchmark).collect()] == [3]
