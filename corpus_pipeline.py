@@ -24,8 +24,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """Keep the document with the smallest id of each class of near duplicates, edited copies included."""
+    return near_duplicates.drop_near_duplicates(docs, near_duplicates.EDITED_COPIES)
 
 
 def cut_repeated_units(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+from quarry.llm import jobs
 from quarry.llm.decontaminate import drop_leaked, find_leaks
 from quarry.llm.near_duplicates import drop_near_duplicates, duplicate_classes
 from quarry.llm.unit_dedup import drop_repeated_units
@@ -75,6 +76,21 @@ def test_duplicate_classes_match_brute_force(spark):
     assert duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_large_groups_of_edited_copies_are_one_class(spark, tmp_path):
+    rng = random.Random(5)
+    texts = []
+    for _ in range(3):
+        base = [a + b for a, b in zip(rng.choices(WORDS, k=200), rng.choices(WORDS, k=200))]
+        for _ in range(15):
+            copy = base[:]
+            for at in rng.sample(range(200), 6):
+                copy[at] = rng.choice(WORDS)
+            texts.append(" ".join(copy))
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = dict(map(tuple, jobs.document_duplicate_classes(spark, str(tmp_path)).collect()))
+    assert found == {i: i // 15 * 15 for i in range(45)}
+
+
 def test_a_text_stays_though_another_with_its_id_has_a_copy(spark):
     copied, unique = " ".join(WORDS), " ".join(WORDS[::-1])
     rows = [(1, copied), (5, copied + " end"), (5, unique), (6, unique + " end"), (7, copied)]
