@@ -156,3 +156,14 @@ def test_a_load_keeps_each_row_in_one_place(spark, small_dir):
     assert places.where("count > 1").count() == 0
     assert load.table.count() + load.violations.select("src_file", "src_line").distinct().count() == places.count()
     assert load.table.inputFiles() and all("rejected=" in f for f in load.table.inputFiles())
+
+
+def test_last_items_compare_keys_without_papers(spark):
+    fields = ("source string, file_name string, position long, received_at timestamp_ntz, arxiv_id string, title string, abstract string,"
+              " authors array<string>, categories array<string>, published string")
+    rows = [("feed", None, at, None, "p1", title, "several words", ["A"], [category], "2024") for at, title, category in ((1, "old", "x"), (2, "new", "y"))]
+    items = pl.last_items(spark.createDataFrame(rows, fields))
+    found = {(r.pk, r.sk): r.title for r in items.collect()}
+    assert found["CATEGORY#x", "2024#p1"] == "old" and found["CATEGORY#y", "2024#p1"] == found["PAPER#p1", "META"] == "new"
+    compared = items._jdf.queryExecution().optimizedPlan().toString().split("Window", 1)[1].split("Relation", 1)[0]
+    assert "abstract" not in compared
