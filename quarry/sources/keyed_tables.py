@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarry.session import stored
+from quarry.session import sent_if_few, stored
 from quarry.sources import sinks
 
 #: Parts of a new table. More parts mean that a small update rewrites less.
 PARTS = 128
+#: Keys named by an update are sent to all tasks up to this number.
+BROADCAST_KEYS = 500_000
 LISTING = "parts int, fields string, folders map<int,string>"
 
 
@@ -70,15 +72,26 @@ def write_keyed(spark: SparkSession, root: str, version: str, table: str, keys:
 
     # a part number per row of the listing, so this list is as short as the table has parts
     named = [r.part for r in changes.select("part").distinct().collect()]
-    before = _rows(spark, root, fields, [folders[p] for p in named if p in folders])
-    before = before.select(part, *keys, F.struct(*fields.names).alias("row"))
-    pairs = changes.alias("new").join(before.alias("old"), _same("new", "old", ["part", *keys]), "left")
-    differs = F.when(F.col("new.gone"), F.col("old.row").isNotNull()).otherwise(~F.col("new.row").eqNullSafe(F.col("old.row")))
-    touched = sorted(r.part for r in pairs.where(differs).select("new.part").distinct().collect())
+    old = [folders[p] for p in named if p in folders]
+    before = _rows(spark, root, fields, old).select(part, *keys, F.struct(*fields.names).alias("row"))
+    rows = changes.where(~F.col("gone"))
+    if not old:
+        differing = rows.select("part")
+    else:
+        # few removed keys go to the stored rows, which then need no shuffle
+        gone = sent_if_few(changes.where("gone").select("part", *keys), BROADCAST_KEYS)
+        differing = before.alias("old").join(gone.alias("new"), _same("new", "old", ["part", *keys]), "left_semi").select("part")
+        if not rows.isEmpty():
+            pairs = rows.alias("new").join(before.alias("old"), _same("new", "old", ["part", *keys]), "left")
+            differing = differing.union(pairs.where(~F.col("new.row").eqNullSafe(F.col("old.row"))).select("new.part"))
+    touched = sorted(r.part for r in differing.distinct().collect())
     if touched:
         here = F.col("part").isin(touched)
-        kept = before.where(here).alias("old").join(changes.where(here).alias("new"), _same("new", "old", ["part", *keys]), "left_anti")
-        rows = kept.select("part", "row").unionByName(changes.where(here & ~F.col("gone")).select("part", "row"))
+        rows = rows.where(here).select("part", "row")
+        if old:
+            named_keys = sent_if_few(changes.where(here).select("part", *keys), BROADCAST_KEYS)
+            kept = before.where(here).alias("old").join(named_keys.alias("new"), _same("new", "old", ["part", *keys]), "left_anti")
+            rows = kept.select("part", "row").unionByName(rows)
         new = f"{version}/{table}/rows"
         # large parts become several files of even size
         rows.select("part", "row.*").hint("rebalance", "part").write.partitionBy("part").parquet(f"{root}/{new}")
