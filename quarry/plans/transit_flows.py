@@ -1,12 +1,16 @@
 """How vehicles and riders move: speeds between stops, flows between stops, and changes between lines.
 
-Each function takes loaded DataFrames and returns a lazy DataFrame.  All three
+Each function takes loaded DataFrames and returns a lazy DataFrame.  All
 work along the time line of a trip or a stop, so their rows grow with the events
 and never with pairs of events.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,6 +94,47 @@ def line_od_flows(trips: DataFrame, events: DataFrame) -> DataFrame:
     return flows.groupBy("line_name", "from_stop", "to_stop").agg(F.round(F.sum("riders"), 6).alias("passengers"))
 
 
+def _stop_times(trips: DataFrame, events: DataFrame, most: int, block: int) -> DataFrame:
+    """Observed events by stop and time block, each block with the events of up to ``most`` before it.
+
+    ``at`` counts microseconds.  Rows that are only there for later events have ``now`` false.
+    """
+    seen = _events_with_line(trips, events.where(F.col("actual").isNotNull() & F.col("stop_name").isNotNull()))
+    seen = seen.withColumn("at", epoch_micros(F.col("actual")))
+    own = F.floor(F.col("at") / block)
+    blocks = F.explode(F.array_distinct(F.array(own, F.floor((F.col("at") + most) / block))))
+    return seen.withColumn("block", blocks).withColumn("now", F.col("block") == own)
+
+
+def _lines_before(rows: pa.Table, least: int, most: int) -> tuple[list[str], np.ndarray, pa.Table, Iterator]:
+    """Names of a block's lines, each current row's line, the current rows, and what was there before them.
+
+    The last gives, line by line in the order of names, the line's rows in the
+    order of time, and for every current row which of them are ``least`` to
+    ``most`` earlier, as the first one's place and that after the last.
+    """
+    rows = rows.sort_by("at")
+    codes = rows["line_name"].combine_chunks().dictionary_encode()
+    found = codes.dictionary.to_pylist()
+    names = sorted(found)
+    line = np.array([names.index(name) for name in found])[codes.indices.to_numpy()]
+    now = rows["now"].to_numpy()
+    current = rows.filter(rows["now"])
+    at = current["at"].to_numpy()
+
+    def before() -> Iterator:
+        for code in range(len(names)):
+            own = rows.filter(pa.array(line == code))
+            times = own["at"].to_numpy()
+            yield code, own, np.searchsorted(times, at - most, "left"), np.searchsorted(times, at - least, "right")
+
+    return names, line[now], current, before()
+
+
+def _running(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
+
+
 def line_pair_transfer_volume(trips: DataFrame, events: DataFrame, line_stops: DataFrame, min_wait_s: float = 60,
                               max_wait_s: float = 600, block_s: float = 86_400) -> DataFrame:
     """Boardings by the line that the riders most likely arrived on, ``min_wait_s`` to ``max_wait_s`` earlier.
@@ -97,37 +142,31 @@ def line_pair_transfer_volume(trips: DataFrame, events: DataFrame, line_stops: D
     For each event with boardings, the alightings of every other line that was
     at the stop lately are the difference of two running totals, read at both
     ends of the wait window.  So events meet lines, not each other's events.
-    Totals run within blocks of ``block_s``, which keeps busy stops apart.
+    Events are shuffled once, to their stop's block of ``block_s``, which keeps
+    busy stops apart.
     """
     if not 0 <= min_wait_s <= max_wait_s or max_wait_s <= 0:
         raise ValueError("need 0 <= min_wait <= max_wait and max_wait > 0")
     least, most, block = (int(s * 1_000_000) for s in (min_wait_s, max_wait_s, max(block_s, max_wait_s)))
     served = line_stops.where(F.col("stop_name").isNotNull()).groupBy("stop_name").agg(F.count_distinct("line_name").alias("_lines"))
-    seen = _events_with_line(trips, events.where(F.col("actual").isNotNull())).join(served.where("_lines > 1"), "stop_name")
-    seen = seen.withColumn("at", epoch_micros(F.col("actual")))
-
-    def blocks(micros: int) -> Column:
-        """The time blocks in which something at ``at`` matters for events up to ``micros`` later."""
-        return F.explode(F.array_distinct(F.array(F.floor(F.col("at") / micros), F.floor((F.col("at") + most) / micros))))
-
-    left = seen.where("passengers_off > 0").select("stop_name", F.col("line_name").alias("from_line"), "at", "passengers_off")
-    lately = left.select("stop_name", "from_line", blocks(most).alias("window")).distinct()
-    boarded = seen.where("passengers_on > 0").select(
-        "stop_name", F.floor(F.col("at") / most).alias("window"), F.floor(F.col("at") / block).alias("block"),
-        F.struct("trip_id", "stop_name", "scheduled").alias("event"), F.col("line_name").alias("to_line"), "passengers_on", "at")
-    asked = boarded.join(lately, ["stop_name", "window"]).where("from_line <> to_line")
-
-    # at the same time, a window's start comes before the alightings and its end after them, as both ends count
-    ends = F.array(F.struct((F.col("at") - most).alias("at"), F.lit(0).alias("turn"), F.lit(-1).alias("sign")),
-                   F.struct((F.col("at") - least).alias("at"), F.lit(2).alias("turn"), F.lit(1).alias("sign")))
-    points = asked.select("stop_name", "from_line", "block", "event", "to_line", "passengers_on", F.inline(ends))
-    steps = left.select("stop_name", "from_line", blocks(block).alias("block"), "at", F.lit(1).alias("turn"), "passengers_off")
-    line = points.unionByName(steps, allowMissingColumns=True)
-    running = Window.partitionBy("stop_name", "from_line", "block").orderBy("at", "turn").rowsBetween(Window.unboundedPreceding, 0)
-    line = line.withColumn("total", F.coalesce(F.sum("passengers_off").over(running), F.lit(0))).where("sign is not null")
-
-    sums = line.groupBy("event", "to_line", "passengers_on", "from_line").agg(F.sum(F.col("sign") * F.col("total")).alias("riders"))
-    best = F.min(F.struct((-F.col("riders")).alias("riders"), "from_line")).alias("best")
-    won = sums.where("riders > 0").groupBy("event", "to_line", "passengers_on").agg(best)
-    return won.groupBy(F.col("best.from_line").alias("from_line"), "to_line").agg(
-        F.sum(F.col("passengers_on").cast("long")).alias("boardings"), F.count(F.lit(1)).alias("boarding_events"))
+    shared = events.where("passengers_on > 0 or passengers_off > 0").join(served.where("_lines > 1"), "stop_name", "left_semi")
+    on, off = (F.greatest(F.coalesce(c, F.lit(0)), F.lit(0)).alias(c) for c in ("passengers_on", "passengers_off"))
+    times = _stop_times(trips, shared, most, block).select("stop_name", "block", "line_name", "at", "now", on, off)
+
+    def attribute(rows: pa.Table) -> pa.Table:
+        names, line, current, before = _lines_before(rows, least, most)
+        boarded = current["passengers_on"].to_numpy().astype(np.int64)
+        most_riders, source = np.zeros(len(line), np.int64), np.full(len(line), -1)
+        for code, own, first, end in before:
+            total = _running(own["passengers_off"].to_numpy())
+            riders = np.where(line == code, 0, total[np.maximum(first, end)] - total[first])
+            source[riders > most_riders] = code  # equal numbers stay with the lower name
+            most_riders = np.maximum(riders, most_riders)
+        known = (source >= 0) & (boarded > 0)
+        return pa.table({"from_line": pa.array([names[c] for c in source[known]], pa.string()),
+                         "to_line": pa.array([names[c] for c in line[known]], pa.string()), "passengers": boarded[known]}).group_by(
+            ["from_line", "to_line"]).aggregate([("passengers", "sum"), ("passengers", "count")]).rename_columns(
+            ["from_line", "to_line", "boardings", "boarding_events"])
+
+    found = times.groupBy("stop_name", "block").applyInArrow(attribute, "from_line string, to_line string, boardings long, boarding_events long")
+    return found.groupBy("from_line", "to_line").agg(*[F.sum(c).alias(c) for c in ("boardings", "boarding_events")])

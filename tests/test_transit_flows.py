@@ -135,3 +135,13 @@ def test_jobs_over_the_loaded_tables(spark, small_dir):
     total = jt.avg_ridership_by_line(spark, small_dir).count()
     assert flow > boarded > 0 and total > 0
     assert jt.stop_to_stop_speeds(spark, small_dir).where("speed_kmh between 1 and 120").count() > 0
+
+
+def test_a_very_busy_stop_is_counted_without_forming_pairs(spark):
+    """Two lines call 200,000 times each within a minute: 4e10 pairs."""
+    trips = spark.createDataFrame([("T0", "Rail"), ("T1", "Route 1")], TRIPS)
+    start = "timestamp_ntz'2025-01-06 08:00:00' + make_dt_interval(0, 0, 5 * (id % 2), (id % 60))"
+    events = spark.range(400_000).selectExpr("concat('T', id % 2) trip_id", "'A' stop_name", f"{start} scheduled", f"{start} actual",
+                                             "1 passengers_on", "1 passengers_off")
+    served = spark.createDataFrame([("Rail", "A"), ("Route 1", "A")], "line_name string, stop_name string")
+    assert [tuple(r) for r in tf.line_pair_transfer_volume(trips, events, served).collect()] == [("Rail", "Route 1", 200_000, 200_000)]
