@@ -146,7 +146,7 @@ def stop_hour_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def transfer_opportunities(spark: SparkSession, root: str, min_wait_s: float = 60, max_wait_s: float = 600) -> DataFrame:
     t = _t(spark, root)
-    return tq.transfer_opportunities(t["trips"], t["stop_events"], min_wait_s, max_wait_s)
+    return tf.transfer_opportunities(t["trips"], t["stop_events"], min_wait_s, max_wait_s)
 
 
 def approx_delay_quantiles_by_line(spark: SparkSession, root: str) -> DataFrame:

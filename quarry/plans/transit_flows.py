@@ -170,3 +170,37 @@ def line_pair_transfer_volume(trips: DataFrame, events: DataFrame, line_stops: D
 
     found = times.groupBy("stop_name", "block").applyInArrow(attribute, "from_line string, to_line string, boardings long, boarding_events long")
     return found.groupBy("from_line", "to_line").agg(*[F.sum(c).alias(c) for c in ("boardings", "boarding_events")])
+
+
+def transfer_opportunities(trips: DataFrame, events: DataFrame, min_wait_s: float = 60, max_wait_s: float = 600,
+                           block_s: float = 86_400) -> DataFrame:
+    """Arrivals on one line followed, at the same stop, by an event of another line within the wait window.
+
+    Pairs are counted, not formed: an event reads from each other line's running
+    totals how many of its events were in the window, and when.
+    """
+    if max_wait_s <= 0 or min_wait_s > max_wait_s:
+        raise ValueError("need 0 < max_wait and min_wait <= max_wait")
+    least, most, block = (int(s * 1_000_000) for s in (max(min_wait_s, 0), max_wait_s, max(block_s, max_wait_s)))
+    times = _stop_times(trips, events, most, block).select("stop_name", "block", "line_name", "at", "now")
+
+    def count(key: tuple, rows: pa.Table) -> pa.Table:
+        names, line, current, before = _lines_before(rows, least, most)
+        start = rows["at"].to_numpy().min()  # small numbers, so that sums of times stay exact
+        at, pairs = current["at"].to_numpy() - start, []
+        for code, own, first, end in before:
+            total = _running(own["at"].to_numpy() - start)
+            end = np.maximum(first, end)
+            transfers = np.zeros(len(names), np.int64)
+            np.add.at(transfers, line, end - first)
+            waited = np.bincount(line, ((end - first) * at - (total[end] - total[first])) / 1e6, len(names))
+            pairs += [(names[code], names[to], transfers[to], waited[to]) for to in np.flatnonzero(transfers) if to != code]
+        from_line, to_line, transfers, waited = zip(*pairs) if pairs else ((), (), (), ())
+        return pa.table({"stop_name": pa.array([key[0].as_py()] * len(pairs), pa.string()), "from_line": pa.array(from_line, pa.string()),
+                         "to_line": pa.array(to_line, pa.string()), "transfers": pa.array(transfers, pa.int64()),
+                         "waited": pa.array(waited, pa.float64())})
+
+    found = times.groupBy("stop_name", "block").applyInArrow(
+        count, "stop_name string, from_line string, to_line string, transfers long, waited double")
+    return found.groupBy("stop_name", "from_line", "to_line").agg(
+        F.sum("transfers").alias("transfers"), (F.sum("waited") / F.sum("transfers")).alias("mean_wait_s"))

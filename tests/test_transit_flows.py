@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
@@ -137,11 +138,26 @@ def test_jobs_over_the_loaded_tables(spark, small_dir):
     assert jt.stop_to_stop_speeds(spark, small_dir).where("speed_kmh between 1 and 120").count() > 0
 
 
+@pytest.mark.parametrize("wait", [(60, 600), (0, 30), (600, 600)])
+def test_transfers_between_lines(spark, made_up, wait):
+    trips, events, _ = made_up
+    seen, want = [(line, e) for line, own in by_trip(trips, events, True) for e in own], defaultdict(list)
+    for (a, x), (b, y) in itertools.permutations(seen, 2):
+        if a != b and x[1] == y[1] and wait[0] <= (y[3] - x[3]).total_seconds() <= wait[1]:
+            want[x[1], a, b].append((y[3] - x[3]).total_seconds())
+    tables = spark.createDataFrame(trips, TRIPS), spark.createDataFrame(events, EVENTS)
+    for block in (600, 86_400):
+        found = {tuple(r[:3]): tuple(r[3:]) for r in tf.transfer_opportunities(*tables, *wait, block_s=block).collect()}
+        assert found == {k: (len(v), pytest.approx(sum(v) / len(v))) for k, v in want.items()}
+    assert want
+
+
 def test_a_very_busy_stop_is_counted_without_forming_pairs(spark):
     """Two lines call 200,000 times each within a minute: 4e10 pairs."""
     trips = spark.createDataFrame([("T0", "Rail"), ("T1", "Route 1")], TRIPS)
     start = "timestamp_ntz'2025-01-06 08:00:00' + make_dt_interval(0, 0, 5 * (id % 2), (id % 60))"
     events = spark.range(400_000).selectExpr("concat('T', id % 2) trip_id", "'A' stop_name", f"{start} scheduled", f"{start} actual",
                                              "1 passengers_on", "1 passengers_off")
+    assert [tuple(r) for r in tf.transfer_opportunities(trips, events).collect()] == [("A", "Rail", "Route 1", 4 * 10**10, pytest.approx(301))]
     served = spark.createDataFrame([("Rail", "A"), ("Route 1", "A")], "line_name string, stop_name string")
     assert [tuple(r) for r in tf.line_pair_transfer_volume(trips, events, served).collect()] == [("Rail", "Route 1", 200_000, 200_000)]
