@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.strings import clean
 from quarry.functions.text import tokens
 from quarry.operators.quality import evaluate_once
 from quarry.plans.papers_load import PAPER_COLUMNS, category_index, keyword_index, author_index, sort_key
-from quarry.session import stored
+from quarry.session import sent_if_few, stored
 
 
 def project_paper(papers: DataFrame) -> DataFrame:
@@ -303,15 +303,39 @@ def approx_distinct_authors_by_category(papers: DataFrame, lg_k: int = 14) -> Da
     )
 
 
+def _with_signatures(sets: DataFrame, threshold: float) -> DataFrame:
+    """Rows ``(signature, rep, n, low, high)``, of which sets with a Jaccard index of ``threshold`` share a signature.
+
+    Such sets differ in few tokens.  When tokens are dealt by hash into one part
+    more than that, at least one part is equal in both.  The number of parts
+    depends on a level of similar sizes; each set takes part in its own level and
+    in the next one.  ``low`` and ``high`` tell whether an even or odd number of
+    tokens falls on each of 128 places, so two sets differ there in no more places
+    than tokens.
+    """
+    step = math.log(1 / threshold) or 1.0
+    level = F.floor(F.log(F.size("toks").cast("double")) / step + 1e-9)
+    hashes = evaluate_once(sets.select("rep", F.size("toks").alias("n"), level.alias("level"), F.transform("toks", lambda t: F.xxhash64(t)).alias("hashes")))
+
+    def odd(word: int) -> Column:
+        return F.expr(f"aggregate(filter(hashes, h -> (h & 64) = {64 * word}), 0L, (odd, h) -> odd ^ shiftleft(1L, cast(h & 63 as int)))")
+
+    levels = hashes.select("rep", "n", "hashes", odd(0).alias("low"), odd(1).alias("high"), F.explode(F.array("level", F.col("level") + 1)).alias("level"))
+    differing = 2 * (1 - threshold) / (1 + threshold) * F.exp((F.col("level") + 1) * F.lit(step))
+    parts = evaluate_once(levels.withColumn("parts", F.floor(differing + 1e-6) + 1))
+    signatures = F.expr("transform(sequence(1L, parts), part -> xxhash64(level, part, aggregate("
+                        "filter(hashes, h -> pmod(shiftright(h, 7), parts) = part - 1), 0L, (all, h) -> all ^ h)))")
+    return parts.select(F.explode(signatures).alias("signature"), "rep", "n", "low", "high")
+
+
 def near_duplicate_abstracts(papers: DataFrame, threshold: float = 0.9, min_tokens: int = 5) -> DataFrame:
     """Pairs of papers whose abstract token sets have Jaccard index >= ``threshold``.
 
-    Exact prefix-filtered similarity join.  Token sets are first collapsed to
-    distinct sets (copies share one representative).  Tokens are ordered by
-    global rarity; two sets with Jaccard >= t must share one of the first
-    |s| - ceil(t * |s|) + 1 tokens of each set, so only sets meeting on such a
-    prefix token are compared, and only when their sizes allow the threshold.
-    Pairs of papers with identical sets are expanded from the representatives.
+    An exact similarity join.  Token sets are first collapsed to distinct sets
+    (copies share one representative).  Only sets that have a whole part of their
+    tokens in common meet, however common the single tokens are, and only those
+    that may be similar enough are compared.  Pairs of papers with identical sets
+    are expanded from the representatives.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be in (0, 1]")
@@ -320,25 +344,24 @@ def near_duplicate_abstracts(papers: DataFrame, threshold: float = 0.9, min_toke
     )
     joined = F.array_join("toks", " ")
     set_id = F.concat_ws(":", F.xxhash64(joined).cast("string"), F.hash(joined).cast("string"), F.size("toks").cast("string"))
-    sets = sets.withColumn("set_id", set_id).withColumn("n", F.size("toks"))
-    reps = sets.groupBy("set_id").agg(F.first("toks").alias("toks"), F.first("n").alias("n"))
-    freq = reps.select(F.explode("toks").alias("tok")).groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
-    exploded = reps.select("set_id", "n", F.explode("toks").alias("tok")).join(freq, "tok")
-    w = Window.partitionBy("set_id").orderBy("df", "tok")
-    prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(1e-9)) + 1
-    prefixes = exploded.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= prefix_len).select("set_id", "n", "tok")
-    a = prefixes.select(F.col("set_id").alias("sa"), F.col("n").alias("na"), "tok")
-    b = prefixes.select(F.col("set_id").alias("sb"), F.col("n").alias("nb"), "tok")
-    cands = (
-        a.join(b, "tok")
-        .where((F.col("sa") < F.col("sb")) & (F.least("na", "nb") >= F.lit(threshold) * F.greatest("na", "nb") - 1e-9))
-        .select("sa", "sb")
-        .distinct()
+    sets = sets.withColumn("set_id", set_id)
+    reps = sets.groupBy("set_id").agg(F.first("toks").alias("toks")).withColumn("rep", F.monotonically_increasing_id())
+    reps = stored(reps, "token-sets")
+    a, b = (_with_signatures(reps, threshold).alias(side) for side in "ab")
+    places = F.bit_count(F.col("a.low").bitwiseXOR(F.col("b.low"))) + F.bit_count(F.col("a.high").bitwiseXOR(F.col("b.high")))
+    may_be_similar = (
+        (F.col("a.rep") < F.col("b.rep"))
+        & (F.least("a.n", "b.n") >= F.lit(threshold) * F.greatest("a.n", "b.n") - 1e-9)
+        & (places <= (F.col("a.n") + F.col("b.n")) * F.lit((1 - threshold) / (1 + threshold)) + 1e-6)
     )
-    ra = reps.select(F.col("set_id").alias("sa"), F.col("toks").alias("ta"))
-    rb = reps.select(F.col("set_id").alias("sb"), F.col("toks").alias("tb"))
+    cands = a.join(b, F.col("a.signature") == F.col("b.signature")).where(may_be_similar)
+    cands = stored(cands.select(F.col("a.rep").alias("ra"), F.col("b.rep").alias("rb")).distinct(), "similar-sets")
+    named = stored(cands.select(F.explode(F.array("ra", "rb")).alias("rep")).distinct(), "named-sets")
+    named = reps.join(sent_if_few(named), "rep", "left_semi")
+    ra = named.select(F.col("rep").alias("ra"), F.col("set_id").alias("sa"), F.col("toks").alias("ta"))
+    rb = named.select(F.col("rep").alias("rb"), F.col("set_id").alias("sb"), F.col("toks").alias("tb"))
     inter = F.size(F.array_intersect("ta", "tb"))
-    scored = cands.join(ra, "sa").join(rb, "sb").select(
+    scored = cands.join(ra, "ra").join(rb, "rb").select(
         "sa", "sb", (inter / (F.size("ta") + F.size("tb") - inter)).alias("similarity")
     ).where(F.col("similarity") >= threshold - 1e-12)
     members = sets.select("set_id", "arxiv_id")

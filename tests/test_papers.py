@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -98,6 +99,30 @@ def test_near_duplicates_lower_threshold(spark):
     assert got == {("p1", "p2"): 1.0, ("p1", "p3"): round(5 / 7, 6), ("p2", "p3"): round(5 / 7, 6)}
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9, 1.0])
+def test_near_duplicates_of_common_words(spark, threshold):
+    """Made-up abstracts of a few common words, with edited copies."""
+    rng = random.Random(5)
+    words = ["".join(w) for w in itertools.product("abcd", repeat=3)]
+    texts = [rng.sample(words, rng.randint(5, 40)) for _ in range(80)]
+    texts += [[rng.choice(words) if rng.random() < 0.05 else w for w in text] for text in texts for _ in range(2)]
+    papers = spark.createDataFrame([(f"p{i:03}", " ".join(t)) for i, t in enumerate(texts)], "arxiv_id string, abstract string")
+    pairs = itertools.combinations(enumerate(map(set, texts)), 2)
+    want = {(f"p{i:03}", f"p{j:03}"): _jaccard(a, b) for (i, a), (j, b) in pairs if min(len(a), len(b)) >= 5 and _jaccard(a, b) >= threshold}
+    got = {(x.arxiv_a, x.arxiv_b): x.similarity for x in pq.near_duplicate_abstracts(papers, threshold).collect()}
+    assert got == pytest.approx(want) and want
+
+
+def test_near_duplicates_do_not_meet_on_single_words(spark):
+    """30,000 made-up abstracts of 60 out of 200 words: all share words, none is like another."""
+    words = "transform(sequence(1, 200), w -> translate(cast(1000 + w as string), '0123456789', 'abcdefghij'))"
+    few = f"slice(array_sort({words}, (a, b) -> if(hash(a, id) < hash(b, id), -1, 1)), 1, 60)"
+    papers = spark.range(30_000).selectExpr("cast(id as string) arxiv_id", f"array_join({few}, ' ') abstract")
+    compared = pq._with_signatures(papers.selectExpr("cast(arxiv_id as long) rep", "split(abstract, ' ') toks"), 0.9)
+    assert compared.groupBy("signature").count().selectExpr("sum(count * (count - 1) / 2)").first()[0] < 30_000
+    assert pq.near_duplicate_abstracts(papers).count() == 0
+
+
 def test_similar_papers_brute_force(loaded):
     _, papers, rows = loaded
     if not rows:
