@@ -20,8 +20,9 @@ from quarry.streaming import state
 FEED_SCHEMA = "feed_seq long, received_at timestamp_ntz, batch_id string, payload string"
 
 
-def feed_stream(spark: SparkSession, landing: str) -> DataFrame:
-    return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+def feed_stream(spark: SparkSession, landing: str, batch_bytes: int = state.BATCH_BYTES) -> DataFrame:
+    """Raw feed rows, about ``batch_bytes`` of delivery files per micro-batch, oldest file first."""
+    return spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", batch_bytes).parquet(landing)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -36,7 +37,8 @@ def _feed_units(batch: DataFrame) -> DataFrame:
     return pl.classify(pl.raw_units(empty_dumps, batch))
 
 
-def stream_paper_upserts(spark: SparkSession, landing: str, out_dir: str, k: int = 10) -> DataFrame:
+def stream_paper_upserts(spark: SparkSession, landing: str, out_dir: str, k: int = 10,
+                         batch_bytes: int = state.BATCH_BYTES) -> DataFrame:
     """Keep a paper table where a feed record replaces its paper only when (received_at, feed_seq) is greater.
 
     Each batch writes a complete new table version ``batch-<id>`` from the
@@ -78,7 +80,7 @@ def stream_paper_upserts(spark: SparkSession, landing: str, out_dir: str, k: int
         table.write.mode("overwrite").parquet(f"{table_root}/{version_name(batch_id)}")
         sinks.publish(spark, table_root, version_name(batch_id))
 
-    _run(feed_stream(spark, landing), handle, f"{out_dir}/_checkpoint")
+    _run(feed_stream(spark, landing, batch_bytes), handle, f"{out_dir}/_checkpoint")
     current = sinks.current_version(spark, table_root)
     if current is None:
         return spark.createDataFrame([], "arxiv_id string, title string, authors array<string>, published string, "
@@ -86,11 +88,13 @@ def stream_paper_upserts(spark: SparkSession, landing: str, out_dir: str, k: int
     return spark.read.parquet(current).select(*pl.PAPER_COLUMNS)
 
 
-def stream_category_counts(spark: SparkSession, landing: str, out_dir: str, delay_hours: float = 1) -> DataFrame:
+def stream_category_counts(spark: SparkSession, landing: str, out_dir: str, delay_hours: float = 1,
+                           batch_bytes: int = state.BATCH_BYTES) -> DataFrame:
     """Valid feed records per category in hourly windows of received_at, with a late cutoff.
 
     A record is dropped when its received_at is earlier than the largest
-    received_at of all earlier batches minus the delay.  Windows are emitted
+    received_at of all earlier deliveries (``batch_id``) minus the delay, however
+    many deliveries a micro-batch reads.  Windows are emitted
     once the cutoff passes their end; the return value is the final count over
     the whole stream.
     """
@@ -107,7 +111,11 @@ def stream_category_counts(spark: SparkSession, landing: str, out_dir: str, dela
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         before = prior_mark(batch_id)
-        kept = batch if before is None else batch.where(F.col("received_at") >= F.lit(before - delay))
+        deliveries = batch.groupBy("batch_id").agg(F.min("feed_seq").alias("first"), F.max("received_at").alias("newest"))
+        newest = [(r.batch_id, r.newest) for r in sorted(deliveries.collect(), key=lambda r: r.first)]
+        cutoffs, now = state.cutoffs(newest, before, delay)
+        limits = F.broadcast(spark.createDataFrame(cutoffs, "batch_id string, _cutoff timestamp_ntz"))
+        kept = batch.join(limits, "batch_id").where(F.col("_cutoff").isNull() | (F.col("received_at") >= F.col("_cutoff")))
         units = _feed_units(kept).where(F.col("reason").isNull())
         counts = (
             units.select(hour_start(F.col("received_at")).alias("window_start"),
@@ -115,8 +123,6 @@ def stream_category_counts(spark: SparkSession, landing: str, out_dir: str, dela
             .groupBy("category", "window_start").agg(F.count(F.lit(1)).alias("records"))
         )
         state.write_batch(counts, partials, batch_id)
-        mark = batch.agg(F.max("received_at")).first()[0]
-        now = max([m for m in (before, mark) if m is not None], default=None)
         state.write_batch(spark.createDataFrame([(now,)], "mark timestamp_ntz"), marks, batch_id)
         cache[batch_id] = now
         if now is not None:
@@ -128,7 +134,7 @@ def stream_category_counts(spark: SparkSession, landing: str, out_dir: str, dela
             state.write_batch(closed, emitted, batch_id)
         batch.unpersist()
 
-    _run(feed_stream(spark, landing), handle, f"{out_dir}/_checkpoint")
+    _run(feed_stream(spark, landing, batch_bytes), handle, f"{out_dir}/_checkpoint")
     return (
         state.read_all(spark, partials, "category string, window_start timestamp_ntz, records long")
         .groupBy("category", "window_start").agg(F.sum("records").cast("bigint").alias("records"))
