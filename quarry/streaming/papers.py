@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.times import hour_start
 from quarry.plans import papers_load as pl
+from quarry.session import stored
 from quarry.sources import sinks
 from quarry.streaming import state
 
@@ -52,7 +53,7 @@ def stream_paper_upserts(spark: SparkSession, landing: str, out_dir: str, k: int
         return f"batch-{batch_id:010d}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        units = _feed_units(batch).checkpoint(eager=True)
+        units = stored(_feed_units(batch), "feed-units")
         state.write_batch(units.where(F.col("reason").isNotNull()).select(*pl.QUARANTINE_COLUMNS), quarantine, batch_id)
         records = units.where(F.col("reason").isNull()).withColumn("_order", F.struct("received_at", "position"))
         newest = records.groupBy("arxiv_id").agg(F.max_by(F.struct(*records.columns), F.col("_order")).alias("r")).select("r.*")

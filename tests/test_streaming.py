@@ -57,3 +57,15 @@ def test_category_counts_cut_late_records_by_delivery(spark, feed, tmp_path):
         found = sp.stream_category_counts(spark, landing, str(tmp_path / name), batch_bytes=size)
         assert {tuple(r[:2]): r.records for r in found.collect()} == want
         assert micro_batches(tmp_path / name) == batches
+
+
+def test_upserts_keep_the_newest_record(spark, feed, tmp_path):
+    landing, deliveries = feed
+    last = {}
+    for seq, sent, _, text in (r for rows in deliveries for r in rows if r[3] != "{"):
+        paper = json.loads(text)
+        last[paper["id"]] = max(last.get(paper["id"], (START - timedelta(days=9), 0, "")), (sent, seq, paper["title"]))
+    for name, size, batches in (("one", 1, 5), ("all", 1 << 30, 1)):
+        found = sp.stream_paper_upserts(spark, landing, str(tmp_path / name), batch_bytes=size)
+        assert {r.arxiv_id: r.title for r in found.collect()} == {k: v[2] for k, v in last.items()}
+        assert micro_batches(tmp_path / name) == batches
