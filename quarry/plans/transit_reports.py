@@ -9,6 +9,7 @@ from quarry.functions.parse import parse_local_datetime
 from quarry.functions.strings import clean
 from quarry.plans import transit_load as tl
 from quarry.plans.transit_tables import load_all
+from quarry.session import stored
 from quarry.sources import sinks
 from quarry.sources.tables import TRANSIT_TABLES
 
@@ -113,22 +114,21 @@ def merge_stop_event_delivery(
     scheduled-time range, which Parquet statistics can prune.
     """
     r = tl.load_stop_events(raw_rows, trips, stops)
-    first_rows = tl.first_row_wins(
-        tl.passing(r.checked).select(
-            "src_file", "src_line", "trip_id", "stop_name",
-            F.col("_sch").alias("scheduled"), F.col("_act").alias("actual"),
-            F.col("_on").alias("passengers_on"), F.col("_off").alias("passengers_off"),
-        ),
-        EVENT_KEY,
-        tl.FILE_ORDER,
+    typed = r.checked.select(
+        "src_file", "src_line", "_checks", "trip_id", "stop_name",
+        F.col("_sch").alias("scheduled"), F.col("_act").alias("actual"),
+        F.col("_on").alias("passengers_on"), F.col("_off").alias("passengers_off"),
     )
-    bounds = first_rows.agg(F.min("scheduled"), F.max("scheduled")).first()
+    checked = stored(typed, "delivered-events")  # so that the text is parsed once
+    passing = tl.passing(checked).drop("_checks")
+    first_rows = tl.first_row_wins(passing, EVENT_KEY, tl.FILE_ORDER)
+    bounds = passing.agg(F.min("scheduled"), F.max("scheduled")).first()
     present = None
     for path in (table_path, quarantine_path + "_keys"):
-        stored = sinks.read_parquet_or_none(spark, path)
-        if stored is None:
+        present_rows = sinks.read_parquet_or_none(spark, path)
+        if present_rows is None:
             continue
-        prior = stored.where(F.col("_delivery") != delivery)
+        prior = present_rows.where(F.col("_delivery") != delivery)
         if bounds[0] is not None:
             prior = prior.where(F.col("scheduled").between(bounds[0], bounds[1]))
         keys = prior.select(*EVENT_KEY)
@@ -137,11 +137,11 @@ def merge_stop_event_delivery(
     from quarry.operators.quality import attach_foreign_keys
 
     annotated = attach_foreign_keys(fresh, [("trip_id", trips, "trip_id"), ("stop_name", stops, "stop_name")])
-    annotated = annotated.withColumn("_delivery", F.lit(delivery)).checkpoint(eager=True)
+    annotated = stored(annotated.withColumn("_delivery", F.lit(delivery)), "merged-events")
     rows = annotated.where(F.size("_fk") == 0).select(*tl.OUTPUT_COLUMNS["stop_events"], "_delivery")
     fk_keys = annotated.where(F.size("_fk") > 0).select(*EVENT_KEY, "_delivery")
     rejected = (
-        tl.explode_checks(r.checked, "stop_events")
+        tl.explode_checks(checked, "stop_events")
         .unionByName(tl.explode_checks(annotated, "stop_events", "_fk"))
         .distinct()
         .withColumn("_delivery", F.lit(delivery))
@@ -153,8 +153,8 @@ def merge_stop_event_delivery(
 
 
 def read_events_table(spark: SparkSession, table_path: str) -> DataFrame:
-    stored = sinks.read_parquet_or_none(spark, table_path)
-    if stored is None:
+    rows = sinks.read_parquet_or_none(spark, table_path)
+    if rows is None:
         return spark.createDataFrame([], "trip_id string, stop_name string, scheduled timestamp_ntz, "
                                          "actual timestamp_ntz, passengers_on int, passengers_off int")
-    return stored.select(*tl.OUTPUT_COLUMNS["stop_events"])
+    return rows.select(*tl.OUTPUT_COLUMNS["stop_events"])
