@@ -69,3 +69,16 @@ def test_upserts_keep_the_newest_record(spark, feed, tmp_path):
         found = sp.stream_paper_upserts(spark, landing, str(tmp_path / name), batch_bytes=size)
         assert {r.arxiv_id: r.title for r in found.collect()} == {k: v[2] for k, v in last.items()}
         assert micro_batches(tmp_path / name) == batches
+
+
+def test_events_of_many_deliveries_need_few_micro_batches(spark, tmp_path):
+    deliveries = [[(f"f{d:02}", i, "T1", "A", str(START + timedelta(hours=d - 9 * (i == 2), minutes=i)), None, "1", "2") for i in range(4)] for d in range(20)]
+    landing = land(spark, tmp_path / "landing", deliveries, se.RAW_EVENT_SCHEMA)
+    trips, stops = (spark.createDataFrame([("T1", "A", "Rail")], TYPED) for _ in range(2))
+    found = se.stream_stop_activity_windows(spark, landing, str(tmp_path / "activity"), trips, stops)
+    assert micro_batches(tmp_path / "activity") == 1
+    # late rows of the first delivery count, as nothing came before it
+    assert {r.window_start: (r.events, r.activity) for r in found.collect()} == {
+        **{START + timedelta(hours=d): (3, 9) for d in range(20)}, START - timedelta(hours=9): (1, 3)}
+    loaded = se.stream_load_stop_events(spark, landing, str(tmp_path / "load"), trips, stops)
+    assert micro_batches(tmp_path / "load") == 1 and loaded.count() == 80
