@@ -94,7 +94,7 @@ def write_keyed(spark: SparkSession, root: str, version: str, table: str, keys:
             rows = kept.select("part", "row").unionByName(rows)
         new = f"{version}/{table}/rows"
         # large parts become several files of even size
-        rows.select("part", "row.*").hint("rebalance", "part").write.partitionBy("part").parquet(f"{root}/{new}")
+        rows.select("part", "row.*").hint("rebalance", "part").write.option("compression", "zstd").partitionBy("part").parquet(f"{root}/{new}")
         filled = {r.part for r in spark.read.schema("part int").parquet(f"{root}/{new}").distinct().collect()}
         folders = {p: f for p, f in folders.items() if p not in touched} | {p: f"{new}/part={p}" for p in filled}
     spark.createDataFrame([(parts, fields.json(), folders)], LISTING).coalesce(1).write.parquet(f"{root}/{version}/{table}/listing")
