@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,25 +61,43 @@ def stop_to_stop_speeds(trips: DataFrame, events: DataFrame, readings: DataFrame
     return found.withColumn("speed_kmh", 3.6 * F.col("distance_m") / F.col("duration_s"))
 
 
-#: One step of a trip: riders leave in proportion to those aboard from each earlier stop, then others board.
-RIDE = """
-aggregate(
-  stops,
-  named_struct('aboard', cast(array() as array<struct<stop:string,riders:double>>),
-               'left', cast(array() as array<array<struct<from_stop:string,to_stop:string,riders:double>>>)),
-  (trip, here) -> transform(
-    array(aggregate(trip.aboard, 0D, (total, group) -> total + group.riders)),
-    total -> transform(
-      array(if(total > 0, least(greatest(here.passengers_off, 0), total) / total, 0D)),
-      share -> named_struct(
-        'aboard', concat(
-          transform(trip.aboard, group -> named_struct('stop', group.stop, 'riders', group.riders * (1 - share))),
-          array(named_struct('stop', here.stop_name, 'riders', cast(greatest(here.passengers_on, 0) as double)))),
-        'left', concat(trip.left, array(transform(
-          trip.aboard, group -> named_struct('from_stop', group.stop, 'to_stop', here.stop_name, 'riders', group.riders * share)))))
-    )[0])[0],
-  trip -> flatten(trip.left))
-"""
+def _ride(lines: np.ndarray, calls: np.ndarray, names: int, stop: np.ndarray, on: np.ndarray, off: np.ndarray) -> Iterator:
+    """Riders by line, from and to stop, one step of all trips after the other.
+
+    Trips come with the most calls first, and their calls lie one after another
+    in ``stop``, ``on`` and ``off``.  At each step riders leave in proportion to
+    those aboard from each earlier stop, then others board.
+    """
+    start = np.concatenate([[0], np.cumsum(calls)[:-1]])
+    aboard, boarded_at = np.zeros((len(calls), 0)), np.zeros((len(calls), 0), np.int64)
+    for step in range(calls.max(initial=0)):
+        going = np.searchsorted(-calls, -step, "left")  # trips with more calls than that
+        here = start[:going] + step
+        aboard, boarded_at = aboard[:going], boarded_at[:going]
+        total = aboard.sum(axis=1)
+        share = np.divide(np.minimum(off[here], total), total, out=np.zeros(going), where=total > 0)[:, None]
+        pair = (lines[:going, None] * names + boarded_at) * names + stop[here][:, None]
+        found, at = np.unique(pair, return_inverse=True)
+        yield found, np.bincount(at.ravel(), (aboard * share).ravel(), len(found))
+        aboard = np.hstack([aboard * (1 - share), on[here][:, None]])
+        boarded_at = np.hstack([boarded_at, stop[here][:, None]])
+
+
+def _flows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``line_name, from_stop, to_stop, riders`` of trips with their ``stops`` in order, added up by batch."""
+    for batch in batches:
+        trips = pa.table({"line_name": batch["line_name"], "stops": batch["stops"], "calls": pc.list_value_length(batch["stops"])})
+        trips = trips.sort_by([("calls", "descending")]).combine_chunks()
+        lines = trips["line_name"].combine_chunks().dictionary_encode()
+        rows = trips["stops"].combine_chunks().flatten()
+        stops = rows.field("stop_name").dictionary_encode()
+        on, off = (rows.field(c).to_numpy(zero_copy_only=False).astype(float) for c in ("passengers_on", "passengers_off"))
+        names = len(stops.dictionary)
+        calls = trips["calls"].to_numpy().astype(np.int64)
+        for pair, riders in _ride(lines.indices.to_numpy().astype(np.int64), calls, names, stops.indices.to_numpy().astype(np.int64), on, off):
+            yield pa.record_batch({
+                "line_name": lines.dictionary.take(pa.array(pair // names**2)), "from_stop": stops.dictionary.take(pa.array(pair // names % names)),
+                "to_stop": stops.dictionary.take(pa.array(pair % names)), "riders": pa.array(riders, pa.float64())})
 
 
 def line_od_flows(trips: DataFrame, events: DataFrame) -> DataFrame:
@@ -88,9 +107,10 @@ def line_od_flows(trips: DataFrame, events: DataFrame) -> DataFrame:
     where they boarded.  Alightings beyond the riders aboard are ignored, so that
     no more leave than boarded.
     """
-    stop = F.struct("scheduled", "stop_name", "passengers_on", "passengers_off")
-    rides = _events_with_line(trips, events).groupBy("trip_id", "line_name").agg(F.array_sort(F.collect_list(stop)).alias("stops"))
-    flows = rides.select("line_name", F.inline(F.expr(RIDE)))
+    on, off = (F.greatest(F.coalesce(c, F.lit(0)), F.lit(0)).alias(c) for c in ("passengers_on", "passengers_off"))
+    calls = events.groupBy("trip_id").agg(F.array_sort(F.collect_list(F.struct("scheduled", "stop_name", on, off))).alias("stops"))
+    rides = _events_with_line(trips, calls).select("line_name", "stops")
+    flows = rides.mapInArrow(_flows, "line_name string, from_stop string, to_stop string, riders double")
     return flows.groupBy("line_name", "from_stop", "to_stop").agg(F.round(F.sum("riders"), 6).alias("passengers"))
 
 

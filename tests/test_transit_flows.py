@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 import pytest
 
 from quarry.jobs import transit as jt
@@ -115,6 +116,19 @@ def test_flows_between_stops(spark, made_up):
     assert 0 < sum(r.passengers for r in found) <= boarded
 
 
+def test_flows_of_trips_with_unequal_numbers_of_stops():
+    """Trips are followed side by side, and each ends at its own last stop."""
+    stop = lambda at, name, on, off: {"scheduled": at, "stop_name": name, "passengers_on": on, "passengers_off": off}
+    trips = [("Rail", [stop(1, "A", 5, 0)]), ("Route 1", [stop(1, "A", 8, 3), stop(2, "B", 4, 2), stop(3, "C", 0, 99)]),
+             ("Route 1", [stop(1, "A", 2, 0), stop(2, "B", 0, 1)])]
+    batch = pa.RecordBatch.from_pylist([{"line_name": line, "stops": stops} for line, stops in trips])
+    found = defaultdict(float)
+    for part in tf._flows(iter([batch])):
+        for r in part.to_pylist():
+            found[r["line_name"], r["from_stop"], r["to_stop"]] += r["riders"]
+    assert found == {("Route 1", "A", "B"): 3, ("Route 1", "A", "C"): 6, ("Route 1", "B", "C"): 4}
+
+
 @pytest.mark.parametrize("wait", [(60, 600), (0, 30), (600, 600)])
 def test_changes_between_lines(spark, made_up, wait):
     trips, events, _ = made_up
