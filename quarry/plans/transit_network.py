@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.times import plus_minutes
 from quarry.operators.graph import connected_components, shortest_paths
-from quarry.plans.transit_times import scheduled_calls
 from quarry.session import checkpoint_root, stored
 
 DEFAULT_ORIGIN = "Harbor Gate Terminal"
@@ -82,24 +82,31 @@ def earliest_arrivals(stops: DataFrame, line_stops: DataFrame, trips: DataFrame,
                       start: str = DEFAULT_START) -> DataFrame:
     """The earliest time at which a rider who is at ``origin`` at ``start`` can be at every stop.
 
-    Each round looks at the stops that were reached earlier than before, boards
-    the calls there that have come within reach by that, and follows their trips.
-    So every call is boarded once at most.  Changing takes no time.
+    All trips of a line take the same times between its positions.  So of those
+    that a rider can still board at a position, the first to depart is first
+    everywhere.  Each round looks at the stops that were reached earlier than
+    before, finds that departure for every line there, and follows it.  Changing
+    takes no time.
     """
     leaving = F.lit(start).cast("timestamp_ntz")
-    calls = stored(scheduled_calls(trips, line_stops).where(F.col("planned") >= leaving), "calls")
+    positions = stored(line_stops.where("stop_name is not null and time_offset is not null")
+                       .select("line_name", "sequence", "stop_name", "time_offset"), "positions")
+    departures = trips.where("line_name is not null and scheduled_departure is not null").select("line_name", "scheduled_departure").distinct()
+    departures = stored(departures, "departures")
     reached = stored(stops.where(F.col("stop_name") == origin).select("stop_name", leaving.alias("arrival")).distinct(), "arrivals")
-    nearer = reached.withColumn("before", F.lit(None).cast("timestamp_ntz"))
-    so_far = Window.partitionBy("trip_id").orderBy("sequence").rowsBetween(Window.unboundedPreceding, -1)
+    nearer = reached
     while not nearer.isEmpty():
-        in_reach = (F.col("planned") >= F.col("arrival")) & (F.col("before").isNull() | (F.col("planned") < F.col("before")))
-        boarded = calls.join(nearer, "stop_name").where(in_reach).select("trip_id", "sequence", F.col("planned").alias("boarding"))
-        rides = calls.join(boarded.select("trip_id").distinct(), "trip_id").join(boarded, ["trip_id", "sequence"], "left")
-        rides = rides.withColumn("since", F.min("boarding").over(so_far)).where("planned >= since")
-        found = rides.groupBy("stop_name").agg(F.min("planned").alias("arrival"))
+        ready = F.col("arrival") - F.make_dt_interval(mins="time_offset")  # when a trip must depart at the earliest
+        waiting = positions.join(nearer, "stop_name").select("line_name", "sequence", "time_offset", ready.alias("ready"))
+        departs = departures.join(waiting.select("line_name", "ready").distinct(), "line_name").where("scheduled_departure >= ready")
+        departs = departs.groupBy("line_name", "ready").agg(F.min("scheduled_departure").alias("departure"))
+        boarded = waiting.join(departs, ["line_name", "ready"]).select(
+            "line_name", "departure", F.col("sequence").alias("since"), F.col("time_offset").alias("boarding"))
+        rides = positions.join(boarded, "line_name").where("sequence > since and time_offset >= boarding")
+        found = rides.groupBy("stop_name").agg(F.min(plus_minutes(F.col("departure"), F.col("time_offset"))).alias("arrival"))
         known = reached.withColumnRenamed("arrival", "before")
-        nearer = stored(found.join(known, "stop_name", "left").where("before is null or arrival < before"), "nearer-stops")
-        reached = stored(reached.join(nearer, "stop_name", "left_anti").union(nearer.select("stop_name", "arrival")), "arrivals")
+        nearer = stored(found.join(known, "stop_name", "left").where("before is null or arrival < before").select("stop_name", "arrival"), "nearer-stops")
+        reached = stored(reached.join(nearer, "stop_name", "left_anti").union(nearer), "arrivals")
     return reached
 
 

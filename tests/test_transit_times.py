@@ -136,6 +136,18 @@ def test_earliest_arrivals(spark, made_up, tables):
         assert dict(map(tuple, found.collect())) == want
 
 
+def test_arrivals_store_no_call_of_every_trip(spark, monkeypatch):
+    trips = [(f"T{i}", "Route 1", START + timedelta(minutes=i), None) for i in range(100)]
+    positions = spark.createDataFrame([("Route 1", i, s, 5 * i) for i, s in enumerate("ABCDEF")], "line_name string, sequence int, stop_name string, time_offset int")
+    sizes, store = [], tn.stored
+    monkeypatch.setattr(tn, "stored", lambda df, *names: sizes.append(df.count()) or store(df, *names))
+    tables = spark.createDataFrame([(s,) for s in "ABCDEF"], "stop_name string"), positions, spark.createDataFrame(
+        trips, "trip_id string, line_name string, scheduled_departure timestamp_ntz, vehicle_id string")
+    found = dict(map(tuple, tn.earliest_arrivals(*tables, "A", str(START + timedelta(minutes=3))).collect()))
+    assert found == {s: START + timedelta(minutes=3 + 5 * i) for i, s in enumerate("ABCDEF")}
+    assert max(sizes) <= len(trips)
+
+
 def test_empty_tables(tables):
     positions, trips, events = (t.limit(0) for t in tables)
     assert tt.estimated_stop_times(trips, positions, events).count() == tt.excess_wait_by_line_stop(trips, events).count() == 0
