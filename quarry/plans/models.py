@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import remove_stopwords, tokens
 from quarry.functions.times import seconds_between
+from quarry.session import stored
 
 
 def _held_out(key, percent: int = 20):
@@ -83,6 +84,8 @@ def delay_prediction_model(trips: DataFrame, events: DataFrame) -> DataFrame:
     One-hot line and stop plus hour and weekday into a regularized linear
     regression trained on about 80% of events (by trip hash, so a trip is
     wholly in one side).  Returns held-out events with true and predicted delay.
+    Events are joined with their trips once and stored, as training reads them
+    several times.
     """
     d = (
         events.where(F.col("actual").isNotNull())
@@ -93,16 +96,17 @@ def delay_prediction_model(trips: DataFrame, events: DataFrame) -> DataFrame:
             F.hour("scheduled").alias("hour"),
             F.dayofweek("scheduled").alias("weekday"),
             seconds_between(F.col("scheduled"), F.col("actual")).alias("delay_s"),
+            _held_out(F.col("trip_id")).alias("_held_out"),
         )
     )
+    d = stored(d, "delays", split_by="_held_out")
     stages = [
         StringIndexer(inputCols=["line", "stop_name"], outputCols=["_li", "_si"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["_li", "_si", "hour", "weekday"], outputCols=["_lv", "_sv", "_hv", "_wv"], handleInvalid="keep"),
         VectorAssembler(inputCols=["_lv", "_sv", "_hv", "_wv"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="delay_s", regParam=0.1, maxIter=50),
     ]
-    train = d.where(~_held_out(F.col("trip_id")))
-    test = d.where(_held_out(F.col("trip_id")))
+    train, test = d.where("not _held_out"), d.where("_held_out")
     model = Pipeline(stages=stages).fit(train)
     return model.transform(test).select(
         "trip_id", "stop_name", "scheduled", "line", "delay_s", F.col("prediction").alias("predicted_delay_s")

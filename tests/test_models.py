@@ -1,5 +1,10 @@
 """Models over small made-up tables."""
 
+from datetime import date, timedelta
+
+import pytest
+
+from quarry.plans import models
 from quarry.plans.models import category_classifier
 
 
@@ -11,3 +16,19 @@ def test_papers_without_a_category_get_one(spark):
     assert (found["new1"].predicted_category, found["new2"].predicted_category) == ("bio", "math")
     assert found["new1"].correct is None and found["new2"].true_category is None
     assert len(found) > 2 and all(r.correct for r in found.values() if r.true_category)
+
+
+@pytest.fixture
+def rides(spark):
+    trips = [(f"T{i}", f"Route {i % 2}") for i in range(60)]
+    events = [(t, f"S{k}", f"2025-01-{1 + i % 28:02d} 0{k}:00:00", f"2025-01-{1 + i % 28:02d} 0{k}:0{i % 5}:00", i) for i, (t, _) in enumerate(trips) for k in range(3)]
+    columns = "trip_id string, stop_name string, scheduled string, actual string, passengers_on int"
+    times = {c: f"cast({c} as timestamp_ntz)" for c in ("scheduled", "actual")}
+    loaded = spark.createDataFrame(events, columns).selectExpr("trip_id", "stop_name", *[f"{v} as {c}" for c, v in times.items()], "passengers_on")
+    return spark.createDataFrame(trips, "trip_id string, line_name string"), loaded
+
+
+def test_delays_are_joined_once(rides):
+    found = models.delay_prediction_model(*rides)
+    assert any("delays-" in file for file in found.inputFiles())
+    assert found.count() > 0 and found.where("predicted_delay_s is null").isEmpty()
