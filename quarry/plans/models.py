@@ -118,13 +118,13 @@ def ridership_forecast(trips: DataFrame, events: DataFrame, weeks: int = 4, hori
 
     A seasonal-naive forecast computed with window functions; the forecast
     days follow each line's last service day.  Days without events count as 0.
+    Boardings are added up by trip before they meet the trips' lines, and the
+    daily sums are stored, as they are read three times.
     """
-    daily = (
-        events.join(trips.select("trip_id", "line_name"), "trip_id")
-        .where(F.col("line_name").isNotNull())
-        .groupBy("line_name", F.to_date("scheduled").alias("service_date"))
-        .agg(F.sum(F.col("passengers_on").cast("bigint")).alias("boardings"))
-    )
+    boarded = events.groupBy("trip_id", F.to_date("scheduled").alias("service_date")).agg(
+        F.sum(F.col("passengers_on").cast("bigint")).alias("boardings"))
+    of_lines = boarded.join(trips.where(F.col("line_name").isNotNull()).select("trip_id", "line_name"), "trip_id")
+    daily = stored(of_lines.groupBy("line_name", "service_date").agg(F.sum("boardings").alias("boardings")), "daily-boardings")
     last = daily.groupBy("line_name").agg(F.max("service_date").alias("_last"))
     ahead = last.select("line_name", "_last", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("_h")).select(
         "line_name", "_last", F.date_add("_last", F.col("_h")).alias("service_date")

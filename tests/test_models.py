@@ -32,3 +32,18 @@ def test_delays_are_joined_once(rides):
     found = models.delay_prediction_model(*rides)
     assert any("delays-" in file for file in found.inputFiles())
     assert found.count() > 0 and found.where("predicted_delay_s is null").isEmpty()
+
+
+def test_forecast_reads_stored_days(rides):
+    found = models.ridership_forecast(*rides, weeks=1)
+    assert found.inputFiles() and all("daily-boardings-" in file for file in found.inputFiles())
+    daily = {}
+    for i in range(60):
+        daily[i % 2, 1 + i % 28] = daily.get((i % 2, 1 + i % 28), 0) + 3 * i
+    got = {(r.line_name, r.service_date): r.forecast_boardings for r in found.collect()}
+    want = {}
+    for line in (0, 1):
+        last = max(day for own, day in daily if own == line)
+        for ahead in range(1, 8):
+            want[f"Route {line}", date(2025, 1, 1) + timedelta(days=last + ahead - 1)] = daily.get((line, last + ahead - 7), 0)
+    assert got == want
