@@ -65,11 +65,14 @@ def topic_clusters(papers: DataFrame, k: int = 8, num_features: int = 1 << 14, s
     """Group papers into ``k`` topics: k-means on normalized TF-IDF of abstract and title.
 
     Returns each paper's topic and, per topic, its five most frequent keywords
-    as a label.
+    as a label.  Words and assigned topics are stored, as training and labels
+    read them several times.
     """
     words, stages = _text_features(papers, num_features)
+    words = stored(words.select("arxiv_id", "keywords", "_words"), "paper-words")
     km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="topic", maxIter=30)
     assigned = Pipeline(stages=[*stages, km]).fit(words).transform(words).select("arxiv_id", "keywords", "topic")
+    assigned = stored(assigned, "paper-topics")
     kw = assigned.select("topic", F.explode("keywords").alias("kw")).groupBy("topic", "kw").count()
     w = Window.partitionBy("topic").orderBy(F.desc("count"), F.asc("kw"))
     labels = kw.withColumn("_r", F.row_number().over(w)).where("_r <= 5").groupBy("topic").agg(

@@ -47,3 +47,10 @@ def test_forecast_reads_stored_days(rides):
         for ahead in range(1, 8):
             want[f"Route {line}", date(2025, 1, 1) + timedelta(days=last + ahead - 1)] = daily.get((line, last + ahead - 7), 0)
     assert got == want
+
+
+def test_topics_read_stored_words(spark):
+    rows = [(f"{w}{i}", "Study", f"{w} {w} theory", [w]) for w in ("algebra", "protein") for i in range(10)]
+    found = models.topic_clusters(spark.createDataFrame(rows, "arxiv_id string, title string, abstract string, keywords array<string>"), k=2)
+    assert found.inputFiles() and all("paper-topics-" in file for file in found.inputFiles())
+    assert len({(r.arxiv_id[:7], r.topic) for r in found.collect()}) == 2
