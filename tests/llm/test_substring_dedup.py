@@ -1,11 +1,14 @@
 """Removal of repeated strings against brute force."""
 
 import random
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from quarry.llm import substring_dedup
+from quarry.llm import jobs, substring_dedup
+from quarry.llm.sorted_keys import packed, unpacked
 
 
 def brute_force(texts, length):
@@ -41,3 +44,20 @@ def test_cover_has_every_difference():
 
 def test_empty_table(spark):
     assert substring_dedup.drop_repeated_strings(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_packed_keys_need_less_room():
+    rng = np.random.default_rng(1)
+    for keys in (rng.integers(0, 2**56, 5000, np.uint64), np.array([0, 2**64 - 1], np.uint64), np.zeros(0, np.uint64)):
+        keys = np.unique(keys)
+        assert (unpacked(packed(keys)) == keys).all() and len(unpacked(packed(keys))) == len(keys)
+    keys = np.unique(rng.integers(0, 2**56, 5000, np.uint64))
+    assert len(zlib.compress(packed(keys), 1)) < 0.8 * len(keys.tobytes())
+
+
+def test_query_returns_remaining_texts(spark, tmp_path):
+    passage = "".join(random.Random(5).choices("abcdefgh ", k=450))
+    texts = ["a1" + passage + "2b", "c3" + passage, "é alone", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r.text for r in jobs.documents_without_repeated_strings(spark, str(tmp_path)).collect()}
+    assert found == {0: "a12b", 1: "c3", 2: "é alone", 3: ""}
