@@ -53,3 +53,13 @@ def test_scores_equal_plain_ppm(spark):
 
 def test_empty_table(spark):
     assert lm.score_texts(spark.createDataFrame([], "doc_id long, text string, held boolean"), "held").count() == 0
+
+
+def test_blocks_send_few_rows(spark):
+    """Rows don't grow with the number of different words and byte groups."""
+    texts = [(" ".join(f"w{n * i}" for n in range(500)), i % 3 == 0, 0) for i in range(1, 20)]
+    blocks = spark.createDataFrame(texts, "text string, held_out boolean, block long").coalesce(1)
+    sent = lm.word_counts(lm.deal(blocks, 4, lm._words, lambda keys: keys)).collect()
+    assert len(sent) <= 4
+    assert sum(r.total for r in sent) == sum(500 for _, held, _ in texts if not held)
+    assert sum(r.kinds for r in sent) == len({w for text, held, _ in texts if not held for w in text.split()})
