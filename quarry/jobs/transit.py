@@ -347,7 +347,7 @@ def load_transit_csv(spark: SparkSession, folder: str, target: str | None = None
     loads = load_all(raws, lambda df: stored(df, "transit-table"))
     version, path = sinks.new_version(target)
     for name, load in loads.items():
-        load.table.write.parquet(f"{path}/{name}")
+        load.table.write.option("compression", "zstd").parquet(f"{path}/{name}")
     tr.transit_violations(loads).write.parquet(f"{path}/quarantine")
     tr.transit_load_report(spark, raws).write.parquet(f"{path}/report")
     sinks.publish(spark, target, version)

@@ -167,3 +167,17 @@ def test_last_items_compare_keys_without_papers(spark):
     assert found["CATEGORY#x", "2024#p1"] == "old" and found["CATEGORY#y", "2024#p1"] == found["PAPER#p1", "META"] == "new"
     compared = items._jdf.queryExecution().optimizedPlan().toString().split("Window", 1)[1].split("Relation", 1)[0]
     assert "abstract" not in compared
+
+
+def test_numbering_leaves_large_files_in_place(spark, tmp_path):
+    """Without broadcasts by size, as for large files, rows are not shuffled to be numbered."""
+    (tmp_path / "a.csv").write_text("a,b\n1,2\n3,4\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = csv_scan(spark, f"file:{tmp_path}", ["a", "b"])
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted((r.src_line, r.a, r.b) for r in rows.collect()) == [(2, "1", "2"), (3, "3", "4")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
